@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from concord.functions.format import share_pct
-from concord.functions.json import field_text, first_sic_code, item_at, latest_name_change_position, name_change_candidates
+from concord.functions.json import field_text, first_sic_code, item_at, latest_name_change_position
 from concord.functions.text import strip_ws, text_or_none
 from concord.operators.pairing import KEY, live_documents, pair
 
@@ -58,20 +58,46 @@ def name_value(name: Column) -> Column:
 # --- per-pair check rows ------------------------------------------------------
 
 
-def status_rows(register: DataFrame, live: DataFrame) -> DataFrame:
+def comparison_values(register: DataFrame, live: DataFrame) -> DataFrame:
+    """One row per pair with every value the three checks compare, and no whole JSON documents.
+
+    company_number, status_csv, status_api, sic_csv, sic_api, name_csv_raw,
+    name_api_raw, full_change_event.  A query that uses one check selects
+    its columns and Catalyst prunes the rest (a status-only query never
+    parses JSON); a run of all three checks persists this narrow frame once
+    and shares one join.  The latest change-of-name filing is chosen inside
+    each row's history array, so it costs no shuffle beyond the join.
+    """
+    reg = register.select(
+        KEY,
+        F.col("company_status").alias("status_csv"),
+        F.col("sic_code").alias("sic_csv"),
+        F.col("company_name").alias("name_csv_raw"),
+    )
+    docs = live_documents(live, history=True).select(
+        KEY,
+        F.col("company_status").alias("status_api"),
+        first_sic_code(F.col("profile")).alias("sic_api"),
+        field_text(F.col("profile"), "$.company_name").alias("name_api_raw"),
+        F.col("history"),
+        latest_name_change_position(F.col("history")).alias("_pos"),
+    )
+    liv = docs.select(
+        KEY, "status_api", "sic_api", "name_api_raw", item_at(F.col("history"), F.col("_pos")).alias("full_change_event")
+    )
+    return pair(reg, liv)
+
+
+def status_check(values: DataFrame) -> DataFrame:
     """company_number, status_csv, status_api, is_match."""
-    reg = register.select(KEY, F.col("company_status").alias("status_csv"))
-    liv = live.select(KEY, F.col("company_status").alias("status_api"))
-    return pair(reg, liv).select(
+    return values.select(
         KEY, "status_csv", "status_api", status_match(F.col("status_csv"), F.col("status_api")).alias("is_match")
     )
 
 
-def sic_rows(register: DataFrame, live: DataFrame) -> DataFrame:
+def sic_check(values: DataFrame) -> DataFrame:
     """company_number, sic_csv, sic_api, sic_csv_clean, sic_api_clean, sic_label, is_match."""
-    reg = register.select(KEY, F.col("sic_code").alias("sic_csv"))
-    liv = live_documents(live).select(KEY, first_sic_code(F.col("profile")).alias("sic_api"))
-    cleaned = pair(reg, liv).select(
+    cleaned = values.select(
         KEY,
         "sic_csv",
         "sic_api",
@@ -82,23 +108,15 @@ def sic_rows(register: DataFrame, live: DataFrame) -> DataFrame:
     return cleaned.withColumn("is_match", F.col("sic_csv_clean") == F.col("sic_api_clean"))
 
 
-def name_rows(register: DataFrame, live: DataFrame) -> DataFrame:
-    """company_number, name_csv, name_api, is_match, last_name_change_date, new_name_from_api, full_change_event.
-
-    The latest change-of-name filing is chosen inside each row's history array,
-    so attaching it costs no shuffle beyond the pairing join.
-    """
-    reg = register.select(KEY, name_value(F.col("company_name")).alias("name_csv"))
-    docs = live_documents(live, history=True)
-    liv = docs.select(
+def name_check(values: DataFrame) -> DataFrame:
+    """company_number, name_csv, name_api, is_match, last_name_change_date, new_name_from_api, full_change_event."""
+    names = values.select(
         KEY,
-        name_value(field_text(F.col("profile"), "$.company_name")).alias("name_api"),
-        F.col("history"),
-        latest_name_change_position(F.col("history")).alias("_pos"),
+        name_value(F.col("name_csv_raw")).alias("name_csv"),
+        name_value(F.col("name_api_raw")).alias("name_api"),
+        "full_change_event",
     )
-    event = liv.select(KEY, "name_api", item_at(F.col("history"), F.col("_pos")).alias("full_change_event"))
-    rows = pair(reg, event)
-    return rows.select(
+    return names.select(
         KEY,
         "name_csv",
         "name_api",
@@ -109,30 +127,35 @@ def name_rows(register: DataFrame, live: DataFrame) -> DataFrame:
     )
 
 
-def discrepancy_flags(register: DataFrame, live: DataFrame) -> DataFrame:
-    """All three verdicts per pair from one shared join, plus how many failed."""
-    reg = register.select(
-        KEY,
-        F.col("company_status").alias("status_csv"),
-        F.col("sic_code").alias("sic_csv"),
-        name_value(F.col("company_name")).alias("name_csv"),
-    )
-    liv = live_documents(live).select(
-        KEY,
-        F.col("company_status").alias("status_api"),
-        first_sic_code(F.col("profile")).alias("sic_api"),
-        name_value(field_text(F.col("profile"), "$.company_name")).alias("name_api"),
-    )
-    flags = pair(reg, liv).select(
+def status_rows(register: DataFrame, live: DataFrame) -> DataFrame:
+    return status_check(comparison_values(register, live))
+
+
+def sic_rows(register: DataFrame, live: DataFrame) -> DataFrame:
+    return sic_check(comparison_values(register, live))
+
+
+def name_rows(register: DataFrame, live: DataFrame) -> DataFrame:
+    return name_check(comparison_values(register, live))
+
+
+def verdicts(values: DataFrame) -> DataFrame:
+    """All three verdicts per pair, plus how many failed."""
+    flags = values.select(
         KEY,
         status_match(F.col("status_csv"), F.col("status_api")).alias("status_match"),
         (sic_csv_clean(F.col("sic_csv")) == sic_api_clean(F.col("sic_api"))).alias("sic_match"),
-        (F.col("name_csv") == F.col("name_api")).alias("name_match"),
+        (name_value(F.col("name_csv_raw")) == name_value(F.col("name_api_raw"))).alias("name_match"),
     )
     failed = sum((~F.col(c)).cast("int") for c in ("status_match", "sic_match", "name_match"))
     return flags.withColumn("failed_checks", failed.cast("int"))
 
 
+def discrepancy_flags(register: DataFrame, live: DataFrame) -> DataFrame:
+    """All three verdicts per pair from one shared join."""
+    return verdicts(comparison_values(register, live))
+
+
 # --- summaries -----------------------------------------------------------------
 
 
@@ -199,13 +222,11 @@ def top_groups(counts: DataFrame, groups: list[str], n: int = 10) -> DataFrame:
 
 
 def name_mismatch_explained_counts(register: DataFrame, live: DataFrame) -> DataFrame:
-    """Name mismatches split by whether the live history records a change of name."""
-    reg = register.select(KEY, name_value(F.col("company_name")).alias("name_csv"))
-    docs = live_documents(live, history=True)
-    liv = docs.select(
-        KEY,
-        name_value(field_text(F.col("profile"), "$.company_name")).alias("name_api"),
-        (F.coalesce(F.size(name_change_candidates(F.col("history"))), F.lit(0)) > 0).alias("has_name_change"),
-    )
-    mism = pair(reg, liv).where(F.col("name_csv") != F.col("name_api"))
-    return mism.groupBy("has_name_change").agg(F.count(F.lit(1)).alias("companies"))
+    """Name mismatches split by whether the live history records a change of name.
+
+    A history records one exactly when the name check found a latest
+    change-of-name item.
+    """
+    rows = name_rows(register, live)
+    has_change = F.col("full_change_event").isNotNull().alias("has_name_change")
+    return rows.where(~F.col("is_match")).groupBy(has_change).agg(F.count(F.lit(1)).alias("companies"))

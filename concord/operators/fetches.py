@@ -33,16 +33,34 @@ REJECTION_REASONS = (
 )
 
 
+def evaluate_once(df: DataFrame, keep: list[str], exprs: list[Column]) -> DataFrame:
+    """``keep`` columns plus ``exprs``, with ``exprs`` evaluated exactly once per row.
+
+    Catalyst pushes filters below projections and inlines the projected
+    expressions into them, so a filter on a value derived from parsed JSON
+    would parse each body again for the filter and once more for the output.
+    Generator output is a boundary that filters cannot cross, so emitting
+    the values through ``inline`` of a one-element array pins their
+    evaluation to this step.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*exprs))))
+
+
 def _parsed(fetches: DataFrame) -> DataFrame:
-    """Attempt columns plus the two bodies parsed to VARIANT, once."""
-    return fetches.select(
-        "fetch_id",
-        KEY,
-        "fetched_at",
-        "profile_status",
-        "history_body",
-        F.try_parse_json("profile_body").alias("profile"),
-        F.try_parse_json("history_body").alias("history"),
+    """Attempt columns plus the two bodies parsed to VARIANT, once.
+
+    Bodies of attempts whose profile request did not return 200 are never
+    parsed: those attempts are rejected on their status alone (rate-limited
+    retries of a busy company make up many such rows).
+    """
+    ok = F.col("profile_status") == 200
+    return evaluate_once(
+        fetches,
+        ["fetch_id", KEY, "fetched_at", "profile_status", "history_body"],
+        [
+            F.when(ok, F.try_parse_json("profile_body")).alias("profile"),
+            F.when(ok, F.try_parse_json("history_body")).alias("history"),
+        ],
     )
 
 
@@ -68,18 +86,14 @@ def rejection_reason(profile_status: Column, profile: Column, history_body: Colu
 def classify(fetches: DataFrame) -> DataFrame:
     """fetch_id, company_number, fetched_at, reason (NULL if accepted), profile, history.
 
-    A narrow, map-only step: nothing is shuffled and copies are kept.
+    A narrow, map-only step: nothing is shuffled and copies are kept.  Each
+    body is parsed once and the reason computed once, whatever filters
+    follow.
     """
     parsed = _parsed(fetches)
-    return parsed.select(
-        "fetch_id",
-        KEY,
-        "fetched_at",
-        rejection_reason(F.col("profile_status"), F.col("profile"), F.col("history_body"), F.col("history")).alias(
-            "reason"
-        ),
-        "profile",
-        "history",
+    reason = rejection_reason(F.col("profile_status"), F.col("profile"), F.col("history_body"), F.col("history"))
+    return evaluate_once(parsed, ["fetch_id", KEY, "fetched_at", "profile", "history"], [reason.alias("reason")]).select(
+        "fetch_id", KEY, "fetched_at", "reason", "profile", "history"
     )
 
 

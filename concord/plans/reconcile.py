@@ -67,9 +67,10 @@ def first_name_mismatches(name: DataFrame, n: int = FIRST_MISMATCHES) -> DataFra
 
 def report_frames(register: DataFrame, live: DataFrame) -> dict[str, DataFrame]:
     """The four reports of the stored tables, each in its file order."""
-    status = checks.status_rows(register, live)
-    sic = checks.sic_rows(register, live)
-    name = checks.name_rows(register, live)
+    values = checks.comparison_values(register, live)
+    status = checks.status_check(values)
+    sic = checks.sic_check(values)
+    name = checks.name_check(values)
     return {
         rp.STATUS_DISCREPANCY_REPORT: status_discrepancy_report(status),
         rp.SIC_MATCHES_SUMMARY: sic_matches_summary(sic),
@@ -139,24 +140,27 @@ def _run(check: str, rows: DataFrame, reports: dict[str, DataFrame], out_dir: st
         rows.unpersist()
 
 
-def run_status_check(register: DataFrame, live: DataFrame, out_dir: str | None, skip_empty: bool = False) -> CheckRun:
+def run_status_check(register: DataFrame, live: DataFrame, out_dir: str | None, skip_empty: bool = False,
+                     values: DataFrame | None = None) -> CheckRun:
     """Status check: discrepancy report, totals, ten largest matching and mismatching status pairs."""
-    rows = checks.status_rows(register, live)
+    rows = checks.status_check(checks.comparison_values(register, live) if values is None else values)
     groups = ["status_csv", "status_api"]
     return _run(checks.STATUS, rows, {rp.STATUS_DISCREPANCY_REPORT: status_discrepancy_report(rows)}, out_dir,
                 skip_empty, (groups, groups))
 
 
-def run_sic_check(register: DataFrame, live: DataFrame, out_dir: str | None, skip_empty: bool = False) -> CheckRun:
+def run_sic_check(register: DataFrame, live: DataFrame, out_dir: str | None, skip_empty: bool = False,
+                  values: DataFrame | None = None) -> CheckRun:
     """Industry-code check: match and mismatch summaries, totals, top groups."""
-    rows = checks.sic_rows(register, live)
+    rows = checks.sic_check(checks.comparison_values(register, live) if values is None else values)
     reports = {rp.SIC_MATCHES_SUMMARY: sic_matches_summary(rows), rp.SIC_MISMATCHES_SUMMARY: sic_mismatches_summary(rows)}
     return _run(checks.SIC, rows, reports, out_dir, skip_empty, (["sic_label"], ["sic_label", "sic_api_clean"]))
 
 
-def run_name_check(register: DataFrame, live: DataFrame, out_dir: str | None, skip_empty: bool = False) -> CheckRun:
+def run_name_check(register: DataFrame, live: DataFrame, out_dir: str | None, skip_empty: bool = False,
+                   values: DataFrame | None = None) -> CheckRun:
     """Name check: mismatch report in key order, totals, and the first ten mismatches by key."""
-    rows = checks.name_rows(register, live)
+    rows = checks.name_check(checks.comparison_values(register, live) if values is None else values)
     reports = {rp.NAME_MISMATCHES_SUMMARY: name_mismatches_summary(rows)}
     return _run(checks.NAME, rows, reports, out_dir, skip_empty, None, first_mismatches=True)
 
@@ -165,11 +169,19 @@ TOTALS_SCHEMA = "check string, total bigint, matches bigint, mismatches bigint,
 
 
 def run_all_checks(register: DataFrame, live: DataFrame, out_dir: str | None, skip_empty: bool = False) -> DataFrame:
-    """Run the three checks with their reports; return one totals row per check that had pairs."""
-    runs = [
-        run_status_check(register, live, out_dir, skip_empty),
-        run_sic_check(register, live, out_dir, skip_empty),
-        run_name_check(register, live, out_dir, skip_empty),
-    ]
+    """Run the three checks with their reports; return one totals row per check that had pairs.
+
+    The pairing join runs once: its narrow comparison values are persisted
+    and shared by the three checks.
+    """
+    values = checks.comparison_values(register, live).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        runs = [
+            run_status_check(register, live, out_dir, skip_empty, values),
+            run_sic_check(register, live, out_dir, skip_empty, values),
+            run_name_check(register, live, out_dir, skip_empty, values),
+        ]
+    finally:
+        values.unpersist()
     # At most three rows, one per check, already on the driver for the run log.
     return register.sparkSession.createDataFrame([r.totals for r in runs if r.totals is not None], TOTALS_SCHEMA)

@@ -131,6 +131,14 @@ def _base_version(store: TableStore, table: str, batch_id: int) -> int:
 
 def apply_batch(stream: LiveStream, batch: DataFrame, batch_id: int, register: DataFrame | None) -> None:
     """Apply one micro-batch (see module docstring); safe to run again for the same id."""
+    batch.persist()
+    try:
+        _apply(stream, batch, batch_id, register)
+    finally:
+        batch.unpersist()
+
+
+def _apply(stream: LiveStream, batch: DataFrame, batch_id: int, register: DataFrame | None) -> None:
     store = stream.store
     winners, rejects = batch_winners(batch)
     rejects.write.mode("overwrite").parquet(f"{store.table_dir(stream.rejected_table)}/batch_id={batch_id}")
