@@ -97,25 +97,35 @@ def classify(fetches: DataFrame) -> DataFrame:
     )
 
 
-def attempt_outcomes(fetches: DataFrame) -> DataFrame:
-    """One row per distinct attempt: fetch_id, company_number, fetched_at, outcome ('accepted' or a reason).
+def outcomes(classified: DataFrame) -> DataFrame:
+    """One row per distinct classified attempt: fetch_id, company_number, fetched_at, outcome.
 
     Exact copies are removed with a DISTINCT over the narrow columns after
     classification, so the shuffle carries no response bodies.
     """
     outcome = F.coalesce(F.col("reason"), F.lit(ACCEPTED))
-    return classify(fetches).select("fetch_id", KEY, "fetched_at", outcome.alias("outcome")).distinct()
+    return classified.select("fetch_id", KEY, "fetched_at", outcome.alias("outcome")).distinct()
 
 
-def rejected_fetches(fetches: DataFrame) -> DataFrame:
-    """Every distinct attempt that cannot become a live row, with the first reason it fails."""
+def attempt_outcomes(fetches: DataFrame) -> DataFrame:
+    """One row per distinct attempt: fetch_id, company_number, fetched_at, outcome ('accepted' or a reason)."""
+    return outcomes(classify(fetches))
+
+
+def rejections(classified: DataFrame) -> DataFrame:
+    """Distinct rejected attempts of a classified frame, with their reasons."""
     return (
-        attempt_outcomes(fetches)
+        outcomes(classified)
         .where(F.col("outcome") != ACCEPTED)
         .select("fetch_id", KEY, "fetched_at", F.col("outcome").alias("reason"))
     )
 
 
+def rejected_fetches(fetches: DataFrame) -> DataFrame:
+    """Every distinct attempt that cannot become a live row, with the first reason it fails."""
+    return rejections(classify(fetches))
+
+
 def live_record_columns(classified: DataFrame) -> list[Column]:
     """The stored live columns built from an accepted attempt."""
     return [
@@ -131,8 +141,11 @@ def accepted_records(fetches: DataFrame) -> DataFrame:
     Only attempts with HTTP 200 can be accepted; that filter reaches the
     Parquet scan before any body is parsed.
     """
-    ok = fetches.where(F.col("profile_status") == 200)
-    classified = classify(ok)
+    return records(classify(fetches.where(F.col("profile_status") == 200)))
+
+
+def records(classified: DataFrame) -> DataFrame:
+    """The live record of every accepted attempt of a classified frame (copies kept)."""
     return classified.where(F.col("reason").isNull()).select(
         "fetch_id", KEY, "fetched_at", *live_record_columns(classified)
     )

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concord.functions.json import as_variant
-from concord.operators.fetches import accepted_records, latest_records, rejected_fetches
+from concord.operators.fetches import classify, latest_records, records, rejections
 from concord.operators.prefix import first_rows
 from concord.schemas import LIVE_COLUMNS, LIVE_SCHEMA
 from concord.sinks.store import TableStore
@@ -56,9 +57,13 @@ def refresh_live_profiles(
     """
     store.reset(table, LIVE_SCHEMA)
     keys = keys.select(KEY)
-    store.write(rejected_table, rejected_fetches(fetches).join(keys, KEY, "left_semi"))
-    winners = latest_records(accepted_records(fetches)).join(keys, KEY, "left_semi")
-    version = store.write(table, winners.select(*LIVE_COLUMNS))
+    classified = classify(fetches).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.write(rejected_table, rejections(classified).join(keys, KEY, "left_semi"))
+        winners = latest_records(records(classified)).join(keys, KEY, "left_semi")
+        version = store.write(table, winners.select(*LIVE_COLUMNS))
+    finally:
+        classified.unpersist()
     log.info("live table %s rebuilt as version %d", table, version)
     return store.read(table, version)
 
@@ -90,8 +95,11 @@ def upsert_live_profiles(
     """
     base_version = store.current_version(table)
     current = store.read(table, base_version)
-    winners = latest_records(accepted_records(fetches))
-    store.write(rejected_table, rejected_fetches(fetches))
-    version = store.write(table, merge_live(current, winners))
+    classified = classify(fetches).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store.write(rejected_table, rejections(classified))
+        version = store.write(table, merge_live(current, latest_records(records(classified))))
+    finally:
+        classified.unpersist()
     log.info("live table %s merged: version %d -> %d", table, base_version, version)
     return store.read(table, version)
