@@ -8,12 +8,14 @@ Structured Streaming query reads them in arrival order and, per micro-batch
    reasons, to ``<rejected_table>/batch_id=<n>``;
 2. picks each company's latest accepted attempt in the batch (partial
    aggregation, so a busy company costs one row per partition);
-3. merges those winners into the live state table, where a stored row is
-   replaced only by an attempt with a later ``(fetched_at, fetch_id)`` -- so
-   an old attempt that lands late never overrides a newer one, and a copy
-   landing twice changes nothing;
-4. when a register is given, recomputes the status check for the companies
-   whose live row changed and merges it into the status table.
+3. keeps the winners that beat the stored row -- a later
+   ``(fetched_at, fetch_id)`` -- so an old attempt that lands late never
+   overrides a newer one, and a copy landing twice changes nothing;
+4. writes the next state version: the stored rows of other companies plus
+   the changed rows (an anti-join and a union, so only the batch's changed
+   rows are shuffled or broadcast, never the whole state);
+5. when a register is given, recomputes the status check for the changed
+   companies only and patches the status table the same way.
 
 Every write goes to a path named by the batch id (state version
 ``batch_id + 1``), and each batch reads the latest state version at or below
@@ -111,15 +113,24 @@ def batch_winners(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return winners, rejects
 
 
-def merge_state(state: DataFrame, winners: DataFrame) -> DataFrame:
-    """Per company, the row from the later attempt; starting rows lose to any accepted attempt."""
-    both = state.unionByName(winners)
-    payload = F.struct(*LIVE_COLUMNS[1:], *APPLIED)
-    return (
-        both.groupBy(KEY)
-        .agg(F.max_by(payload, F.struct(*APPLIED)).alias("w"))
-        .select(KEY, "w.*")
-    )
+def newer_winners(state: DataFrame, winners: DataFrame) -> DataFrame:
+    """The batch winners that replace the stored row: a later ``(fetched_at, fetch_id)``, or no applied attempt yet.
+
+    Only the winners (at most one row per company in the batch) and the
+    state's key and order columns take part, so the state's documents are
+    never shuffled.  A copy of the applied attempt is not newer, so it
+    changes nothing.
+    """
+    applied = state.select(KEY, *[F.col(c).alias(f"_old_{c}") for c in APPLIED])
+    old_at, old_id = F.col(f"_old_{APPLIED[0]}"), F.col(f"_old_{APPLIED[1]}")
+    at, fid = F.col(APPLIED[0]), F.col(APPLIED[1])
+    newer = old_id.isNull() | (at > old_at) | ((at == old_at) & (fid > old_id))
+    return winners.join(applied, KEY, "left").where(newer).select(*winners.columns)
+
+
+def merge_state(state: DataFrame, changed: DataFrame) -> DataFrame:
+    """The state with the changed companies' rows replaced (or added)."""
+    return state.join(changed.select(KEY), KEY, "left_anti").unionByName(changed)
 
 
 def _base_version(store: TableStore, table: str, batch_id: int) -> int:
@@ -144,18 +155,16 @@ def _apply(stream: LiveStream, batch: DataFrame, batch_id: int, register: DataFr
     rejects.write.mode("overwrite").parquet(f"{store.table_dir(stream.rejected_table)}/batch_id={batch_id}")
     base_version = _base_version(store, stream.state_table, batch_id)
     state = store.read(stream.state_table, base_version)
-    merged = merge_state(state, winners)
-    store.write(stream.state_table, merged, version=batch_id + 1)
-    if register is not None:
-        new_state = store.read(stream.state_table, batch_id + 1)
-        changed = new_state.join(
-            state.select(KEY, *[F.col(c).alias(f"_old_{c}") for c in APPLIED]), KEY, "left"
-        ).where(~F.col(APPLIED[1]).eqNullSafe(F.col(f"_old_{APPLIED[1]}")))
-        changed_live = changed.select(*LIVE_COLUMNS)
-        fresh = status_rows(register, changed_live)
-        status_base = store.read(stream.status_table, _base_version(store, stream.status_table, batch_id))
-        status = status_base.join(changed_live.select(KEY), KEY, "left_anti").unionByName(fresh)
-        store.write(stream.status_table, status, version=batch_id + 1)
+    changed = newer_winners(state, winners).persist()
+    try:
+        store.write(stream.state_table, merge_state(state, changed), version=batch_id + 1)
+        if register is not None:
+            status_base = store.read(stream.status_table, _base_version(store, stream.status_table, batch_id))
+            fresh = status_rows(register, changed.select(*LIVE_COLUMNS))
+            status = status_base.join(changed.select(KEY), KEY, "left_anti").unionByName(fresh)
+            store.write(stream.status_table, status, version=batch_id + 1)
+    finally:
+        changed.unpersist()
     log.info("live stream batch %d applied over state version %d", batch_id, base_version)
 
 
