@@ -109,3 +109,37 @@ def load_violations(lines: DataFrame, stored_keys: DataFrame | None = None) -> D
 def register_load_violations(rows: DataFrame, na_tokens: tuple[str, ...] = NA_TOKENS) -> DataFrame:
     """The lines that would make a full register load fail (empty when it would succeed)."""
     return load_violations(conform_lines(rows, na_tokens))
+
+
+COMPARED_COLUMNS = [c for c in REGISTER_COLUMNS if c != KEY]
+
+
+def register_snapshot_changes(rows: DataFrame, stored: DataFrame, na_tokens: tuple[str, ...] = NA_TOKENS) -> DataFrame:
+    """How a snapshot delivery differs from the stored register, per company.
+
+    company_number, change ('added', 'removed' or 'changed'), changed_columns
+    (the register columns whose cleaned values differ, in table order; NULL
+    counts as a value), source_file and line_no of the delivery line (NULL
+    for removed companies).  Unchanged companies are left out.  One full
+    outer join on the key; a key repeated in the delivery is compared once
+    per line.
+    """
+    new = conform_lines(rows, na_tokens).select(
+        *LINE, KEY, *[F.col(c).alias(f"_new_{c}") for c in COMPARED_COLUMNS], F.lit(True).alias("_in_new")
+    )
+    old = stored.select(KEY, *[F.col(c).alias(f"_old_{c}") for c in COMPARED_COLUMNS], F.lit(True).alias("_in_old"))
+    joined = new.join(old, KEY, "full")
+    differs = [F.when(~F.col(f"_new_{c}").eqNullSafe(F.col(f"_old_{c}")), F.lit(c)) for c in COMPARED_COLUMNS]
+    changed = F.filter(F.array(*differs), lambda x: x.isNotNull())
+    change = (
+        F.when(F.col("_in_old").isNull(), F.lit("added"))
+        .when(F.col("_in_new").isNull(), F.lit("removed"))
+        .when(F.size(changed) > 0, F.lit("changed"))
+    )
+    out = joined.select(
+        KEY,
+        change.alias("change"),
+        F.when(change == "changed", changed).alias("changed_columns"),
+        *LINE,
+    )
+    return out.where(F.col("change").isNotNull())

@@ -188,6 +188,11 @@ def register_load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.register_load_violations(tables.register_rows(spark, data_dir))
 
 
+def register_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies added, removed or changed in the snapshot delivery against the stored register."""
+    return conform.register_snapshot_changes(tables.register_rows(spark, data_dir), tables.register_companies(spark, data_dir))
+
+
 def load_register_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     store, _ = _run_store(spark, "load_register_snapshot")
     return load.load_register_snapshot(store, tables.register_rows(spark, data_dir))

@@ -35,6 +35,8 @@ def _norm(value, json_column: bool):
         return value.isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v, False) for v in value)
     return value
 
 

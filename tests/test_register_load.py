@@ -168,3 +168,13 @@ def test_append_checks_batch_and_stored_keys(spark, scratch):
     assert store.read("register_companies").count() == before
     assert load.append_register_batch(store, raw(spark, [BASIC[2]])).count() == 0
     assert store.read("register_companies").count() == before + 1
+
+
+def test_snapshot_changes(spark):
+    stored = conform.conform_register_rows(raw(spark, BASIC[:2])).drop("source_file", "line_no")
+    renamed = dict(BASIC[1], company_name="BETA TWO LTD", num_mort_charges="1")
+    changes = conform.register_snapshot_changes(raw(spark, [BASIC[0], renamed, BASIC[2]]), stored)
+    got = {r["company_number"]: (r["change"], r["changed_columns"]) for r in changes.collect()}
+    assert got == {"SC000002": ("changed", ["company_name", "no_mortgages"]), "00000003": ("added", None)}
+    removed = conform.register_snapshot_changes(raw(spark, [BASIC[0]]), stored)
+    assert {r["company_number"]: r["change"] for r in removed.collect()} == {"SC000002": "removed"}
