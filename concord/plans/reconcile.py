@@ -65,9 +65,9 @@ def first_name_mismatches(name: DataFrame, n: int = FIRST_MISMATCHES) -> DataFra
     return first.select(F.row_number().over(Window.orderBy(KEY)).cast("int").alias("rank"), *NAME_REPORT_COLUMNS)
 
 
-def report_frames(register: DataFrame, live: DataFrame) -> dict[str, DataFrame]:
+def report_frames(register: DataFrame, live: DataFrame, values: DataFrame | None = None) -> dict[str, DataFrame]:
     """The four reports of the stored tables, each in its file order."""
-    values = checks.comparison_values(register, live)
+    values = checks.comparison_values(register, live) if values is None else values
     status = checks.status_check(values)
     sic = checks.sic_check(values)
     name = checks.name_check(values)
@@ -80,11 +80,19 @@ def report_frames(register: DataFrame, live: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_reconciliation_reports(register: DataFrame, live: DataFrame, out_dir: str, skip_empty: bool = False) -> DataFrame:
-    """Write the four reports under ``out_dir`` and return their data lines as (report, line)."""
-    frames = report_frames(register, live)
+    """Write the four reports under ``out_dir`` and return their data lines as (report, line).
+
+    The reports share one persisted comparison frame while they are written;
+    the returned lines are a lazy plan of their own.
+    """
+    values = checks.comparison_values(register, live).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for report, df in report_frames(register, live, values).items():
+            rp.write_report(df, out_dir, report, skip_empty=skip_empty)
+    finally:
+        values.unpersist()
     lines = None
-    for report, df in frames.items():
-        rp.write_report(df, out_dir, report, skip_empty=skip_empty)
+    for report, df in report_frames(register, live).items():
         part = rp.report_lines(report, df)
         lines = part if lines is None else lines.unionByName(part)
     return lines
