@@ -17,6 +17,9 @@ Structured Streaming query reads them in arrival order and, per micro-batch
 5. when a register is given, recomputes the status check for the changed
    companies only and patches the status table the same way.
 
+A batch that changes no stored row (only rejects, or attempts older than
+the stored ones) writes no new version.
+
 Every write goes to a path named by the batch id (state version
 ``batch_id + 1``), and each batch reads the latest state version at or below
 its own id.  A batch replayed after a stop therefore rewrites exactly what
@@ -86,9 +89,8 @@ class LiveStream:
         return self.store.spark.read.parquet(self.store.table_dir(self.rejected_table))
 
 
-def batch_winners(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(winners, rejects) of one micro-batch: latest accepted attempt per company, and rejected attempts."""
-    classified = classify(batch)
+def batch_winners(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(winners, rejects) of one classified micro-batch: latest accepted attempt per company, and rejected attempts."""
     rejects = classified.where(F.col("reason").isNotNull()).select("fetch_id", KEY, "fetched_at", "reason").distinct()
     accepted = classified.where(F.col("reason").isNull()).select(
         KEY, "fetch_id", "fetched_at", *live_record_columns(classified)
@@ -141,22 +143,30 @@ def _base_version(store: TableStore, table: str, batch_id: int) -> int:
 
 
 def apply_batch(stream: LiveStream, batch: DataFrame, batch_id: int, register: DataFrame | None) -> None:
-    """Apply one micro-batch (see module docstring); safe to run again for the same id."""
-    batch.persist()
+    """Apply one micro-batch (see module docstring); safe to run again for the same id.
+
+    The batch is classified once (each body parsed once) and kept while its
+    rejects and winners are written.
+    """
+    classified = classify(batch).persist()
     try:
-        _apply(stream, batch, batch_id, register)
+        _apply(stream, classified, batch_id, register)
     finally:
-        batch.unpersist()
+        classified.unpersist()
 
 
-def _apply(stream: LiveStream, batch: DataFrame, batch_id: int, register: DataFrame | None) -> None:
+def _apply(stream: LiveStream, classified: DataFrame, batch_id: int, register: DataFrame | None) -> None:
     store = stream.store
-    winners, rejects = batch_winners(batch)
+    winners, rejects = batch_winners(classified)
     rejects.write.mode("overwrite").parquet(f"{store.table_dir(stream.rejected_table)}/batch_id={batch_id}")
     base_version = _base_version(store, stream.state_table, batch_id)
     state = store.read(stream.state_table, base_version)
     changed = newer_winners(state, winners).persist()
     try:
+        if changed.isEmpty():
+            # Nothing newer than the stored rows: the current versions stay current.
+            log.info("live stream batch %d changed nothing", batch_id)
+            return
         store.write(stream.state_table, merge_state(state, changed), version=batch_id + 1)
         if register is not None:
             status_base = store.read(stream.status_table, _base_version(store, stream.status_table, batch_id))
