@@ -67,14 +67,17 @@ def sql_comparison(spark: SparkSession, data_dir: str, sql_text: str | None = No
 
 
 def status_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-pair status comparison, without writing reports."""
     return checks.status_rows(*_stored(spark, data_dir))
 
 
 def sic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-pair industry-code comparison, without writing reports."""
     return checks.sic_rows(*_stored(spark, data_dir))
 
 
 def name_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-pair name comparison with the latest change of name, without writing reports."""
     return checks.name_rows(*_stored(spark, data_dir))
 
 
@@ -102,11 +105,13 @@ def reconciliation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matching status pairs counted by their original spelling."""
     rows = status_rows(spark, data_dir)
     return checks.group_counts(rows, ["status_csv", "status_api"], rows["is_match"])
 
 
 def status_mismatch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status disagreements counted by pair; a missing live status is its own group."""
     rows = status_rows(spark, data_dir)
     return checks.group_counts(rows, ["status_csv", "status_api"], ~rows["is_match"])
 
@@ -119,55 +124,67 @@ def status_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sic_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industry-code matches counted by the register's full industry label."""
     rows = sic_rows(spark, data_dir)
     return checks.group_counts(rows, ["sic_label"], rows["is_match"])
 
 
 def sic_mismatch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industry-code disagreements counted by register label and cleaned live code."""
     rows = sic_rows(spark, data_dir)
     return checks.group_counts(rows, ["sic_label", "sic_api_clean"], ~rows["is_match"])
 
 
 def top_status_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most common matching status pairs."""
     return checks.top_groups(status_match_counts(spark, data_dir), ["status_csv", "status_api"])
 
 
 def top_status_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most common status disagreements."""
     return checks.top_groups(status_mismatch_counts(spark, data_dir), ["status_csv", "status_api"])
 
 
 def top_sic_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten industry labels with the most code matches."""
     return checks.top_groups(sic_match_counts(spark, data_dir), ["sic_label"])
 
 
 def top_sic_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most common industry-code disagreements."""
     return checks.top_groups(sic_mismatch_counts(spark, data_dir), ["sic_label", "sic_api_clean"])
 
 
 def status_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs whose statuses disagree, as in the status discrepancy report."""
     return reconcile.status_discrepancy_report(status_rows(spark, data_dir))
 
 
 def name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs whose trimmed names differ, with the latest name-change date."""
     rows = name_rows(spark, data_dir)
     return rows.where(~rows["is_match"]).select(*reconcile.NAME_REPORT_COLUMNS)
 
 
 def first_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten name mismatches in company-number order."""
     return reconcile.first_name_mismatches(name_rows(spark, data_dir))
 
 
 def company_discrepancy_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three verdicts per pair and how many failed."""
     return checks.discrepancy_flags(*_stored(spark, data_dir))
 
 
 def discrepancy_pattern_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs counted by their combination of verdicts."""
     flags = company_discrepancy_flags(spark, data_dir)
     verdicts = ["status_match", "sic_match", "name_match"]
     return flags.groupBy(*verdicts).count().withColumnRenamed("count", "companies")
 
 
 def name_mismatch_explained_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name mismatches split by whether the history records a change of name."""
     return checks.name_mismatch_explained_counts(*_stored(spark, data_dir))
 
 
@@ -181,10 +198,12 @@ def reconciliation_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_register_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, cleaned register columns per distinct raw line, without validating."""
     return conform.conform_register_rows(tables.register_rows(spark, data_dir))
 
 
 def register_load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines that would make a full register load fail."""
     return conform.register_load_violations(tables.register_rows(spark, data_dir))
 
 
@@ -194,11 +213,13 @@ def register_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_register_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reset the register table and load the whole delivery, or fail writing nothing."""
     store, _ = _run_store(spark, "load_register_snapshot")
     return load.load_register_snapshot(store, tables.register_rows(spark, data_dir))
 
 
 def register_prefix_load(spark: SparkSession, data_dir: str, n: int | None = load.TRIAL_LINES) -> DataFrame:
+    """Trial load of the first n delivery lines (400 unless given; 0 means all)."""
     store, _ = _run_store(spark, "register_prefix_load")
     return load.register_prefix_load(store, tables.register_rows(spark, data_dir), n)
 
@@ -214,37 +235,45 @@ def append_register_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed attempts that cannot become live rows, with the first failing check."""
     return fetches.rejected_fetches(tables.profile_fetches(spark, data_dir))
 
 
 def accepted_live_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live record each accepted attempt would store."""
     return fetches.accepted_live_records(tables.profile_fetches(spark, data_dir))
 
 
 def latest_fetch_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning accepted attempt per company and its attempt counts."""
     return fetches.latest_fetch_per_company(tables.profile_fetches(spark, data_dir))
 
 
 def fetch_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts and companies per outcome."""
     return fetches.fetch_outcome_counts(tables.profile_fetches(spark, data_dir))
 
 
 def snapshot_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per register company: attempts, accepted attempts, outcome and last rejection."""
     register = tables.register_companies(spark, data_dir)
     return fetches.snapshot_fetch_status(register, tables.profile_fetches(spark, data_dir))
 
 
 def first_keys_to_enrich(spark: SparkSession, data_dir: str, n: int | None = refresh.TRIAL_KEYS) -> DataFrame:
+    """The n smallest register keys a capped refresh covers (20 unless given)."""
     return refresh.first_keys_to_enrich(tables.register_companies(spark, data_dir), n)
 
 
 def refresh_live_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reset and rebuild the live table for every register key from landed responses."""
     store, _ = _run_store(spark, "refresh_live_profiles")
     keys = tables.register_companies(spark, data_dir)
     return refresh.refresh_live_profiles(store, keys, tables.profile_fetches(spark, data_dir))
 
 
 def refresh_first_keys(spark: SparkSession, data_dir: str, n: int | None = refresh.TRIAL_KEYS) -> DataFrame:
+    """Reset and rebuild the live table for the n smallest register keys only."""
     store, _ = _run_store(spark, "refresh_first_keys")
     register = tables.register_companies(spark, data_dir)
     return refresh.refresh_first_keys(store, register, tables.profile_fetches(spark, data_dir), n)
