@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from concord.session import shared_dir
+
 # Up to this many rows, a top-n (per-partition top-n, then one final top-n
 # task) is cheapest.  Beyond it the final task would hold too many rows, so
 # the rows are ranked in a distributed sort instead.
-TOP_N_LIMIT = 1_000_000
+TOP_N_LIMIT = 100_000
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -27,10 +29,11 @@ def first_rows(df: DataFrame, order: list[Column | str], n: int | None, top_n_li
 def _ranked_prefix(df: DataFrame, order: list[Column | str], n: int) -> DataFrame:
     """Exact prefix without a single-task top-n: range-partition and sort, then rank by partition offsets.
 
-    The sorted rows are checkpointed so partition membership and row ids stay
-    fixed between the count and the filter.  Only one count per partition
-    reaches the driver.
+    The sorted rows are checkpointed (to the session's checkpoint folder) so
+    partition membership and row ids stay fixed between the count and the
+    filter.  Only one count per partition reaches the driver.
     """
+    shared_dir(df.sparkSession)  # makes sure a checkpoint folder is set
     cols = list(df.columns)
     ordered = (
         df.repartitionByRange(*order)

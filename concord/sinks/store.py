@@ -9,7 +9,8 @@ Writers never touch the version they read: a reset or a rewrite goes to the
 next number, and the current version is the highest one whose ``_SUCCESS``
 marker shows a committed write.  An interrupted write leaves no marker and is
 ignored, so reruns are safe.  Appends add part files to the current version
-through Spark's commit protocol.
+through Spark's commit protocol.  Old versions are kept (they are what a
+rerun reads); prune them with the storage's own retention rules.
 """
 
 from __future__ import annotations
@@ -38,16 +39,13 @@ class TableStore:
         return f"{self.table_dir(table)}/{_PREFIX}{version:0{_WIDTH}d}"
 
     def versions(self, table: str) -> list[int]:
-        """Committed versions of ``table``, oldest first."""
-        base = self._Path(self.table_dir(table))
-        if not self._fs.exists(base):
-            return []
+        """Committed versions of ``table``, oldest first (one glob over the commit markers)."""
+        markers = self._fs.globStatus(self._Path(f"{self.table_dir(table)}/{_PREFIX}*/_SUCCESS")) or []
         found = []
-        for status in self._fs.listStatus(base):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX) :].isdigit():
-                if self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
-                    found.append(int(name[len(_PREFIX) :]))
+        for status in markers:
+            name = status.getPath().getParent().getName()
+            if name[len(_PREFIX) :].isdigit():
+                found.append(int(name[len(_PREFIX) :]))
         return sorted(found)
 
     def current_version(self, table: str) -> int | None:
