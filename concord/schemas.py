@@ -1,7 +1,7 @@
 """Table schemas, length limits and the raw-to-table column mapping.
 
 The register table keeps the snapshot's text columns bounded; the limits are
-part of its contract and are applied while loading (text is cut, never
+part of its definition and are applied while loading (text is cut, never
 rejected, for being long).
 """
 

@@ -1,4 +1,4 @@
-"""Compare a Spark query with its DuckDB reference SQL over the same Parquet tables."""
+"""Compare a Spark query with DuckDB SQL that states the same result, over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ import duckdb
 TABLES = ("register_rows", "register_companies", "live_companies", "profile_fetches")
 
 
-def reference_sql(package: str, name: str) -> str:
+def duckdb_sql(package: str, name: str) -> str:
     """Text of ``<package>/duckdb/<name>.sql`` inside the library."""
     return resources.files(package).joinpath("duckdb", f"{name}.sql").read_text(encoding="utf-8")
 
@@ -62,17 +62,17 @@ def duckdb_rows(sql: str, data_dir: str, json_columns: set[str]) -> tuple[list[s
 
 
 def compare(df, sql: str, data_dir: str, json_columns: set[str] = frozenset()) -> list[str]:
-    """Problems found (empty when the Spark result equals the reference result as a multiset)."""
+    """Problems found (empty when the Spark result equals the DuckDB result as a multiset)."""
     problems = []
     got = spark_rows(df, json_columns)
     cols, want = duckdb_rows(sql, data_dir, json_columns)
     if list(df.columns) != list(cols):
-        problems.append(f"columns differ: spark {df.columns} vs reference {cols}")
+        problems.append(f"columns differ: spark {df.columns} vs duckdb {cols}")
     if got != want:
         extra = list((got - want).items())[:5]
         missing = list((want - got).items())[:5]
         problems.append(
-            f"rows differ: spark {sum(got.values())} vs reference {sum(want.values())}; "
-            f"only in spark {extra}; only in reference {missing}"
+            f"rows differ: spark {sum(got.values())} vs duckdb {sum(want.values())}; "
+            f"only in spark {extra}; only in duckdb {missing}"
         )
     return problems
