@@ -25,6 +25,7 @@ from concord.operators.conform import (
 from concord.operators.prefix import first_rows
 from concord.schemas import REGISTER_COLUMNS, REGISTER_SCHEMA
 from concord.sinks.store import TableStore
+from concord.sources.archive import read_register_archives
 
 log = logging.getLogger("concord.load")
 
@@ -108,3 +109,15 @@ def seed_table(store: TableStore, table: str, df: DataFrame) -> DataFrame:
     """Start ``table`` in the store from an existing table's rows (a new version)."""
     version = store.write(table, df)
     return store.read(table, version)
+
+
+def load_register_archives(
+    store: TableStore, location: str, pattern: str = "*.zip", table: str = REGISTER_TABLE,
+    na_tokens: tuple[str, ...] = NA_TOKENS,
+) -> DataFrame:
+    """Reset the register table and load it from zipped CSV snapshot archives under ``location``.
+
+    Each archive is unpacked by one task into raw lines; cleaning, validation
+    and the write are those of ``load_register_snapshot``.
+    """
+    return load_register_snapshot(store, read_register_archives(store.spark, location, pattern), table, na_tokens)

@@ -53,7 +53,10 @@ def refresh_live_profiles(
 
     Winners are picked per company before the join with the keys, so the
     join sees one row per company whatever its number of attempts, and it
-    reuses the aggregate's partitioning on the key.
+    reuses the aggregate's partitioning on the key.  Rejected attempts are
+    de-duplicated on narrow columns before their join with the keys; a busy
+    company's rejects make one skewed join partition, which adaptive
+    execution splits.
     """
     store.reset(table, LIVE_SCHEMA)
     keys = keys.select(KEY)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import zipfile
 
 import pytest
 
 from concord.operators import conform
+from concord.plans import load
+from concord.sinks.store import TableStore
 from concord.sources.archive import ArchiveLayoutError, read_register_archives
 
 HEADER = (
@@ -52,3 +55,11 @@ def test_missing_header_fails(spark, scratch):
     with pytest.raises(Exception, match="missing columns"):
         read_register_archives(spark, scratch).collect()
     assert issubclass(ArchiveLayoutError, ValueError)
+
+
+def test_load_from_archives(spark, scratch):
+    archives = f"{scratch}/archives"
+    os.makedirs(archives)
+    write_zip(f"{archives}/a.zip", {"part000.csv": "\n".join([HEADER, *BODY]) + "\n"})
+    table = load.load_register_archives(TableStore(spark, f"{scratch}/store"), archives)
+    assert sorted(r["company_number"] for r in table.collect()) == ["00000001", "00000003", "SC000002"]
