@@ -165,10 +165,11 @@ def totals(rows: DataFrame, check: str) -> DataFrame:
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("is_match")).alias("matches"),
     )
-    return _totals_rows(agg.select(F.lit(check).alias("check"), "total", "matches"))
+    return totals_rows(agg.select(F.lit(check).alias("check"), "total", "matches"))
 
 
-def _totals_rows(counts: DataFrame) -> DataFrame:
+def totals_rows(counts: DataFrame) -> DataFrame:
+    """check, total, matches -> the totals columns with mismatches and percentages; no row when total is 0."""
     mism = F.col("total") - F.col("matches")
     return counts.where(F.col("total") > 0).select(
         "check",
@@ -194,7 +195,7 @@ def all_totals(flags: DataFrame) -> DataFrame:
             F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).alias("matches")) for c in CHECKS])
         ).alias("c"),
     ).select("c.check", "total", "c.matches")
-    return _totals_rows(long)
+    return totals_rows(long)
 
 
 def group_counts(rows: DataFrame, groups: list[str], where: Column | None = None) -> DataFrame:

@@ -39,20 +39,42 @@ class CheckRun:
 
 # --- report contents ------------------------------------------------------------
 
+STATUS_GROUPS = ["status_csv", "status_api"]
+SIC_GROUPS = ["sic_label", "sic_api_clean"]
+
+
+def grouped_counts(rows: DataFrame, groups: list[str]) -> DataFrame:
+    """Rows per (groups, is_match): the one pass over a check's rows that its summaries share."""
+    return rows.groupBy(*groups, "is_match").agg(F.count(F.lit(1)).alias("count"))
+
+
+def rollup(counts: DataFrame, groups: list[str], matching: bool) -> DataFrame:
+    """Grouped counts of matching (or mismatching) rows, summed up to ``groups``."""
+    side = F.col("is_match") if matching else ~F.col("is_match")
+    return counts.where(side).groupBy(*groups).agg(F.sum("count").cast("bigint").alias("count"))
+
+
+def totals_from_counts(counts: DataFrame, check: str) -> DataFrame:
+    """The check's totals row from its grouped counts (no row when there are no pairs)."""
+    agg = counts.agg(
+        F.sum("count").alias("total"),
+        F.sum(F.when(F.col("is_match"), F.col("count")).otherwise(F.lit(0))).alias("matches"),
+    )
+    return checks.totals_rows(agg.select(F.lit(check).alias("check"), "total", "matches"))
+
 
 def status_discrepancy_report(status: DataFrame) -> DataFrame:
     return status.where(~F.col("is_match")).select(KEY, "status_csv", "status_api")
 
 
-def sic_matches_summary(sic: DataFrame) -> DataFrame:
-    counts = checks.group_counts(sic, ["sic_label"], F.col("is_match"))
-    return counts.orderBy(*checks.summary_order(["sic_label"]))
+def sic_matches_summary(counts: DataFrame) -> DataFrame:
+    """From the industry check's grouped counts: matches per register label, largest first."""
+    return rollup(counts, ["sic_label"], True).orderBy(*checks.summary_order(["sic_label"]))
 
 
-def sic_mismatches_summary(sic: DataFrame) -> DataFrame:
-    groups = ["sic_label", "sic_api_clean"]
-    counts = checks.group_counts(sic, groups, ~F.col("is_match"))
-    return counts.orderBy(*checks.summary_order(groups))
+def sic_mismatches_summary(counts: DataFrame) -> DataFrame:
+    """From the industry check's grouped counts: mismatches per label and live code, largest first."""
+    return rollup(counts, SIC_GROUPS, False).orderBy(*checks.summary_order(SIC_GROUPS))
 
 
 def name_mismatches_summary(name: DataFrame) -> DataFrame:
@@ -68,14 +90,12 @@ def first_name_mismatches(name: DataFrame, n: int = FIRST_MISMATCHES) -> DataFra
 def report_frames(register: DataFrame, live: DataFrame, values: DataFrame | None = None) -> dict[str, DataFrame]:
     """The four reports of the stored tables, each in its file order."""
     values = checks.comparison_values(register, live) if values is None else values
-    status = checks.status_check(values)
-    sic = checks.sic_check(values)
-    name = checks.name_check(values)
+    sic_counts = grouped_counts(checks.sic_check(values), SIC_GROUPS)
     return {
-        rp.STATUS_DISCREPANCY_REPORT: status_discrepancy_report(status),
-        rp.SIC_MATCHES_SUMMARY: sic_matches_summary(sic),
-        rp.SIC_MISMATCHES_SUMMARY: sic_mismatches_summary(sic),
-        rp.NAME_MISMATCHES_SUMMARY: name_mismatches_summary(name),
+        rp.STATUS_DISCREPANCY_REPORT: status_discrepancy_report(checks.status_check(values)),
+        rp.SIC_MATCHES_SUMMARY: sic_matches_summary(sic_counts),
+        rp.SIC_MISMATCHES_SUMMARY: sic_mismatches_summary(sic_counts),
+        rp.NAME_MISMATCHES_SUMMARY: name_mismatches_summary(checks.name_check(values)),
     }
 
 
@@ -121,23 +141,28 @@ def _log_totals(check: str, t: Row | None) -> None:
     )
 
 
-def _run(check: str, rows: DataFrame, reports: dict[str, DataFrame], out_dir: str | None, skip_empty: bool,
-         top: tuple[list[str], list[str]] | None, first_mismatches: bool = False) -> CheckRun:
+def _run(check: str, rows: DataFrame, out_dir: str | None, skip_empty: bool, groups: list[str],
+         reports, top: tuple[list[str], list[str]] | None = None, first_mismatches: bool = False) -> CheckRun:
+    """Persist the check's rows, count them once by ``groups`` and ``is_match``, then report.
+
+    ``reports`` maps report names to functions of (rows, grouped counts).
+    Totals and top lists come from the small grouped counts, so the rows
+    are scanned once for them plus once per row-level report.
+    """
     rows.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = grouped_counts(rows, groups).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        t = _first_row(checks.totals(rows, check))
+        t = _first_row(totals_from_counts(counts, check))
         _log_totals(check, t)
         paths: dict[str, str | None] = {}
         if out_dir is not None:
-            for report, df in reports.items():
-                paths[report] = rp.write_report(df, out_dir, report, skip_empty=skip_empty)
+            for report, build in reports.items():
+                paths[report] = rp.write_report(build(rows, counts), out_dir, report, skip_empty=skip_empty)
         run = CheckRun(check, rows, t, reports=paths)
         if top is not None and t is not None:
             match_groups, mismatch_groups = top
-            run.top_matches = checks.top_groups(checks.group_counts(rows, match_groups, F.col("is_match")), match_groups).collect()
-            run.top_mismatches = checks.top_groups(
-                checks.group_counts(rows, mismatch_groups, ~F.col("is_match")), mismatch_groups
-            ).collect()
+            run.top_matches = checks.top_groups(rollup(counts, match_groups, True), match_groups).collect()
+            run.top_mismatches = checks.top_groups(rollup(counts, mismatch_groups, False), mismatch_groups).collect()
             for r in run.top_mismatches:
                 log.info("%s discrepancy #%d: %s", check, r["rank"], r.asDict())
         if first_mismatches and t is not None:
@@ -145,6 +170,7 @@ def _run(check: str, rows: DataFrame, reports: dict[str, DataFrame], out_dir: st
                 log.info("%s discrepancy #%d: %s", check, r["rank"], r.asDict())
         return run
     finally:
+        counts.unpersist()
         rows.unpersist()
 
 
@@ -152,25 +178,27 @@ def run_status_check(register: DataFrame, live: DataFrame, out_dir: str | None,
                      values: DataFrame | None = None) -> CheckRun:
     """Status check: discrepancy report, totals, ten largest matching and mismatching status pairs."""
     rows = checks.status_check(checks.comparison_values(register, live) if values is None else values)
-    groups = ["status_csv", "status_api"]
-    return _run(checks.STATUS, rows, {rp.STATUS_DISCREPANCY_REPORT: status_discrepancy_report(rows)}, out_dir,
-                skip_empty, (groups, groups))
+    reports = {rp.STATUS_DISCREPANCY_REPORT: lambda r, c: status_discrepancy_report(r)}
+    return _run(checks.STATUS, rows, out_dir, skip_empty, STATUS_GROUPS, reports, (STATUS_GROUPS, STATUS_GROUPS))
 
 
 def run_sic_check(register: DataFrame, live: DataFrame, out_dir: str | None, skip_empty: bool = False,
                   values: DataFrame | None = None) -> CheckRun:
     """Industry-code check: match and mismatch summaries, totals, top groups."""
     rows = checks.sic_check(checks.comparison_values(register, live) if values is None else values)
-    reports = {rp.SIC_MATCHES_SUMMARY: sic_matches_summary(rows), rp.SIC_MISMATCHES_SUMMARY: sic_mismatches_summary(rows)}
-    return _run(checks.SIC, rows, reports, out_dir, skip_empty, (["sic_label"], ["sic_label", "sic_api_clean"]))
+    reports = {
+        rp.SIC_MATCHES_SUMMARY: lambda r, c: sic_matches_summary(c),
+        rp.SIC_MISMATCHES_SUMMARY: lambda r, c: sic_mismatches_summary(c),
+    }
+    return _run(checks.SIC, rows, out_dir, skip_empty, SIC_GROUPS, reports, (["sic_label"], SIC_GROUPS))
 
 
 def run_name_check(register: DataFrame, live: DataFrame, out_dir: str | None, skip_empty: bool = False,
                    values: DataFrame | None = None) -> CheckRun:
     """Name check: mismatch report in key order, totals, and the first ten mismatches by key."""
     rows = checks.name_check(checks.comparison_values(register, live) if values is None else values)
-    reports = {rp.NAME_MISMATCHES_SUMMARY: name_mismatches_summary(rows)}
-    return _run(checks.NAME, rows, reports, out_dir, skip_empty, None, first_mismatches=True)
+    reports = {rp.NAME_MISMATCHES_SUMMARY: lambda r, c: name_mismatches_summary(r)}
+    return _run(checks.NAME, rows, out_dir, skip_empty, [], reports, None, first_mismatches=True)
 
 
 TOTALS_SCHEMA = "check string, total bigint, matches bigint, mismatches bigint, match_pct string, mismatch_pct string"
