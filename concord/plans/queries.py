@@ -296,7 +296,8 @@ def _end_to_end(spark: SparkSession, data_dir: str, label: str, n_lines: int | N
         register = load.load_register_snapshot(store, rows)
     else:
         register = load.register_prefix_load(store, rows, n_lines)
-    live = refresh.refresh_live_profiles(store, register, tables.profile_fetches(spark, data_dir))
+    # A trial load holds at most n_lines companies: a proven bound for the refresh's key list.
+    live = refresh.refresh_live_profiles(store, register, tables.profile_fetches(spark, data_dir), max_keys=n_lines)
     return reconcile.run_all_checks(register, live, out_dir)
 
 

@@ -25,6 +25,9 @@ KEY = "company_number"
 LIVE_TABLE = "live_companies"
 REJECTED_TABLE = "rejected_fetches"
 TRIAL_KEYS = 20
+# Up to this many keys (a capped refresh), the key list is broadcast and the
+# landed attempts are filtered by it before any body is parsed.
+BROADCAST_KEYS_LIMIT = 1_000_000
 
 
 def stored_live(live: DataFrame) -> DataFrame:
@@ -48,6 +51,7 @@ def refresh_live_profiles(
     fetches: DataFrame,
     table: str = LIVE_TABLE,
     rejected_table: str = REJECTED_TABLE,
+    max_keys: int | None = None,
 ) -> DataFrame:
     """Reset the live table and rebuild it for ``keys`` from their latest accepted attempts.
 
@@ -57,9 +61,16 @@ def refresh_live_profiles(
     de-duplicated on narrow columns before their join with the keys; a busy
     company's rejects make one skewed join partition, which adaptive
     execution splits.
+
+    ``max_keys`` is a caller-proven bound on the number of keys (a capped
+    refresh).  Within ``BROADCAST_KEYS_LIMIT`` the keys are broadcast and the
+    attempts of other companies are dropped map-side before parsing, so a
+    small refresh never parses the whole landing table.
     """
     store.reset(table, LIVE_SCHEMA)
     keys = keys.select(KEY)
+    if max_keys is not None and 0 < max_keys <= BROADCAST_KEYS_LIMIT:
+        fetches = fetches.join(F.broadcast(keys), KEY, "left_semi")
     classified = classify(fetches).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write(rejected_table, rejections(classified).join(keys, KEY, "left_semi"))
@@ -75,7 +86,7 @@ def refresh_first_keys(
     store: TableStore, register: DataFrame, fetches: DataFrame, n: int | None = TRIAL_KEYS, table: str = LIVE_TABLE
 ) -> DataFrame:
     """Capped refresh: rebuild the live table for the ``n`` smallest register keys only."""
-    return refresh_live_profiles(store, first_keys_to_enrich(register, n), fetches, table)
+    return refresh_live_profiles(store, first_keys_to_enrich(register, n), fetches, table, max_keys=n or None)
 
 
 def merge_live(current: DataFrame, winners: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from concord.operators import checks, fetches, prefix
-from concord.plans import compare
+from concord.plans import compare, refresh
 from concord.plans import queries as q
+from concord.sinks.store import TableStore
 from concord.sources import tables
 
 PYTHON_OR_PAIRS = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -76,3 +77,14 @@ def test_sql_comparisons_match_checks(spark, sf001):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     with pytest.raises(ValueError):
         compare.comparison_sql("nope")
+
+
+def test_capped_refresh_filters_attempts_before_parsing(spark, sf001, scratch):
+    register = tables.register_companies(spark, sf001)
+    fetched = tables.profile_fetches(spark, sf001)
+    keys = refresh.first_keys_to_enrich(register, 20)
+    small = refresh.refresh_live_profiles(TableStore(spark, f"{scratch}/a"), keys, fetched, max_keys=20)
+    full = refresh.refresh_live_profiles(TableStore(spark, f"{scratch}/b"), keys, fetched)
+    assert sorted(r["company_number"] for r in small.collect()) == sorted(r["company_number"] for r in full.collect())
+    filtered = fetched.join(F.broadcast(keys), "company_number", "left_semi")
+    assert "BroadcastHashJoin" in plan(fetches.classify(filtered))
