@@ -88,3 +88,14 @@ def test_capped_refresh_filters_attempts_before_parsing(spark, sf001, scratch):
     assert sorted(r["company_number"] for r in small.collect()) == sorted(r["company_number"] for r in full.collect())
     filtered = fetched.join(F.broadcast(keys), "company_number", "left_semi")
     assert "BroadcastHashJoin" in plan(fetches.classify(filtered))
+
+
+def test_prefix_cutoff_skips_copies(spark):
+    # Line 2 is landed 50 times: the first three distinct lines still end at line 4.
+    rows = [("a.csv", 2)] * 50 + [("a.csv", ln) for ln in range(3, 40)] + [("b.csv", 1)]
+    df = spark.createDataFrame(rows, "source_file string, line_no long")
+    assert prefix.prefix_cutoff(df, ["source_file", "line_no"], 3, top_n_limit=8) == ("a.csv", 4)
+    assert prefix.prefix_cutoff(df, ["source_file", "line_no"], 39) == ("b.csv", 1)
+    assert prefix.prefix_cutoff(df, ["source_file", "line_no"], 40) is None
+    kept = df.where(prefix.up_to(["source_file", "line_no"], ("a.csv", 4))).distinct().count()
+    assert kept == 3
