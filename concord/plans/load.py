@@ -104,12 +104,15 @@ def append_register_batch(
     Returns the violations (empty after a successful append).  On any
     violation the table is left exactly as it was.
     """
-    lines = conform_lines(rows, na_tokens)
-    stored = store.read(table)
-    violations = load_violations(lines, stored.select(KEY))
-    if not violations.isEmpty():
-        return violations
-    version = store.append(table, lines.select(*REGISTER_COLUMNS))
+    lines = conform_lines(rows, na_tokens).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = store.read(table)
+        violations = load_violations(lines, stored.select(KEY))
+        if not violations.isEmpty():
+            return violations
+        version = store.append(table, lines.select(*REGISTER_COLUMNS))
+    finally:
+        lines.unpersist()
     log.info("appended batch to %s version %d", table, version)
     return rows.sparkSession.createDataFrame([], VIOLATIONS_SCHEMA)
 
