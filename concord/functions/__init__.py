@@ -7,7 +7,6 @@ from concord.functions.json import (
     field_text,
     first_sic_code,
     is_object,
-    item_at,
     items_array,
     kept_history,
     latest_name_change_position,
@@ -25,7 +24,6 @@ __all__ = [
     "first_sic_code",
     "is_missing",
     "is_object",
-    "item_at",
     "items_array",
     "kept_history",
     "latest_name_change_position",

@@ -74,13 +74,14 @@ def kept_history(history: Column, categories: tuple[str, ...] = KEPT_FILING_CATE
     return F.to_variant_object(F.struct(F.coalesce(kept, empty_variant_array()).alias("items")))
 
 
-def name_change_candidates(history: Column) -> Column:
-    """ARRAY<STRUCT<pos, date, new_name>> of the change-of-name items, with 0-based positions.
+def name_change_candidates(items: Column) -> Column:
+    """ARRAY<STRUCT<pos, category, date, new_name>> of the change-of-name elements of ``items``, 0-based positions.
 
-    Elements that are not objects have no category, so they never qualify.
+    ``items`` is a history's items array (see ``items_array``).  Elements
+    that are not objects have no category, so they never qualify.
     """
     indexed = F.transform(
-        items_array(history),
+        items,
         lambda x, i: F.struct(
             i.alias("pos"),
             item_category(x).alias("category"),
@@ -91,22 +92,15 @@ def name_change_candidates(history: Column) -> Column:
     return F.filter(indexed, lambda s: s["category"] == NAME_CHANGE)
 
 
-def latest_name_change_position(history: Column) -> Column:
-    """0-based position of the latest change-of-name item, or NULL when there is none.
+def latest_name_change_position(items: Column) -> Column:
+    """0-based position in ``items`` of the latest change-of-name element, or NULL when there is none.
 
     Latest means the greatest date compared as text; undated items rank last
     and equal dates go to the earliest position.  The choice is an array
     reduction inside each row, so it needs no shuffle or window.
     """
     ranked = F.transform(
-        name_change_candidates(history),
+        name_change_candidates(items),
         lambda s: F.struct(s["date"].isNotNull().alias("dated"), s["date"].alias("date"), (-s["pos"]).alias("neg_pos")),
     )
-    best = F.array_max(ranked)
-    return -best["neg_pos"]
-
-
-def item_at(history: Column, pos: Column) -> Column:
-    """The ``items`` element at a 0-based position (NULL position gives NULL)."""
-    return F.get(items_array(history), pos)
-
+    return -F.array_max(ranked)["neg_pos"]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from concord.functions.format import share_pct
-from concord.functions.json import field_text, first_sic_code, item_at, latest_name_change_position
+from concord.functions.json import field_text, first_sic_code, items_array, latest_name_change_position
 from concord.functions.text import strip_ws, text_or_none
 from concord.operators.pairing import KEY, live_documents, pair
 
@@ -79,12 +79,10 @@ def comparison_values(register: DataFrame, live: DataFrame) -> DataFrame:
         F.col("company_status").alias("status_api"),
         first_sic_code(F.col("profile")).alias("sic_api"),
         field_text(F.col("profile"), "$.company_name").alias("name_api_raw"),
-        F.col("history"),
-        latest_name_change_position(F.col("history")).alias("_pos"),
-    )
-    liv = docs.select(
-        KEY, "status_api", "sic_api", "name_api_raw", item_at(F.col("history"), F.col("_pos")).alias("full_change_event")
+        items_array(F.col("history")).alias("_items"),
     )
+    event = F.get(F.col("_items"), latest_name_change_position(F.col("_items")))
+    liv = docs.select(KEY, "status_api", "sic_api", "name_api_raw", event.alias("full_change_event"))
     return pair(reg, liv)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concord.functions.json import field_text, item_at, latest_name_change_position, name_change_candidates
+from concord.functions.json import field_text, items_array, latest_name_change_position, name_change_candidates
 from concord.operators.pairing import KEY, live_documents, pair
 
 
@@ -16,7 +16,7 @@ def name_change_filings(register: DataFrame, live: DataFrame) -> DataFrame:
     address filings never become rows.
     """
     docs = live_documents(live, profile=False, history=True).select(
-        KEY, name_change_candidates(F.col("history")).alias("cands")
+        KEY, name_change_candidates(items_array(F.col("history"))).alias("cands")
     )
     paired = pair(register.select(KEY), docs)
     return paired.select(KEY, F.explode_outer("cands").alias("c")).select(
@@ -29,9 +29,9 @@ def name_change_filings(register: DataFrame, live: DataFrame) -> DataFrame:
 
 def latest_name_change(live: DataFrame) -> DataFrame:
     """Each live company's latest change-of-name filing (position, date, new name), or NULLs."""
-    docs = live_documents(live, profile=False, history=True)
-    positioned = docs.select(KEY, "history", latest_name_change_position(F.col("history")).alias("pos"))
-    event = positioned.select(KEY, "pos", item_at(F.col("history"), F.col("pos")).alias("event"))
+    docs = live_documents(live, profile=False, history=True).select(KEY, items_array(F.col("history")).alias("items"))
+    positioned = docs.select(KEY, "items", latest_name_change_position(F.col("items")).alias("pos"))
+    event = positioned.select(KEY, "pos", F.get(F.col("items"), F.col("pos")).alias("event"))
     return event.select(
         KEY,
         F.col("pos").cast("int").alias("change_position"),
