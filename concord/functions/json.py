@@ -64,13 +64,14 @@ def empty_variant_array() -> Column:
     return F.expr("cast(array() as array<variant>)")
 
 
-def kept_history(history: Column, categories: tuple[str, ...] = KEPT_FILING_CATEGORIES) -> Column:
-    """``{"items": [...]}`` with the items whose category is exactly one of ``categories``, in order.
+def kept_history(items: Column, categories: tuple[str, ...] = KEPT_FILING_CATEGORIES) -> Column:
+    """``{"items": [...]}`` with the elements of ``items`` whose category is exactly one of ``categories``, in order.
 
-    Other top-level keys are dropped; a history that is not an object or has
-    no ``items`` array stores no items.
+    ``items`` is a history's items array (see ``items_array``); other
+    top-level keys of the history are dropped, and a history that is not an
+    object or has no ``items`` array stores no items.
     """
-    kept = F.filter(items_array(history), lambda x: item_category(x).isin(*categories))
+    kept = F.filter(items, lambda x: item_category(x).isin(*categories))
     return F.to_variant_object(F.struct(F.coalesce(kept, empty_variant_array()).alias("items")))
 
 

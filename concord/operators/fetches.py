@@ -54,7 +54,7 @@ def _parsed(fetches: DataFrame) -> DataFrame:
     retries of a busy company make up many such rows).
     """
     ok = F.col("profile_status") == 200
-    return evaluate_once(
+    parsed = evaluate_once(
         fetches,
         ["fetch_id", KEY, "fetched_at", "profile_status", "history_body"],
         [
@@ -62,13 +62,19 @@ def _parsed(fetches: DataFrame) -> DataFrame:
             F.when(ok, F.try_parse_json("history_body")).alias("history"),
         ],
     )
+    return evaluate_once(
+        parsed,
+        ["fetch_id", KEY, "fetched_at", "profile_status", "history_body", "profile", "history"],
+        [items_array(F.col("history")).alias("items")],
+    )
 
 
-def rejection_reason(profile_status: Column, profile: Column, history_body: Column, history: Column) -> Column:
-    """The first failing check of an attempt, or NULL when it is accepted."""
+def rejection_reason(
+    profile_status: Column, profile: Column, history_body: Column, history: Column, items: Column
+) -> Column:
+    """The first failing check of an attempt, or NULL when it is accepted (``items``: the history's items array)."""
     status_value = F.try_variant_get(profile, "$.company_status", "variant")
     status_text = field_text(profile, "$.company_status")
-    items = items_array(history)
     r = REJECTION_REASONS
     return (
         F.when(profile_status.isNull(), F.lit(r[0]))
@@ -84,16 +90,19 @@ def rejection_reason(profile_status: Column, profile: Column, history_body: Colu
 
 
 def classify(fetches: DataFrame) -> DataFrame:
-    """fetch_id, company_number, fetched_at, reason (NULL if accepted), profile, history.
+    """fetch_id, company_number, fetched_at, reason (NULL if accepted), profile, history, items.
 
     A narrow, map-only step: nothing is shuffled and copies are kept.  Each
-    body is parsed once and the reason computed once, whatever filters
-    follow.
+    body is parsed once, its items array extracted once and the reason
+    computed once, whatever filters follow.
     """
     parsed = _parsed(fetches)
-    reason = rejection_reason(F.col("profile_status"), F.col("profile"), F.col("history_body"), F.col("history"))
-    return evaluate_once(parsed, ["fetch_id", KEY, "fetched_at", "profile", "history"], [reason.alias("reason")]).select(
-        "fetch_id", KEY, "fetched_at", "reason", "profile", "history"
+    reason = rejection_reason(
+        F.col("profile_status"), F.col("profile"), F.col("history_body"), F.col("history"), F.col("items")
+    )
+    keep = ["fetch_id", KEY, "fetched_at", "profile", "history", "items"]
+    return evaluate_once(parsed, keep, [reason.alias("reason")]).select(
+        "fetch_id", KEY, "fetched_at", "reason", "profile", "history", "items"
     )
 
 
@@ -131,7 +140,7 @@ def live_record_columns(classified: DataFrame) -> list[Column]:
     return [
         field_text(F.col("profile"), "$.company_status").alias("company_status"),
         F.col("profile").alias("profile_data"),
-        kept_history(F.col("history")).alias("filing_history"),
+        kept_history(F.col("items")).alias("filing_history"),
     ]
 
 
