@@ -47,7 +47,7 @@ def evaluate_once(df: DataFrame, keep: list[str], exprs: list[Column]) -> DataFr
 
 
 def _parsed(fetches: DataFrame) -> DataFrame:
-    """Attempt columns plus the two bodies parsed to VARIANT, once.
+    """Attempt columns plus the two bodies parsed to VARIANT and the history's items array, each once.
 
     Bodies of attempts whose profile request did not return 200 are never
     parsed: those attempts are rejected on their status alone (rate-limited
