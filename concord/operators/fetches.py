@@ -170,19 +170,42 @@ def accepted_live_records(fetches: DataFrame) -> DataFrame:
     return accepted_records(raw)
 
 
-def latest_records(accepted: DataFrame) -> DataFrame:
+def latest_records(accepted: DataFrame, with_attempt: bool = False) -> DataFrame:
     """Per company, the record of its latest accepted attempt (greatest fetched_at, then fetch_id).
 
     ``max_by`` is partially aggregated before the shuffle, so a company with
     many attempts sends one candidate per input partition.  Copies of an
-    attempt are equal, so they never change the winner.
+    attempt are equal, so they never change the winner.  ``with_attempt``
+    adds the winning attempt's fetch_id and fetched_at.
     """
     order = F.struct("fetched_at", "fetch_id")
-    payload = F.struct("company_status", "profile_data", "filing_history")
-    return (
-        accepted.groupBy(KEY)
-        .agg(F.max_by(payload, order).alias("w"))
-        .select(KEY, "w.company_status", "w.profile_data", "w.filing_history")
+    payload = F.struct("company_status", "profile_data", "filing_history", "fetch_id", "fetched_at")
+    cols = [KEY, "w.company_status", "w.profile_data", "w.filing_history"]
+    if with_attempt:
+        cols += ["w.fetch_id", "w.fetched_at"]
+    return accepted.groupBy(KEY).agg(F.max_by(payload, order).alias("w")).select(*cols)
+
+
+def live_merge_preview(live: DataFrame, fetches: DataFrame) -> DataFrame:
+    """What merging ``fetches`` into the stored live table would do, per company with an accepted attempt.
+
+    company_number, change ('added' when the company has no stored row,
+    else 'replaced'), status_before, status_after, status_changed (NULL-safe),
+    and the fetch_id and fetched_at of the attempt that would be applied.
+    Winners are chosen per company before the join with the stored keys,
+    so the join sees one row per company.
+    """
+    winners = latest_records(accepted_records(fetches), with_attempt=True)
+    stored = live.select(KEY, F.col("company_status").alias("status_before"), F.lit(True).alias("_stored"))
+    joined = winners.join(stored, KEY, "left")
+    return joined.select(
+        KEY,
+        F.when(F.col("_stored").isNull(), F.lit("added")).otherwise(F.lit("replaced")).alias("change"),
+        "status_before",
+        F.col("company_status").alias("status_after"),
+        (~F.col("status_before").eqNullSafe(F.col("company_status"))).alias("status_changed"),
+        "fetch_id",
+        "fetched_at",
     )
 
 

@@ -279,6 +279,11 @@ def refresh_first_keys(spark: SparkSession, data_dir: str, n: int | None = refre
     return refresh.refresh_first_keys(store, register, tables.profile_fetches(spark, data_dir), n)
 
 
+def live_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies a merge of the landed responses would add or replace, with their status before and after."""
+    return fetches.live_merge_preview(tables.live_companies(spark, data_dir), tables.profile_fetches(spark, data_dir))
+
+
 def upsert_live_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed responses into the stored live table as a new version."""
     store, _ = _run_store(spark, "upsert_live_profiles")

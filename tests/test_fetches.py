@@ -174,3 +174,18 @@ def test_upsert_keeps_stored_rows_exactly(spark, scratch):
     assert _json(out["00000001"]["profile_data"]) == {"company_name": "A"}
     assert out["00000002"]["filing_history"] is None
     assert set(out) == {"00000001", "00000002", "00000009"}
+
+
+def test_merge_preview(spark):
+    stored = spark.createDataFrame(
+        [("00000001", "active", "{}", None), ("00000002", "dissolved", "{}", None)],
+        "company_number string, company_status string, profile_data string, filing_history string",
+    )
+    batch = frame(spark, [attempt(3), attempt(4, key="00000002"), attempt(5, key="00000005"), attempt(6, key="00000009", status=404)])
+    got = {r["company_number"]: (r["change"], r["status_before"], r["status_after"], r["status_changed"], r["fetch_id"])
+           for r in fx.live_merge_preview(stored, batch).collect()}
+    assert got == {
+        "00000001": ("replaced", "active", "active", False, 3),
+        "00000002": ("replaced", "dissolved", "active", True, 4),
+        "00000005": ("added", None, "active", True, 5),
+    }
