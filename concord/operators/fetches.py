@@ -135,13 +135,38 @@ def rejected_fetches(fetches: DataFrame) -> DataFrame:
     return rejections(classify(fetches))
 
 
+def live_record(classified: DataFrame) -> dict[str, Column]:
+    """The stored live columns built from a classified attempt, by name."""
+    return {
+        "company_status": field_text(F.col("profile"), "$.company_status"),
+        "profile_data": F.col("profile"),
+        "filing_history": kept_history(F.col("items")),
+    }
+
+
 def live_record_columns(classified: DataFrame) -> list[Column]:
     """The stored live columns built from an accepted attempt."""
-    return [
-        field_text(F.col("profile"), "$.company_status").alias("company_status"),
-        F.col("profile").alias("profile_data"),
-        kept_history(F.col("items")).alias("filing_history"),
-    ]
+    return [expr.alias(name) for name, expr in live_record(classified).items()]
+
+
+def compact_outcomes(fetches: DataFrame) -> DataFrame:
+    """fetch_id, company_number, fetched_at, reason and the live record (NULL for rejected attempts).
+
+    The form a refresh or merge keeps between its two outputs (rejects and
+    winners): raw bodies and whole histories are dropped, and only accepted
+    attempts carry their built record with the filtered history.
+    """
+    classified = classify(fetches)
+    accepted = F.col("reason").isNull()
+    record = [F.when(accepted, expr).alias(name) for name, expr in live_record(classified).items()]
+    return classified.select("fetch_id", KEY, "fetched_at", "reason", *record)
+
+
+def compact_records(compact: DataFrame) -> DataFrame:
+    """The accepted attempts' records from ``compact_outcomes``."""
+    return compact.where(F.col("reason").isNull()).select(
+        "fetch_id", KEY, "fetched_at", "company_status", "profile_data", "filing_history"
+    )
 
 
 def accepted_records(fetches: DataFrame) -> DataFrame:

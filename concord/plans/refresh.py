@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concord.functions.json import as_variant
-from concord.operators.fetches import classify, latest_records, records, rejections
+from concord.operators.fetches import compact_outcomes, compact_records, latest_records, rejections
 from concord.operators.prefix import first_rows
 from concord.schemas import LIVE_COLUMNS, LIVE_SCHEMA
 from concord.sinks.store import TableStore
@@ -71,10 +71,10 @@ def refresh_live_profiles(
     keys = keys.select(KEY)
     if max_keys is not None and 0 < max_keys <= BROADCAST_KEYS_LIMIT:
         fetches = fetches.join(F.broadcast(keys), KEY, "left_semi")
-    classified = classify(fetches).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = compact_outcomes(fetches).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write(rejected_table, rejections(classified).join(keys, KEY, "left_semi"))
-        winners = latest_records(records(classified)).join(keys, KEY, "left_semi")
+        winners = latest_records(compact_records(classified)).join(keys, KEY, "left_semi")
         version = store.write(table, winners.select(*LIVE_COLUMNS))
     finally:
         classified.unpersist()
@@ -109,10 +109,10 @@ def upsert_live_profiles(
     """
     base_version = store.current_version(table)
     current = store.read(table, base_version)
-    classified = classify(fetches).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = compact_outcomes(fetches).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write(rejected_table, rejections(classified))
-        version = store.write(table, merge_live(current, latest_records(records(classified))))
+        version = store.write(table, merge_live(current, latest_records(compact_records(classified))))
     finally:
         classified.unpersist()
     log.info("live table %s merged: version %d -> %d", table, base_version, version)
