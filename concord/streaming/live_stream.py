@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from concord.operators.checks import status_rows
-from concord.operators.fetches import classify, live_record_columns
+from concord.operators.fetches import compact_outcomes, compact_records, latest_records, rejections
 from concord.plans.refresh import stored_live
 from concord.schemas import FETCH_SCHEMA, LIVE_COLUMNS
 from concord.sinks.store import TableStore
@@ -89,30 +89,17 @@ class LiveStream:
         return self.store.spark.read.parquet(self.store.table_dir(self.rejected_table))
 
 
-def batch_winners(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(winners, rejects) of one classified micro-batch: latest accepted attempt per company, and rejected attempts."""
-    rejects = classified.where(F.col("reason").isNotNull()).select("fetch_id", KEY, "fetched_at", "reason").distinct()
-    accepted = classified.where(F.col("reason").isNull()).select(
-        KEY, "fetch_id", "fetched_at", *live_record_columns(classified)
+def batch_winners(compact: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(winners, rejects) of one micro-batch in compact form: latest accepted attempt per company, rejected attempts."""
+    winners = latest_records(compact_records(compact), with_attempt=True).select(
+        KEY,
+        "company_status",
+        "profile_data",
+        "filing_history",
+        F.col("fetched_at").alias(APPLIED[0]),
+        F.col("fetch_id").alias(APPLIED[1]),
     )
-    winners = (
-        accepted.groupBy(KEY)
-        .agg(
-            F.max_by(
-                F.struct("company_status", "profile_data", "filing_history", "fetched_at", "fetch_id"),
-                F.struct("fetched_at", "fetch_id"),
-            ).alias("w")
-        )
-        .select(
-            KEY,
-            "w.company_status",
-            "w.profile_data",
-            "w.filing_history",
-            F.col("w.fetched_at").alias(APPLIED[0]),
-            F.col("w.fetch_id").alias(APPLIED[1]),
-        )
-    )
-    return winners, rejects
+    return winners, rejections(compact)
 
 
 def newer_winners(state: DataFrame, winners: DataFrame) -> DataFrame:
@@ -145,19 +132,19 @@ def _base_version(store: TableStore, table: str, batch_id: int) -> int:
 def apply_batch(stream: LiveStream, batch: DataFrame, batch_id: int, register: DataFrame | None) -> None:
     """Apply one micro-batch (see module docstring); safe to run again for the same id.
 
-    The batch is classified once (each body parsed once) and kept while its
-    rejects and winners are written.
+    The batch is classified once (each body parsed once) and kept, in
+    compact form, while its rejects and winners are written.
     """
-    classified = classify(batch).persist()
+    compact = compact_outcomes(batch).persist()
     try:
-        _apply(stream, classified, batch_id, register)
+        _apply(stream, compact, batch_id, register)
     finally:
-        classified.unpersist()
+        compact.unpersist()
 
 
-def _apply(stream: LiveStream, classified: DataFrame, batch_id: int, register: DataFrame | None) -> None:
+def _apply(stream: LiveStream, compact: DataFrame, batch_id: int, register: DataFrame | None) -> None:
     store = stream.store
-    winners, rejects = batch_winners(classified)
+    winners, rejects = batch_winners(compact)
     rejects.write.mode("overwrite").parquet(f"{store.table_dir(stream.rejected_table)}/batch_id={batch_id}")
     base_version = _base_version(store, stream.state_table, batch_id)
     state = store.read(stream.state_table, base_version)
