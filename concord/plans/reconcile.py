@@ -142,14 +142,18 @@ def _log_totals(check: str, t: Row | None) -> None:
 
 
 def _run(check: str, rows: DataFrame, out_dir: str | None, skip_empty: bool, groups: list[str],
-         reports, top: tuple[list[str], list[str]] | None = None, first_mismatches: bool = False) -> CheckRun:
+         reports, top: tuple[list[str], list[str]] | None = None, first_mismatches: bool = False,
+         shared: bool = False) -> CheckRun:
     """Persist the check's rows, count them once by ``groups`` and ``is_match``, then report.
 
     ``reports`` maps report names to functions of (rows, grouped counts).
     Totals and top lists come from the small grouped counts, so the rows
-    are scanned once for them plus once per row-level report.
+    are scanned once for them plus once per row-level report.  ``shared``
+    rows are a projection of an already persisted comparison frame and are
+    not persisted again.
     """
-    rows.persist(StorageLevel.MEMORY_AND_DISK)
+    if not shared:
+        rows.persist(StorageLevel.MEMORY_AND_DISK)
     counts = grouped_counts(rows, groups).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         t = _first_row(totals_from_counts(counts, check))
@@ -171,7 +175,8 @@ def _run(check: str, rows: DataFrame, out_dir: str | None, skip_empty: bool, gro
         return run
     finally:
         counts.unpersist()
-        rows.unpersist()
+        if not shared:
+            rows.unpersist()
 
 
 def run_status_check(register: DataFrame, live: DataFrame, out_dir: str | None, skip_empty: bool = False,
@@ -179,7 +184,8 @@ def run_status_check(register: DataFrame, live: DataFrame, out_dir: str | None,
     """Status check: discrepancy report, totals, ten largest matching and mismatching status pairs."""
     rows = checks.status_check(checks.comparison_values(register, live) if values is None else values)
     reports = {rp.STATUS_DISCREPANCY_REPORT: lambda r, c: status_discrepancy_report(r)}
-    return _run(checks.STATUS, rows, out_dir, skip_empty, STATUS_GROUPS, reports, (STATUS_GROUPS, STATUS_GROUPS))
+    return _run(checks.STATUS, rows, out_dir, skip_empty, STATUS_GROUPS, reports, (STATUS_GROUPS, STATUS_GROUPS),
+                shared=values is not None)
 
 
 def run_sic_check(register: DataFrame, live: DataFrame, out_dir: str | None, skip_empty: bool = False,
@@ -190,7 +196,8 @@ def run_sic_check(register: DataFrame, live: DataFrame, out_dir: str | None, ski
         rp.SIC_MATCHES_SUMMARY: lambda r, c: sic_matches_summary(c),
         rp.SIC_MISMATCHES_SUMMARY: lambda r, c: sic_mismatches_summary(c),
     }
-    return _run(checks.SIC, rows, out_dir, skip_empty, SIC_GROUPS, reports, (["sic_label"], SIC_GROUPS))
+    return _run(checks.SIC, rows, out_dir, skip_empty, SIC_GROUPS, reports, (["sic_label"], SIC_GROUPS),
+                shared=values is not None)
 
 
 def run_name_check(register: DataFrame, live: DataFrame, out_dir: str | None, skip_empty: bool = False,
@@ -198,7 +205,8 @@ def run_name_check(register: DataFrame, live: DataFrame, out_dir: str | None, sk
     """Name check: mismatch report in key order, totals, and the first ten mismatches by key."""
     rows = checks.name_check(checks.comparison_values(register, live) if values is None else values)
     reports = {rp.NAME_MISMATCHES_SUMMARY: lambda r, c: name_mismatches_summary(r)}
-    return _run(checks.NAME, rows, out_dir, skip_empty, [], reports, None, first_mismatches=True)
+    return _run(checks.NAME, rows, out_dir, skip_empty, [], reports, None, first_mismatches=True,
+                shared=values is not None)
 
 
 TOTALS_SCHEMA = "check string, total bigint, matches bigint, mismatches bigint, match_pct string, mismatch_pct string"
