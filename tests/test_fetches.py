@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 from concord.operators import fetches as fx
 from concord.plans import load, refresh
@@ -189,3 +190,32 @@ def test_merge_preview(spark):
         "00000002": ("replaced", "dissolved", "active", True, 4),
         "00000005": ("added", None, "active", True, 5),
     }
+
+
+def test_hot_company_matches_brute_force(spark):
+    # Generated attempts: a third belong to one company, mostly rate-limited; some land twice.
+    rng = random.Random(7)
+    rows = []
+    for fid in range(1, 601):
+        key = "00000007" if fid % 3 == 0 else f"{rng.randrange(1, 60):08d}"
+        status = 429 if key == "00000007" and rng.random() < 0.8 else rng.choice([200, 200, 200, 404, None])
+        rows.append(attempt(fid, key=key, minutes=rng.randrange(0, 500), status=status,
+                            profile=json.dumps({"company_status": f"s{fid}"})))
+    rows += rows[:20]
+    df = frame(spark, rows)
+
+    distinct = {r[0]: r for r in rows}
+    expected = {}
+    for fid, key, fetched, _landed, status, *_ in distinct.values():
+        best = expected.setdefault(key, {"attempts": 0, "accepted": 0, "win": None})
+        best["attempts"] += 1
+        if status == 200:
+            best["accepted"] += 1
+            if best["win"] is None or (fetched, fid) > best["win"]:
+                best["win"] = (fetched, fid)
+    want = {k: (v["win"][1], v["accepted"], v["attempts"]) for k, v in expected.items() if v["accepted"]}
+    got = {r["company_number"]: (r["fetch_id"], r["accepted_attempts"], r["attempts"])
+           for r in fx.latest_fetch_per_company(df).collect()}
+    assert got == want
+    winners = {r["company_number"]: r["company_status"] for r in fx.latest_records(fx.accepted_records(df)).collect()}
+    assert winners == {k: f"s{v[0]}" for k, v in want.items()}
