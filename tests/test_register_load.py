@@ -178,3 +178,18 @@ def test_snapshot_changes(spark):
     assert got == {"SC000002": ("changed", ["company_name", "no_mortgages"]), "00000003": ("added", None)}
     removed = conform.register_snapshot_changes(raw(spark, [BASIC[0]]), stored)
     assert {r["company_number"]: r["change"] for r in removed.collect()} == {"SC000002": "removed"}
+
+
+def test_hot_repeated_key_lists_every_line(spark):
+    # Generated lines: every third line reuses one key; every fifth line also lands twice.
+    lines = []
+    for ln in range(2, 302):
+        key = "00000042" if ln % 3 == 0 else f"{ln:08d}"
+        line = dict(BASIC[0], company_number=key, line_no=ln)
+        lines.append(line)
+        if ln % 5 == 0:
+            lines.append(dict(line))
+    found = conform.register_load_violations(raw(spark, lines)).collect()
+    expected = sorted(ln for ln in range(2, 302) if ln % 3 == 0)
+    assert sorted(r["line_no"] for r in found) == expected
+    assert {(r["company_number"], r["violation"]) for r in found} == {("00000042", "duplicate_key")}
