@@ -2,6 +2,7 @@
 
     python -m concord reconciliation_totals /data/register --master local[8]
     python -m concord reconcile_all /data/register --out /data/runs/totals.parquet
+    python -m concord sql_comparison /data/register --sql my_comparison.sql
     python -m concord --list
 """
 
@@ -36,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     parser.add_argument("--out", default=None, help="write the result as Parquet here instead of printing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing (default 20)")
+    parser.add_argument("--sql", default=None, help="file with the SQL text for sql_comparison")
     args = parser.parse_args(argv)
 
     names = available()
@@ -48,11 +50,17 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("a query name and a data folder are required")
     if args.query not in names:
         parser.error(f"unknown query {args.query!r}; use --list")
+    extra = {}
+    if args.sql is not None:
+        if "sql_text" not in inspect.signature(names[args.query]).parameters:
+            parser.error(f"{args.query} takes no SQL text")
+        with open(args.sql, encoding="utf-8") as handle:
+            extra["sql_text"] = handle.read()
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = build_session(args.master, app_name=f"concord-{args.query}")
     try:
-        result = names[args.query](spark, args.data_dir)
+        result = names[args.query](spark, args.data_dir, **extra)
         if args.out:
             result.write.mode("overwrite").parquet(args.out)
         else:

@@ -18,3 +18,10 @@ def test_lists_queries(capsys):
 def test_unknown_query_is_refused():
     with pytest.raises(SystemExit):
         main(["no_such_query", "/nowhere"])
+
+
+def test_sql_only_for_queries_that_take_it(tmp_path):
+    sql = tmp_path / "q.sql"
+    sql.write_text("SELECT 1")
+    with pytest.raises(SystemExit):
+        main(["reconciliation_totals", "/nowhere", "--sql", str(sql)])
