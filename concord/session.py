@@ -14,11 +14,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings for batch reconciliation work.  AQE re-plans joins and shuffle
-# partition counts from runtime sizes (and splits skewed join partitions);
-# times are handled in UTC.
+# partition counts from runtime sizes (aiming at the advisory size per
+# partition) and splits skewed join partitions; times are handled in UTC.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
