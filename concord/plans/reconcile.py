@@ -1,9 +1,10 @@
 """Reconciliation jobs: run a check, write its reports, report totals and top groups.
 
-A job persists its narrow per-pair rows once, then derives the report files,
-the totals and the top-ten lists from them, so the pairing join runs once
-per check.  Only totals (one row) and top-ten lists (ten rows) are brought
-to the driver, for the run log.
+A job checkpoints (or, when checks share one frame, persists) its narrow
+per-pair rows once, then derives the report files, the totals and the
+top-ten lists from them, so the pairing join runs once per check.  Only
+totals (one row) and top-ten lists (ten rows) are brought to the driver,
+for the run log.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from concord.operators import checks
 from concord.operators.pairing import KEY
+from concord.session import shared_dir
 from concord.sinks import reports as rp
 
 log = logging.getLogger("concord.reconcile")
@@ -102,17 +104,16 @@ def report_frames(register: DataFrame, live: DataFrame, values: DataFrame | None
 def write_reconciliation_reports(register: DataFrame, live: DataFrame, out_dir: str, skip_empty: bool = False) -> DataFrame:
     """Write the four reports under ``out_dir`` and return their data lines as (report, line).
 
-    The reports share one persisted comparison frame while they are written;
-    the returned lines are a lazy plan of their own.
+    The pairing join runs once: its narrow comparison values are
+    checkpointed to the session's checkpoint folder, and both the report
+    files and the returned lines are read from there.
     """
-    values = checks.comparison_values(register, live).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for report, df in report_frames(register, live, values).items():
-            rp.write_report(df, out_dir, report, skip_empty=skip_empty)
-    finally:
-        values.unpersist()
+    shared_dir(register.sparkSession)
+    values = checks.comparison_values(register, live).checkpoint()
+    frames = report_frames(register, live, values)
     lines = None
-    for report, df in report_frames(register, live).items():
+    for report, df in frames.items():
+        rp.write_report(df, out_dir, report, skip_empty=skip_empty)
         part = rp.report_lines(report, df)
         lines = part if lines is None else lines.unionByName(part)
     return lines
@@ -148,12 +149,14 @@ def _run(check: str, rows: DataFrame, out_dir: str | None, skip_empty: bool, gro
 
     ``reports`` maps report names to functions of (rows, grouped counts).
     Totals and top lists come from the small grouped counts, so the rows
-    are scanned once for them plus once per row-level report.  ``shared``
-    rows are a projection of an already persisted comparison frame and are
-    not persisted again.
+    are scanned once for them plus once per row-level report.  Rows of a
+    single check are checkpointed to the session's checkpoint folder, so the
+    returned rows are read back rather than recomputed; ``shared`` rows are a
+    projection of an already persisted comparison frame and are used as is.
     """
     if not shared:
-        rows.persist(StorageLevel.MEMORY_AND_DISK)
+        shared_dir(rows.sparkSession)
+        rows = rows.checkpoint()
     counts = grouped_counts(rows, groups).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         t = _first_row(totals_from_counts(counts, check))
@@ -175,8 +178,6 @@ def _run(check: str, rows: DataFrame, out_dir: str | None, skip_empty: bool, gro
         return run
     finally:
         counts.unpersist()
-        if not shared:
-            rows.unpersist()
 
 
 def run_status_check(register: DataFrame, live: DataFrame, out_dir: str | None, skip_empty: bool = False,
