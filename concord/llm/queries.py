@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from concord.llm import decontaminate, licenses, mixing, token_counts, token_files
+from concord.llm import decontaminate, licenses, mixing, near_duplicates, repeated_passages, token_counts, token_files
 from concord.session import new_run_dir
 
 
@@ -44,3 +44,14 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's length in bytes and tokens."""
     return token_counts.count_tokens(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the long passages that occur more than once."""
+    kept = repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return kept.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256")
