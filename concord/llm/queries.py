@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from concord.llm import decontaminate, licenses, mixing, near_duplicates, repeated_passages, token_counts, token_files
+from concord.llm import decontaminate, licenses, mixing, near_duplicates, repeated_passages, token_counts, token_files, toxicity
 from concord.session import new_run_dir
 
 
@@ -55,3 +56,11 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the long passages that occur more than once."""
     kept = repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents"))
     return kept.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, data_dir, "labels").where(~held_out)
+    scores = toxicity.score_toxicity(_table(spark, data_dir, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
