@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concord.llm import decontaminate, licenses, mixing, near_duplicates, repeated_passages, token_counts, token_files, toxicity
+from concord.llm import decontaminate, licenses, mixing, near_duplicates, quality, repeated_passages, token_counts, token_files, toxicity
 from concord.session import new_run_dir
 
 
@@ -64,3 +64,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _table(spark, data_dir, "labels").where(~held_out)
     scores = toxicity.score_toxicity(_table(spark, data_dir, "documents"), labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts and verdict for every document; those labelled good are the trusted ones."""
+    trusted = _table(spark, data_dir, "labels").where("quality = 1")
+    return quality.quality_report(_table(spark, data_dir, "documents"), trusted)
