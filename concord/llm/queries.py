@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concord.llm import decontaminate, licenses, mixing, near_duplicates, quality, repeated_passages, token_counts, token_files, toxicity
+from concord.llm import (
+    backoff_model,
+    decontaminate,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_passages,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from concord.session import new_run_dir
 
 
@@ -70,3 +81,11 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict for every document; those labelled good are the trusted ones."""
     trusted = _table(spark, data_dir, "labels").where("quality = 1")
     return quality.quality_report(_table(spark, data_dir, "documents"), trusted)
+
+
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a language model of six sevenths of them."""
+    documents = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = backoff_model.score_texts(documents, documents.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
