@@ -25,6 +25,7 @@ MOST_REPEATED = 30  # percent of words in repeated windows
 BUCKETS = 1 << 14
 TRUST = 20_000  # trusted documents that the model counts, at most
 LEAST_SCORE = -0.12
+REPORT = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"]
 SCALE = 1_000_000  # weights are whole millionths, so sums don't depend on their order
 
 
@@ -40,13 +41,14 @@ def _word_hashes(docs: DataFrame, *keep: str) -> DataFrame:
     return docs.select(*keep, F.transform(words, lambda word: F.xxhash64(word)).alias("ones")).withColumn("twos", _joined("ones", 1))
 
 
-def bucket_weights(docs: DataFrame, trusted: DataFrame) -> list[int]:
+def bucket_weights(docs: DataFrame, trusted: DataFrame, name: str = "doc_id") -> list[int]:
     """The log likelihood ratio of each bucket, trusted documents against all of ``docs`` (doc_id, text).
 
-    ``trusted`` has the trusted doc_ids; TRUST of them, chosen by hash, are counted.
+    ``trusted`` has the doc_ids of trusted documents; TRUST of them, chosen by hash,
+    are counted.  ``name`` is where ``docs`` have that id.
     """
     chosen = trusted.select(F.col("doc_id").alias("_id")).distinct().orderBy(F.xxhash64("_id"), "_id").limit(TRUST)
-    known = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"), "left").withColumn("known", F.col("_id").isNotNull().cast("long"))
+    known = docs.join(F.broadcast(chosen), F.col(name) == F.col("_id"), "left").withColumn("known", F.col("_id").isNotNull().cast("long"))
     counts = (
         _word_hashes(known, "known")
         .select("known", F.explode(F.concat("ones", "twos")).alias("hash"))
@@ -64,7 +66,7 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame) -> list[int]:
     return [round(SCALE * (math.log(t / n) + shift)) for t, n in zip(target, everywhere)]
 
 
-def quality_report(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+def quality_report(docs: DataFrame, trusted: DataFrame, name: str = "doc_id") -> DataFrame:
     """Counts, score and verdict for each row of ``docs`` (doc_id, text).
 
     Returns doc_id, n_words, word_chars (code points in words), n_symbols,
@@ -72,9 +74,10 @@ def quality_report(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     (words in windows of REPEATED words found twice or more in the text),
     base_failed (fewer than LEAST_WORDS words, or more than MOST_REPEATED percent
     of them repeated), kept and score.  A null text has no words.  Without trusted
-    documents every score is 0.
+    documents every score is 0.  doc_id may hold a whole row; ``name`` then tells
+    where in it the id that ``trusted`` (doc_id) refers to is.
     """
-    weights = ",".join(map(str, bucket_weights(docs, trusted)))
+    weights = ",".join(map(str, bucket_weights(docs, trusted, name)))
     weight = F.split(F.lit(weights), ",").cast("array<int>")
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.rlike(line, F.lit(WORD)))
@@ -109,9 +112,8 @@ def quality_report(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         .withColumn("n_repeat_words", F.coalesce(F.aggregate(covered, F.lit(0), lambda sum_, n: sum_ + n), F.lit(0)).cast("long"))
         .withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"))
         .withColumn("base_failed", failed)
-        .select(
-            "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-            (~F.col("base_failed") & (F.col("score") >= LEAST_SCORE)).alias("kept"),
-            "score",
-        )
+        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= LEAST_SCORE))
+        # A generator, so that a filter on the verdict isn't moved below the steps above, which would repeat them.
+        .select("doc_id", F.inline(F.array(F.struct(*REPORT))))
+    )
     )
