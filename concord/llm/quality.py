@@ -116,4 +116,3 @@ def quality_report(docs: DataFrame, trusted: DataFrame, name: str = "doc_id") ->
         # A generator, so that a filter on the verdict isn't moved below the steps above, which would repeat them.
         .select("doc_id", F.inline(F.array(F.struct(*REPORT))))
     )
-    )
