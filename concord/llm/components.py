@@ -31,9 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("high").agg(F.min("low").alias("least"))
         small = (
             large.join(least, "high")
-            .select(F.explode(F.array(F.struct("low", "least"), F.struct(F.col("high").alias("low"), "least"))).alias("e"))
-            .selectExpr("e.low AS high", "e.least AS low")
+            .selectExpr("low AS high", "least AS low")
             .where("high <> low")
+            .union(least.selectExpr("high", "least AS low"))
             .distinct()
         )
         edges, before = checkpointed(small), state

@@ -122,7 +122,8 @@ def _similar_within(rows: DataFrame, group: str, parts: Column) -> DataFrame:
         .withColumn("_own", F.pmod(F.xxhash64("node"), F.col("_parts")))
         .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
         .groupBy(group, F.least("_own", "_other").alias("_low"), F.greatest("_own", "_other").alias("_high"))
-        .agg(F.collect_list(F.struct("node", "n_shingles", "values")).alias("members"))
+        # In order, so that lists of the same nodes give the same forest.
+        .agg(F.sort_array(F.collect_list(F.struct("node", "n_shingles", "values"))).alias("members"))
         .where("size(members) > 1")
     )
 
