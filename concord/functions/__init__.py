@@ -1,36 +1 @@
-"""Column expressions shared by the operators: text, conversion, JSON and formatting."""
-
-from concord.functions.convert import count_is_invalid, parse_count, parse_dayfirst_date
-from concord.functions.format import share_pct
-from concord.functions.json import (
-    as_variant,
-    field_text,
-    first_sic_code,
-    is_object,
-    items_array,
-    kept_history,
-    latest_name_change_position,
-    name_change_candidates,
-)
-from concord.functions.text import NA_TOKENS, UNICODE_WHITESPACE, clean_text, is_missing, strip_ws, text_or_none
-
-__all__ = [
-    "NA_TOKENS",
-    "UNICODE_WHITESPACE",
-    "as_variant",
-    "clean_text",
-    "count_is_invalid",
-    "field_text",
-    "first_sic_code",
-    "is_missing",
-    "is_object",
-    "items_array",
-    "kept_history",
-    "latest_name_change_position",
-    "name_change_candidates",
-    "parse_count",
-    "parse_dayfirst_date",
-    "share_pct",
-    "strip_ws",
-    "text_or_none",
-]
+"""Column expressions: text cleaning, typed conversion, JSON access and percentages."""

@@ -13,7 +13,7 @@ DAYFIRST_DATE_FORMAT = "d/M/yyyy"
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optionally padded with spaces.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *\z"
 
 
 def parse_dayfirst_date(c: Column | str, na_tokens: tuple[str, ...] = NA_TOKENS) -> Column:
@@ -36,7 +36,7 @@ def count_is_invalid(c: Column | str, na_tokens: tuple[str, ...] = NA_TOKENS) ->
 
 
 def parse_count(c: Column | str, na_tokens: tuple[str, ...] = NA_TOKENS) -> Column:
-    """Missing gives 0, a decimal number its integer part (``3.9`` gives 3), anything else NULL."""
+    """Missing gives 0, a decimal number its integer part (``3.9`` gives 3), anything else, ``1e3`` too, NULL."""
     c = _col(c)
     whole = F.regexp_extract(c, r"^ *[+-]?([0-9]*)", 1)
     magnitude = F.when(whole == "", F.lit(0)).otherwise(whole.try_cast("int"))

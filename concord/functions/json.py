@@ -18,12 +18,34 @@ ADDRESS = "address"
 KEPT_FILING_CATEGORIES = (NAME_CHANGE, ADDRESS)
 
 
+def framed(text: Column | str) -> Column:
+    """JSON ``text`` parsed inside an array that a marker closes, for ``unframed``; NULL when that isn't valid JSON."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end~"]')))
+
+
+def unframed(array: Column) -> Column:
+    """The one document in ``framed`` text, or NULL when there was more or less than one.
+
+    The parser stops after the first value it completes, so on its own it
+    accepts a document with anything behind it.  Here the marker must follow
+    the document.
+    """
+    ends = F.try_variant_get(array, "$[1]", "string") == "~end~"
+    return F.when(ends & ~has_field(array, "$[2]"), F.try_variant_get(array, "$[0]", "variant"))
+
+
+def parse_json(text: Column | str) -> Column:
+    """``text`` as VARIANT when all of it is one JSON document, else NULL."""
+    return unframed(framed(text))
+
+
 def as_variant(df: DataFrame, name: str) -> Column:
     """Column ``name`` as VARIANT: parsed when it holds JSON text, used as is when already VARIANT."""
     dtype = df.schema[name].dataType
     if isinstance(dtype, T.VariantType):
         return F.col(name)
-    return F.try_parse_json(F.col(name))
+    return parse_json(name)
 
 
 def field_text(v: Column, path: str) -> Column:

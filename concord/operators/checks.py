@@ -157,15 +157,6 @@ def discrepancy_flags(register: DataFrame, live: DataFrame) -> DataFrame:
 # --- summaries -----------------------------------------------------------------
 
 
-def totals(rows: DataFrame, check: str) -> DataFrame:
-    """One row: check, total, matches, mismatches, match_pct, mismatch_pct (no row when there are no pairs)."""
-    agg = rows.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("is_match")).alias("matches"),
-    )
-    return totals_rows(agg.select(F.lit(check).alias("check"), "total", "matches"))
-
-
 def totals_rows(counts: DataFrame) -> DataFrame:
     """check, total, matches -> the totals columns with mismatches and percentages; no row when total is 0."""
     mism = F.col("total") - F.col("matches")

@@ -10,10 +10,19 @@ partition before the shuffle.  No per-company window or collect is used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from concord.functions.json import field_text, has_field, is_json_text, is_object, items_array, kept_history
+from concord.functions.json import (
+    field_text,
+    framed,
+    has_field,
+    is_json_text,
+    is_object,
+    items_array,
+    kept_history,
+    unframed,
+)
 from concord.schemas import LIVE_STATUS_LIMIT
 
 KEY = "company_number"
@@ -54,13 +63,14 @@ def _parsed(fetches: DataFrame) -> DataFrame:
     retries of a busy company make up many such rows).
     """
     ok = F.col("profile_status") == 200
-    parsed = evaluate_once(
+    keep = ["fetch_id", KEY, "fetched_at", "profile_status", "history_body"]
+    arrays = evaluate_once(
         fetches,
-        ["fetch_id", KEY, "fetched_at", "profile_status", "history_body"],
-        [
-            F.when(ok, F.try_parse_json("profile_body")).alias("profile"),
-            F.when(ok, F.try_parse_json("history_body")).alias("history"),
-        ],
+        keep,
+        [F.when(ok, framed("profile_body")).alias("profile"), F.when(ok, framed("history_body")).alias("history")],
+    )
+    parsed = evaluate_once(
+        arrays, keep, [unframed(F.col("profile")).alias("profile"), unframed(F.col("history")).alias("history")]
     )
     return evaluate_once(
         parsed,
@@ -288,3 +298,21 @@ def snapshot_fetch_status(register: DataFrame, fetches: DataFrame) -> DataFrame:
         outcome.alias("outcome"),
         F.when((acc == 0) & (n > 0), F.col("last.outcome")).alias("last_reason"),
     )
+
+
+def live_status_timeline(fetches: DataFrame) -> DataFrame:
+    """Every accepted attempt with its company's status before it, in fetch order.
+
+    change_no counts the changes of status so far.  Missing statuses equal each
+    other and differ from any text.  Only accepted attempts are ordered, by their
+    narrow columns, so a company with very many rejected ones costs no more.
+    """
+    accepted = accepted_records(fetches).select("fetch_id", KEY, "fetched_at", "company_status").distinct()
+    order = Window.partitionBy(KEY).orderBy("fetched_at", "fetch_id")
+    differs = ~F.col("company_status").eqNullSafe(F.col("previous_status"))
+    return (
+        accepted.withColumn("previous_status", F.lag("company_status").over(order))
+        .withColumn("changed", (F.row_number().over(order) > 1) & differs)
+        .withColumn("change_no", F.sum(F.col("changed").cast("bigint")).over(order))
+        .select(KEY, "fetch_id", "fetched_at", "company_status", "previous_status", "changed", "change_no")
+    )

@@ -1,13 +1,14 @@
 """Caller-supplied SQL over the stored register and live tables.
 
 A check's rows can come from any Spark SQL text that names the tables as
-``{register_companies}`` and ``{live_companies}``; Spark binds each
-placeholder to the given DataFrame under a private view name, so concurrent
-runs never clash.  The three built-in comparison texts sit beside this module.
+``{register_companies}`` and ``{live_companies}``.  Each placeholder becomes a
+private view of the given DataFrame, so concurrent runs never clash; other
+braces in the text are left as they are.  The three built-in comparison texts sit beside this module.
 """
 
 from __future__ import annotations
 
+import uuid
 from importlib import resources
 
 from pyspark.sql import DataFrame
@@ -25,4 +26,13 @@ def comparison_sql(name: str) -> str:
 def sql_comparison(register: DataFrame, live: DataFrame, sql_text: str) -> DataFrame:
     """Run ``sql_text`` with the two tables bound to its placeholders."""
     spark = register.sparkSession
-    return spark.sql(sql_text, register_companies=register, live_companies=live)
+    views = {"register_companies": register, "live_companies": live}
+    names = {table: f"{table}_{uuid.uuid4().hex}" for table in views}
+    for table, name in names.items():
+        views[table].createOrReplaceTempView(name)
+        sql_text = sql_text.replace(f"{{{table}}}", name)
+    try:
+        return spark.sql(sql_text)
+    finally:
+        for name in names.values():
+            spark.catalog.dropTempView(name)

@@ -2,7 +2,7 @@
 
 A load validates the whole batch before it writes a single row: repeated
 company numbers and non-numeric counts make it fail with a
-``RegisterLoadError`` and the table keeps no loaded rows.
+``RegisterLoadError`` and the table stays as it was.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from concord.operators.conform import (
     typed_lines,
 )
 from concord.operators.prefix import TOP_N_LIMIT, first_rows, prefix_cutoff, up_to
-from concord.schemas import REGISTER_COLUMNS, REGISTER_SCHEMA
+from concord.schemas import REGISTER_COLUMNS
+from concord.session import shared_dir
 from concord.sinks.store import TableStore
 from concord.sources.archive import read_register_archives
 
@@ -52,8 +53,7 @@ def _fail(lines: DataFrame) -> None:
 
 
 def _load_lines(store: TableStore, table: str, lines: DataFrame) -> DataFrame:
-    """Reset ``table``, validate ``lines`` as a whole, then write one row per key."""
-    store.reset(table, REGISTER_SCHEMA)
+    """Validate ``lines`` as a whole, then replace ``table`` with one row per key; a refused load changes nothing."""
     per_key = rows_per_key(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if not per_key.where(F.col("repeated_key") | F.col("invalid_count")).isEmpty():
@@ -96,6 +96,12 @@ def register_prefix_load(
     return _load_lines(store, table, first_rows(lines, LINE, n))
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows, written to the session's checkpoint folder and read from there."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def append_register_batch(
     store: TableStore, rows: DataFrame, table: str = REGISTER_TABLE, na_tokens: tuple[str, ...] = NA_TOKENS
 ) -> DataFrame:
@@ -108,8 +114,9 @@ def append_register_batch(
     try:
         stored = store.read(table)
         violations = load_violations(lines, stored.select(KEY))
-        if not violations.isEmpty():
-            return violations
+        found = checkpointed(violations)
+        if not found.isEmpty():
+            return found
         version = store.append(table, lines.select(*REGISTER_COLUMNS))
     finally:
         lines.unpersist()

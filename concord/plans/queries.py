@@ -16,6 +16,7 @@ from concord.plans import compare, load, reconcile, refresh
 from concord.session import new_run_dir
 from concord.sinks.store import TableStore
 from concord.sources import tables
+from concord.sources.archive import archive_table_lines
 
 # --- helpers ------------------------------------------------------------------------
 
@@ -224,6 +225,12 @@ def register_prefix_load(spark: SparkSession, data_dir: str, n: int | None = loa
     return load.register_prefix_load(store, tables.register_rows(spark, data_dir), n)
 
 
+def register_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the register from published zip archives; every record counts, and a refused load changes nothing."""
+    store, _ = _run_store(spark, "register_archive_load")
+    return load.load_register_snapshot(store, archive_table_lines(tables.register_archives(spark, data_dir)))
+
+
 def append_register_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the snapshot delivery against the stored register and append it when clean."""
     store, _ = _run_store(spark, "append_register_batch")
@@ -279,6 +286,11 @@ def refresh_first_keys(spark: SparkSession, data_dir: str, n: int | None = refre
     return refresh.refresh_first_keys(store, register, tables.profile_fetches(spark, data_dir), n)
 
 
+def live_status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's accepted attempts in fetch order, with every change of status."""
+    return fetches.live_status_timeline(tables.profile_fetches(spark, data_dir))
+
+
 def live_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies a merge of the landed responses would add or replace, with their status before and after."""
     return fetches.live_merge_preview(tables.live_companies(spark, data_dir), tables.profile_fetches(spark, data_dir))

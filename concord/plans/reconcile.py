@@ -170,6 +170,8 @@ def _run(check: str, rows: DataFrame, out_dir: str | None, skip_empty: bool, gro
             match_groups, mismatch_groups = top
             run.top_matches = checks.top_groups(rollup(counts, match_groups, True), match_groups).collect()
             run.top_mismatches = checks.top_groups(rollup(counts, mismatch_groups, False), mismatch_groups).collect()
+            for r in run.top_matches:
+                log.info("%s match #%d: %s", check, r["rank"], r.asDict())
             for r in run.top_mismatches:
                 log.info("%s discrepancy #%d: %s", check, r["rank"], r.asDict())
         if first_mismatches and t is not None:

@@ -1,9 +1,17 @@
 -- Rows the name check compares: register name, live profile name and the latest change-of-name filing.
-WITH live AS (
+-- Live JSON is parsed inside an array that a marker closes, so text behind a document makes it NULL.
+WITH framed AS (
   SELECT company_number,
-         try_parse_json(CAST(profile_data AS STRING)) AS profile,
-         try_variant_get(try_parse_json(CAST(filing_history AS STRING)), '$.items', 'array<variant>') AS items
+         try_parse_json(concat('[', CAST(profile_data AS STRING), ',"~end~"]')) AS profile,
+         try_parse_json(concat('[', CAST(filing_history AS STRING), ',"~end~"]')) AS history
   FROM {live_companies}
+), live AS (
+  SELECT company_number,
+         CASE WHEN try_variant_get(profile, '$[1]', 'string') = '~end~' AND try_variant_get(profile, '$[2]', 'variant') IS NULL
+              THEN try_variant_get(profile, '$[0]', 'variant') END AS profile,
+         CASE WHEN try_variant_get(history, '$[1]', 'string') = '~end~' AND try_variant_get(history, '$[2]', 'variant') IS NULL
+              THEN try_variant_get(history, '$[0].items', 'array<variant>') END AS items
+  FROM framed
 ), candidates AS (
   SELECT company_number, profile, items,
          filter(transform(items, (x, i) -> named_struct(

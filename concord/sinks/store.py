@@ -8,8 +8,9 @@ A table is a folder of numbered versions::
 Writers never touch the version they read: a reset or a rewrite goes to the
 next number, and the current version is the highest one whose ``_SUCCESS``
 marker shows a committed write.  An interrupted write leaves no marker and is
-ignored, so reruns are safe.  Appends add part files to the current version
-through Spark's commit protocol.  Old versions are kept (they are what a
+ignored, so reruns are safe.  An append is a folder of its own beside its
+version (``v00000002-a00000001``) with its own marker, so half of one never
+shows.  Old versions are kept (they are what a
 rerun reads); prune them with the storage's own retention rules.
 """
 
@@ -59,7 +60,14 @@ class TableStore:
         version = self.current_version(table) if version is None else version
         if version is None:
             raise FileNotFoundError(f"table {table!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(self.version_path(table, version))
+        path = self.version_path(table, version)
+        return self.spark.read.parquet(path, *(f"{path}-a{n:0{_WIDTH}d}" for n in self._appends(table, version, "/_SUCCESS")))
+
+    def _appends(self, table: str, version: int, marker: str = "") -> list[int]:
+        """Numbers of the version's appends that have the marker, in order."""
+        found = self._fs.globStatus(self._Path(f"{self.version_path(table, version)}-a*{marker}")) or []
+        paths = (s.getPath().getParent() if marker else s.getPath() for s in found)
+        return sorted(int(p.getName().rpartition("-a")[2]) for p in paths)
 
     def _next_version(self, table: str) -> int:
         base = self._Path(self.table_dir(table))
@@ -82,9 +90,10 @@ class TableStore:
         return self.write(table, self.spark.createDataFrame([], schema))
 
     def append(self, table: str, df: DataFrame) -> int:
-        """Add ``df``'s rows to the current version."""
+        """Add ``df``'s rows to the current version, all or none."""
         version = self.current_version(table)
         if version is None:
             return self.write(table, df)
-        df.write.mode("append").parquet(self.version_path(table, version))
+        number = max(self._appends(table, version), default=0) + 1
+        df.write.parquet(f"{self.version_path(table, version)}-a{number:0{_WIDTH}d}")
         return version

@@ -20,7 +20,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from concord.schemas import ARCHIVE_HEADERS, RAW_REGISTER_TEXT_COLUMNS
 
@@ -71,16 +70,27 @@ def _member_lines(name: str, text: io.TextIOBase) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(batch, columns=RAW_COLUMNS)
 
 
+def _archive_lines(name: str, handle) -> Iterator[pd.DataFrame]:
+    """The lines of an archive's CSV members; ``source_file`` names the archive too, as members may share names."""
+    with zipfile.ZipFile(handle) as archive:
+        for member in archive.infolist():
+            if not member.is_dir() and member.filename.lower().endswith(".csv"):
+                with archive.open(member) as raw:
+                    text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
+                    yield from _member_lines(f"{name}/{member.filename}", text)
+
+
+def _unpack_content(archives: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for chunk in archives:
+        for name, content in zip(chunk["archive_name"], chunk["content"]):
+            yield from _archive_lines(name, io.BytesIO(content))
+
+
 def _unpack(paths: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for chunk in paths:
         for path in chunk["path"]:
-            with _open(path) as handle, zipfile.ZipFile(handle) as archive:
-                for member in archive.infolist():
-                    if member.is_dir() or not member.filename.lower().endswith(".csv"):
-                        continue
-                    with archive.open(member) as raw:
-                        text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
-                        yield from _member_lines(member.filename, text)
+            with _open(path) as handle:
+                yield from _archive_lines(path, handle)
 
 
 def read_register_archives(spark: SparkSession, location: str, pattern: str = "*.zip") -> DataFrame:
@@ -93,4 +103,10 @@ def read_register_archives(spark: SparkSession, location: str, pattern: str = "*
         .select("path")
     )
     n = max(1, archives.count())
-    return archives.repartition(n, F.col("path")).mapInPandas(_unpack, RAW_DDL)
+    return archives.repartition(n).mapInPandas(_unpack, RAW_DDL)
+
+
+def archive_table_lines(archives: DataFrame) -> DataFrame:
+    """Raw register lines of a table of archives (archive_name, content), dealt out evenly to tasks."""
+    n = max(1, archives.select("archive_name").count())
+    return archives.select("archive_name", "content").repartition(n).mapInPandas(_unpack_content, RAW_DDL)

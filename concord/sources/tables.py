@@ -12,6 +12,7 @@ REGISTER_ROWS = "register_rows"
 REGISTER_COMPANIES = "register_companies"
 LIVE_COMPANIES = "live_companies"
 PROFILE_FETCHES = "profile_fetches"
+REGISTER_ARCHIVES = "register_archives"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,3 +42,8 @@ def live_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed responses of the live profile service, one row per fetch attempt."""
     return read_table(spark, data_dir, PROFILE_FETCHES)
+
+
+def register_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A snapshot delivery as published: one zip archive per row."""
+    return read_table(spark, data_dir, REGISTER_ARCHIVES)

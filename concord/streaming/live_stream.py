@@ -20,9 +20,11 @@ Structured Streaming query reads them in arrival order and, per micro-batch
 A batch that changes no stored row (only rejects, or attempts older than
 the stored ones) writes no new version.
 
-Every write goes to a path named by the batch id (state version
-``batch_id + 1``), and each batch reads the latest state version at or below
-its own id.  A batch replayed after a stop therefore rewrites exactly what
+Every write goes to a path named by the batch's number (state version
+``number + 1``), and each batch reads the latest state version at or below its
+own number.  Numbers are Spark's batch ids counted on from the state version at
+which the stream's checkpoint began, which is kept inside the checkpoint; so a
+stream with a new checkpoint continues an older one's state.  A batch replayed after a stop therefore rewrites exactly what
 it wrote before: progress is checkpointed by Spark, and re-running a batch
 is idempotent, so attempts are neither lost nor applied twice.
 
@@ -86,7 +88,19 @@ class LiveStream:
         return self.store.read(self.status_table)
 
     def rejected(self) -> DataFrame:
-        return self.store.spark.read.parquet(self.store.table_dir(self.rejected_table))
+        """Rejected attempts, each once for each reason."""
+        return self.store.spark.read.parquet(self.store.table_dir(self.rejected_table)).drop("batch_id").distinct()
+
+    def first_number(self) -> int:
+        """The number of the checkpoint's first batch: the state's version when the checkpoint was new."""
+        spark = self.store.spark
+        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{self.checkpoint_dir}/first_number")
+        files = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(spark._jvm.org.apache.hadoop.fs.Path(marker, "_SUCCESS")):
+            started = files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{self.checkpoint_dir}/offsets"))
+            number = 0 if started else self.store.current_version(self.state_table) or 0
+            spark.createDataFrame([(number,)], "number bigint").write.mode("overwrite").parquet(marker.toString())
+        return spark.read.parquet(marker.toString()).first()["number"]
 
 
 def batch_winners(compact: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -178,8 +192,9 @@ def start_live_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     attempts = reader.parquet(landing_dir)
+    first = stream.first_number()
     writer = (
-        attempts.writeStream.foreachBatch(lambda df, batch_id: apply_batch(stream, df, batch_id, register))
+        attempts.writeStream.foreachBatch(lambda df, batch_id: apply_batch(stream, df, first + batch_id, register))
         .option("checkpointLocation", stream.checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -11,7 +11,7 @@ import pytest
 from concord.operators import conform
 from concord.plans import load
 from concord.sinks.store import TableStore
-from concord.sources.archive import ArchiveLayoutError, read_register_archives
+from concord.sources.archive import ArchiveLayoutError, archive_table_lines, read_register_archives
 
 HEADER = (
     "CompanyName, CompanyNumber,Extra,CompanyCategory,CompanyStatus,CountryOfOrigin,IncorporationDate,"
@@ -36,7 +36,7 @@ def test_archive_lines_and_cleaning(spark, scratch):
     write_zip(f"{scratch}/a.zip", {"part000.csv": "\n".join([HEADER, *BODY]) + "\n"})
     write_zip(f"{scratch}/b.zip", {"part001.csv": "\n".join([HEADER, BODY[0].replace("00000001", "00000004")]) + "\n"})
     raw = read_register_archives(spark, scratch)
-    lines = sorted((r["source_file"], r["line_no"], r["company_number"]) for r in raw.collect())
+    lines = sorted((r["source_file"].split("/")[-1], r["line_no"], r["company_number"]) for r in raw.collect())
     assert lines == [
         ("part000.csv", 2, "00000001"),
         ("part000.csv", 3, "SC000002"),
@@ -63,3 +63,18 @@ def test_load_from_archives(spark, scratch):
     write_zip(f"{archives}/a.zip", {"part000.csv": "\n".join([HEADER, *BODY]) + "\n"})
     table = load.load_register_archives(TableStore(spark, f"{scratch}/store"), archives)
     assert sorted(r["company_number"] for r in table.collect()) == ["00000001", "00000003", "SC000002"]
+
+
+def test_members_of_one_name_are_different_files(spark, scratch):
+    archives = f"{scratch}/archives"
+    os.makedirs(archives)
+    for i in range(4):
+        write_zip(f"{archives}/{i}.zip", {"snapshot.csv": "\n".join([HEADER, BODY[0].replace("00000001", f"{i:08d}")]) + "\n"})
+    raw = read_register_archives(spark, archives)
+    assert conform.conform_register_rows(raw).count() == 4
+    # The same archives as a table of names and contents.
+    rows = [(f"{i}.zip", bytearray(open(f"{archives}/{i}.zip", "rb").read())) for i in range(4)]
+    table = archive_table_lines(spark.createDataFrame(rows, "archive_name string, content binary"))
+    assert sorted(r["source_file"] for r in table.collect()) == [f"{i}.zip/snapshot.csv" for i in range(4)]
+    loaded = load.load_register_snapshot(TableStore(spark, f"{scratch}/store"), table)
+    assert sorted(r["company_number"] for r in loaded.collect()) == [f"{i:08d}" for i in range(4)]

@@ -160,3 +160,11 @@ def test_check_runs_report_totals(tables, scratch):
     assert [r["rank"] for r in run.top_mismatches] == list(range(1, len(run.top_mismatches) + 1))
     totals = reconcile.run_all_checks(register, live, scratch)
     assert sorted(r["check"] for r in totals.collect()) == ["name", "sic", "status"]
+
+
+def test_report_parts_join_to_one_file(spark, scratch):
+    rows = spark.createDataFrame([("#1 LTD", "a;b"), ("B", None), ("C", " c ")], "name string, value string")
+    path = rp.write_report(rows.repartition(3), scratch, "parts.csv")
+    text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{path}/part-*")))
+    header, *lines = text.splitlines()
+    assert header == "name;value" and sorted(lines) == ["#1 LTD;\"a;b\"", "B;", "C; c "]

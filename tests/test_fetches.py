@@ -6,6 +6,9 @@ import datetime as dt
 import json
 import random
 
+import pytest
+
+from concord.functions.json import parse_json
 from concord.operators import fetches as fx
 from concord.plans import load, refresh
 from concord.schemas import FETCH_SCHEMA
@@ -219,3 +222,33 @@ def test_hot_company_matches_brute_force(spark):
     assert got == want
     winners = {r["company_number"]: r["company_status"] for r in fx.latest_records(fx.accepted_records(df)).collect()}
     assert winners == {k: f"s{v[0]}" for k, v in want.items()}
+
+
+@pytest.mark.parametrize(
+    "text, whole",
+    [('{"a": 1}', True), (" [1, 2] ", True), ("null", True), ('"x"', True), ('{"a": 1}<html>', False), ('{"a": 1} {"b": 2}', False),
+     ('{"a": 1},', False), ('{"a": 1}, 2', False), ("1], [2", False), ("", False), (None, False)],
+)
+def test_only_whole_documents_are_json(spark, text, whole):
+    found = spark.createDataFrame([(text,)], "t string").select(parse_json("t").isNotNull()).first()[0]
+    assert found is whole
+
+
+def test_status_timeline(spark):
+    # Invented attempts: fetch_id, company, minute, status; the third lands last and repeats.
+    def row(fetch_id, key, minute, status, http=200):
+        at = dt.datetime(2026, 11, 1, 12, minute)
+        body = json.dumps({"company_status": status} if status != "absent" else {})
+        return (fetch_id, key, at, at, http, body, 200, '{"items": []}')
+
+    rows = [row(1, "A", 0, "active"), row(2, "A", 5, None), row(4, "A", 9, "absent"), row(5, "A", 9, "Active"), row(6, "B", 1, "open"),
+            row(7, "A", 7, "x", http=429), row(3, "A", 2, "active"), row(3, "A", 2, "active")]
+    got = fx.live_status_timeline(spark.createDataFrame(rows, FETCH_SCHEMA)).orderBy("company_number", "fetched_at", "fetch_id")
+    assert [tuple(r)[1:2] + tuple(r)[3:] for r in got.collect()] == [
+        (1, "active", None, False, 0),
+        (3, "active", "active", False, 0),
+        (2, None, "active", True, 1),
+        (4, None, None, False, 1),
+        (5, "Active", None, True, 2),
+        (6, "open", None, False, 0),
+    ]

@@ -99,3 +99,9 @@ def test_prefix_cutoff_skips_copies(spark):
     assert prefix.prefix_cutoff(df, ["source_file", "line_no"], 40) is None
     kept = df.where(prefix.up_to(["source_file", "line_no"], ("a.csv", 4))).distinct().count()
     assert kept == 3
+
+
+def test_caller_sql_may_hold_braces(spark):
+    register = spark.createDataFrame([("00000001",), ("SC000002",)], "company_number string")
+    text = "SELECT company_number FROM {register_companies} WHERE company_number RLIKE '^[0-9]{8}$'"
+    assert [r[0] for r in compare.sql_comparison(register, register, text).collect()] == ["00000001"]

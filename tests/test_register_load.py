@@ -125,7 +125,7 @@ def test_load_writes_typed_table(spark, scratch):
     table = load.load_register_snapshot(store, raw(spark, lines))
     assert table.count() == 3
     assert [f.dataType.simpleString() for f in table.schema.fields][5:8] == ["date", "string", "int"]
-    assert store.versions("register_companies") == [1, 2]
+    assert store.versions("register_companies") == [1]
 
 
 @pytest.mark.parametrize("bad", [dict(BASIC[2], num_mort_charges="abc"), dict(BASIC[2], company_number="00000001")])
@@ -133,7 +133,11 @@ def test_load_fails_and_writes_nothing(spark, scratch, bad):
     store = TableStore(spark, scratch)
     with pytest.raises(load.RegisterLoadError):
         load.load_register_snapshot(store, raw(spark, BASIC[:2] + [bad]))
-    assert store.read("register_companies").count() == 0
+    assert not store.exists("register_companies")
+    stored = load.load_register_snapshot(store, raw(spark, BASIC[:2])).collect()
+    with pytest.raises(load.RegisterLoadError):
+        load.load_register_snapshot(store, raw(spark, BASIC[:2] + [bad]))
+    assert store.read("register_companies").collect() == stored
 
 
 def test_prefix_load(spark, scratch):

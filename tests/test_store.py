@@ -38,3 +38,13 @@ def test_shared_dir_comes_from_the_session(spark):
     run = new_run_dir(spark, "job")
     assert run.startswith(named.rstrip("/") + "/runs/job-")
     assert new_run_dir(spark, "job") != run
+
+
+def test_uncommitted_append_is_ignored(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.write("t", spark.createDataFrame([(1,)], "id int"))
+    store.append("t", spark.createDataFrame([(2,)], "id int"))
+    os.remove(f"{scratch}/t/v00000001-a00000001/_SUCCESS")  # as if the append had stopped before its end
+    assert [r["id"] for r in store.read("t").collect()] == [1]
+    store.append("t", spark.createDataFrame([(2,), (3,)], "id int"))
+    assert sorted(r["id"] for r in store.read("t").collect()) == [1, 2, 3]

@@ -92,3 +92,19 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     apply_batch(stream, batch, 0, register)
     assert spark_rows(stream.live_table(), JSON) == once
     assert [(r["status_api"], r["is_match"]) for r in stream.status_check().collect()] == [("dissolved", True)]
+
+
+def test_new_checkpoint_continues_the_state(spark, scratch):
+    store = TableStore(spark, f"{scratch}/tables")
+    first = LiveStream(store, f"{scratch}/checkpoint-1")
+    first.seed(seed(spark))
+    land(spark, f"{scratch}/landing-1", ARRIVALS[:2])
+    run_live_stream(spark, f"{scratch}/landing-1/*", first, max_files_per_trigger=1)
+    # The checkpoint is lost; a new one starts over the same state.
+    second = LiveStream(store, f"{scratch}/checkpoint-2")
+    second.seed(seed(spark))
+    land(spark, f"{scratch}/landing-2", [[attempt(9, "00000001", 90, "open"), attempt(10, "00000002", 91, "x", http=500)], ARRIVALS[2]])
+    live = run_live_stream(spark, f"{scratch}/landing-2/*", second, max_files_per_trigger=1)
+    got = {r["company_number"]: r["company_status"] for r in live.collect()}
+    assert got == {"00000001": "open", "00000002": "active", "00000003": "active", "00000009": "active"}
+    assert sorted(r["fetch_id"] for r in second.rejected().collect()) == [6, 10]
