@@ -15,14 +15,19 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from concord.schemas import ARCHIVE_HEADERS, RAW_REGISTER_TEXT_COLUMNS
 
+# The reading functions travel to the executors whole, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BATCH_ROWS = 50_000
 RAW_COLUMNS = ["source_file", "line_no", *RAW_REGISTER_TEXT_COLUMNS]
 RAW_DDL = "source_file string, line_no bigint, " + ", ".join(f"{c} string" for c in RAW_REGISTER_TEXT_COLUMNS)
