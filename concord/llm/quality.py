@@ -23,6 +23,7 @@ REPEATED = 8  # words in a window that counts as repeated when found twice
 LEAST_WORDS = 20
 MOST_REPEATED = 30  # percent of words in repeated windows
 BUCKETS = 1 << 14
+PRIOR = 20  # counts of each bucket taken to be split like the whole, so that few counts weigh little
 TRUST = 20_000  # trusted documents that the model counts, at most
 LEAST_SCORE = -0.12
 REPORT = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"]
@@ -56,14 +57,12 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, name: str = "doc_id") ->
         .agg(F.count("*").alias("n"), F.sum("known").alias("trusted"))
         .collect()  # BUCKETS rows at most
     )
-    everywhere, target = [1] * BUCKETS, [1] * BUCKETS
-    for row in counts:
-        everywhere[row["bucket"]] += row["n"]
-        target[row["bucket"]] += row["trusted"]
-    if sum(target) == BUCKETS:  # nothing to compare with
-        return [0] * BUCKETS
-    shift = math.log(sum(everywhere) / sum(target))
-    return [round(SCALE * (math.log(t / n) + shift)) for t, n in zip(target, everywhere)]
+    share = sum(row["trusted"] for row in counts) / max(1, sum(row["n"] for row in counts))
+    weights = [0] * BUCKETS
+    for row in counts if share else ():
+        trusted_part = (row["trusted"] + PRIOR * share) / (row["n"] + PRIOR)
+        weights[row["bucket"]] = round(SCALE * math.log(trusted_part / share))
+    return weights
 
 
 def quality_report(docs: DataFrame, trusted: DataFrame, name: str = "doc_id") -> DataFrame:
