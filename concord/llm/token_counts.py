@@ -64,7 +64,7 @@ class Remembered(dict):
             fragments = FRAGMENT.findall(piece)
             if len(self) > KEPT_FRAGMENTS:
                 self.clear()
-            for batch in balanced(set(fragments).difference(self)):
+            for batch in balanced([f for f in set(fragments) if f not in self]):
                 encoded = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
                 self.update(zip(batch, map(self.result, encoded)))
             yield from map(self.__getitem__, fragments)
