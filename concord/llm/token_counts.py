@@ -1,9 +1,11 @@
 """Token counts of texts, for length limits and training budgets.
 
 Encoding is the cost, so it is done once for each fragment: a text is cut where
-white space follows other text.  A byte-level BPE tokenizer never joins tokens
-across such a place, so the lengths of a text's fragments add up to the text's
-own length.  Fragments not met before are encoded in batches of equal bytes.
+white space follows other text, and where an ASCII letter ends a word.  A BPE
+tokenizer that treats runs of letters as words never joins tokens across such a
+place, so the lengths of a text's fragments add up to the text's own length.
+Plain words not met before go straight to the tokenizer's BPE model; other new
+fragments are encoded in batches of equal bytes.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,7 +22,9 @@ from pyspark.sql import DataFrame
 
 # Unicode's white space, as the tokenizers' patterns understand \s.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-FRAGMENT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+UNBROKEN = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")  # for texts with special tokens, whose letters are no words
+FRAGMENT = re.compile(f"[{SPACE}]*[A-Za-z]++(?![^\\x00-\\x7f])|{UNBROKEN.pattern}")
+WORD = re.compile("([ \n]?)([A-Za-z]+)")
 CUT = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 
 PIECE_CHARS = 1 << 20  # texts beyond this are read in pieces, cut at safe places
@@ -50,38 +55,68 @@ def balanced(fragments: Iterable[str], size: int = BATCH_BYTES) -> Iterator[list
 
 
 class Remembered(dict):
-    """What a tokenizer makes of each fragment, encoded when first asked for."""
+    """What ``result`` makes of each fragment's token ids, encoded when first asked for."""
 
-    def __init__(self, tokenizer_json: str, result: Callable) -> None:
+    def __init__(self, tokenizer_json: str, result: Callable[[list[int]], object]) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         self.tokenizer, self.result = Tokenizer.from_str(tokenizer_json), result
+        self.model = self.tokenizer.model
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.lowers = self._model_words("Ab") == ["ab"]
+        # What the model sees in place of the white space before a word, where it sees that word as one.
+        self.leads = {
+            lead: found[0][:-2] for lead in ("", " ", "\n") if len(found := self._model_words(f"{lead}ab")) == 1
+        }
+
+    def _model_words(self, text: str) -> list[str]:
+        """The words that the tokenizer hands to its model for a text."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        return [word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+
+    def _learn(self, fragments: Iterable[str]) -> None:
+        others = []
+        for fragment in fragments:
+            word = WORD.fullmatch(fragment)
+            if word and (lead := self.leads.get(word[1])) is not None:
+                letters = word[2].lower() if self.lowers else word[2]
+                self[fragment] = self.result([token.id for token in self.model.tokenize(lead + letters)])
+            else:
+                others.append(fragment)
+        for batch in balanced(others):
+            encoded = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            self.update((fragment, self.result(found.ids)) for fragment, found in zip(batch, encoded))
 
     def of(self, text: str) -> Iterator:
         """The results of the text's fragments, in order."""
+        cut = UNBROKEN if any(token in text for token in self.special) else FRAGMENT
         for piece in pieces(text):
-            fragments = FRAGMENT.findall(piece)
+            fragments = cut.findall(piece)
             if len(self) > KEPT_FRAGMENTS:
                 self.clear()
-            for batch in balanced([f for f in set(fragments) if f not in self]):
-                encoded = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-                self.update(zip(batch, map(self.result, encoded)))
+            self._learn(f for f in set(fragments) if f not in self)
             yield from map(self.__getitem__, fragments)
 
 
+@lru_cache(maxsize=2)
+def remembered(tokenizer_json: str, result: Callable[[list[int]], object]) -> Remembered:
+    """One ``Remembered`` for all tasks that a Python worker runs."""
+    return Remembered(tokenizer_json, result)
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> DataFrame:
     """(doc_id, n_bytes, n_tokens, over_limit) for each row of ``docs`` (doc_id, text).
 
-    ``tokenizer_file`` is a byte-level BPE file of the tokenizers library, read
-    on the driver.  No begin, end or other special token is added; the string of
+    ``tokenizer_file`` is a BPE file of the tokenizers library, read on the
+    driver.  No begin, end or other special token is added; the string of
     a special token inside a text counts as that token.  A null text counts as
     empty; repeated rows are counted each; other columns are ignored.
     """
     tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths = Remembered(tokenizer_json, len)
+        lengths = remembered(tokenizer_json, len)
         for batch in batches:
             texts = batch.column("text").fill_null("")
             totals = [sum(lengths.of(text.as_py())) for text in texts]

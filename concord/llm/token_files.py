@@ -9,6 +9,7 @@ training jobs can read stripes in parallel.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.llm.running import with_running_total
-from concord.llm.token_counts import Remembered
+from concord.llm.token_counts import remembered
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -31,6 +32,10 @@ ORC_OPTIONS = {
 FLUSH_IDS = 1 << 22  # ids held in a Python worker before they go back to Spark
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}i", *ids)
+
+
 def encode(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """(doc_id, n_tokens, ids) for each row of ``docs`` (doc_id, text); ``end_id`` ends each document.
 
@@ -47,7 +52,7 @@ def encode(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         return pa.record_batch([pa.array(names, kind), pa.array(sizes), pa.ListArray.from_arrays(offsets, values)], ["doc_id", "n_tokens", "ids"])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = Remembered(tokenizer_json, lambda found: np.array(found.ids, "<i4").tobytes())
+        ids_of = remembered(tokenizer_json, id_bytes)
         for batch in batches:
             kind, names, ids, held = batch.column("doc_id").type, [], [], 0
             for name, text in zip(batch.column("doc_id"), batch.column("text")):
