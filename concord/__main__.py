@@ -38,6 +38,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", default=None, help="write the result as Parquet here instead of printing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing (default 20)")
     parser.add_argument("--sql", default=None, help="file with the SQL text for sql_comparison")
+    parser.add_argument("--reports", dest="out_dir", default=None, help="folder in which a check makes a new folder of reports")
+    parser.add_argument("-n", type=int, default=None, help="lines or keys of a trial run (0: all)")
     args = parser.parse_args(argv)
 
     names = available()
@@ -50,7 +52,10 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("a query name and a data folder are required")
     if args.query not in names:
         parser.error(f"unknown query {args.query!r}; use --list")
-    extra = {}
+    extra = {name: value for name in ("out_dir", "n") if (value := getattr(args, name)) is not None}
+    for name in extra:
+        if name not in inspect.signature(names[args.query]).parameters:
+            parser.error(f"{args.query} takes no {name}")
     if args.sql is not None:
         if "sql_text" not in inspect.signature(names[args.query]).parameters:
             parser.error(f"{args.query} takes no SQL text")

@@ -125,6 +125,17 @@ def name_check(values: DataFrame) -> DataFrame:
     )
 
 
+def selected_name_check(rows: DataFrame) -> DataFrame:
+    """The name check on rows that hold the names as stored and the date of the latest change."""
+    names = rows.select(
+        KEY,
+        name_value(F.col("name_csv")).alias("name_csv"),
+        name_value(F.col("name_api")).alias("name_api"),
+        "last_name_change_date",
+    )
+    return names.withColumn("is_match", F.col("name_csv") == F.col("name_api"))
+
+
 def status_rows(register: DataFrame, live: DataFrame) -> DataFrame:
     return status_check(comparison_values(register, live))
 

@@ -143,3 +143,29 @@ def register_snapshot_changes(rows: DataFrame, stored: DataFrame, na_tokens: tup
         *LINE,
     )
     return out.where(F.col("change").isNotNull())
+
+
+def register_column_profile(rows: DataFrame, na_tokens: tuple[str, ...] = NA_TOKENS) -> DataFrame:
+    """How well each column of a snapshot delivery is filled: one row per column, also without lines.
+
+    Values are counted per column and text first, so a value that most lines
+    share costs one row per input partition.
+    """
+    names = [c for c in rows.columns if c not in LINE]
+    cells = [F.struct(F.lit(c).alias("column_name"), F.when(~F.col(c).isin(*na_tokens), F.col(c)).alias("value")) for c in names]
+    values = (
+        rows.dropDuplicates(LINE)
+        .select(F.inline(F.array(*cells)))
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_column = values.groupBy("column_name").agg(
+        F.sum("n").alias("lines"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled"),
+        F.count("value").alias("distinct_values"),
+        F.max(F.length("value")).alias("max_length"),
+    )
+    columns = rows.sparkSession.createDataFrame([(c,) for c in names], "column_name string")
+    counts = columns.join(per_column, "column_name", "left").fillna(0, ["lines", "filled", "distinct_values"])
+    always = (F.col("lines") > 0) & (F.col("filled") == F.col("lines"))
+    return counts.select("column_name", "lines", "filled", always.alias("always_filled"), "distinct_values", "max_length")

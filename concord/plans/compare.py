@@ -16,11 +16,15 @@ from pyspark.sql import DataFrame
 COMPARISONS = ("status_comparison", "sic_comparison", "name_comparison")
 
 
-def comparison_sql(name: str) -> str:
-    """The text of a built-in comparison query (``status_comparison``, ``sic_comparison``, ``name_comparison``)."""
+def comparison_sql(name: str, every_company: bool = False) -> str:
+    """The text of a built-in comparison query (``status_comparison``, ``sic_comparison``, ``name_comparison``).
+
+    With ``every_company`` it also selects register companies that have no live row.
+    """
     if name not in COMPARISONS:
         raise ValueError(f"unknown comparison {name!r}; expected one of {COMPARISONS}")
-    return resources.files("concord.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    text = resources.files("concord.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    return text.replace("\nJOIN ", "\nLEFT JOIN ") if every_company else text
 
 
 def sql_comparison(register: DataFrame, live: DataFrame, sql_text: str) -> DataFrame:

@@ -9,6 +9,8 @@ session's shared working folder and return what they wrote or computed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from concord.operators import checks, conform, fetches, filings, pairing
@@ -30,6 +32,11 @@ def _run_store(spark: SparkSession, label: str) -> tuple[TableStore, str]:
     return TableStore(spark, f"{run_dir}/tables"), f"{run_dir}/reports"
 
 
+def _reports_dir(spark: SparkSession, label: str, out_dir: str | None) -> str:
+    """A new folder for one run's reports: inside ``out_dir`` where given, else in the shared working folder."""
+    return f"{out_dir.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}" if out_dir else _run_store(spark, label)[1]
+
+
 # --- pairing and live fields -----------------------------------------------------------
 
 
@@ -82,24 +89,32 @@ def name_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.name_rows(*_stored(spark, data_dir))
 
 
-def reconcile_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Status check with its discrepancy report, totals and top groups; returns the per-pair rows."""
-    _, out_dir = _run_store(spark, "reconcile_status")
+    out_dir = _reports_dir(spark, "reconcile_status", out_dir)
     return reconcile.run_status_check(*_stored(spark, data_dir), out_dir).rows
 
 
-def reconcile_sic(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_sic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Industry-code check with its summaries and totals; returns the per-pair rows."""
-    _, out_dir = _run_store(spark, "reconcile_sic")
+    out_dir = _reports_dir(spark, "reconcile_sic", out_dir)
     return reconcile.run_sic_check(*_stored(spark, data_dir), out_dir).rows
 
 
-def reconcile_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_name(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Name check with its mismatch report and totals; returns the per-pair rows."""
-    _, out_dir = _run_store(spark, "reconcile_name")
+    out_dir = _reports_dir(spark, "reconcile_name", out_dir)
     return reconcile.run_name_check(*_stored(spark, data_dir), out_dir).rows
 
 
+def reconcile_from_sql(
+    spark: SparkSession, data_dir: str, texts: dict[str, str] | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """The three checks on rows that SQL texts select; by default every register company, with or without a live row."""
+    texts = texts or {check: compare.comparison_sql(f"{check}_comparison", every_company=True) for check in checks.CHECKS}
+    return reconcile.run_checks_from_sql(*_stored(spark, data_dir), texts, _reports_dir(spark, "reconcile_from_sql", out_dir))
+
+
 def reconciliation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs, matches, mismatches and percentages of the three checks, from one shared pairing."""
     return checks.all_totals(checks.discrepancy_flags(*_stored(spark, data_dir)))
@@ -189,9 +204,9 @@ def name_mismatch_explained_counts(spark: SparkSession, data_dir: str) -> DataFr
     return checks.name_mismatch_explained_counts(*_stored(spark, data_dir))
 
 
-def reconciliation_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconciliation_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the four reports for the stored tables; return their data lines."""
-    _, out_dir = _run_store(spark, "reconciliation_reports")
+    out_dir = _reports_dir(spark, "reconciliation_reports", out_dir)
     return reconcile.write_reconciliation_reports(*_stored(spark, data_dir), out_dir)
 
 
@@ -208,6 +223,11 @@ def register_load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.register_load_violations(tables.register_rows(spark, data_dir))
 
 
+def register_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each column of the snapshot delivery is filled."""
+    return conform.register_column_profile(tables.register_rows(spark, data_dir))
+
+
 def register_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies added, removed or changed in the snapshot delivery against the stored register."""
     return conform.register_snapshot_changes(tables.register_rows(spark, data_dir), tables.register_companies(spark, data_dir))
@@ -246,6 +266,12 @@ def rejected_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.rejected_fetches(tables.profile_fetches(spark, data_dir))
 
 
+def rejected_fetch_history(spark: SparkSession, data_dir: str, run_id: str = "this-run") -> DataFrame:
+    """Rejected attempts of all runs, this one's added, with each company's failures numbered."""
+    store, _ = _run_store(spark, "rejected_fetch_history")
+    return refresh.extend_rejection_history(store, tables.fetch_rejects(spark, data_dir), tables.profile_fetches(spark, data_dir), run_id)
+
+
 def accepted_live_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live record each accepted attempt would store."""
     return fetches.accepted_live_records(tables.profile_fetches(spark, data_dir))

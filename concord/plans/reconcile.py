@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from concord.operators import checks
 from concord.operators.pairing import KEY
+from concord.plans.compare import sql_comparison
 from concord.session import shared_dir
 from concord.sinks import reports as rp
 
@@ -232,3 +233,25 @@ def run_all_checks(register: DataFrame, live: DataFrame, out_dir: str | None, sk
         values.unpersist()
     # At most three rows, one per check, already on the driver for the run log.
     return register.sparkSession.createDataFrame([r.totals for r in runs if r.totals is not None], TOTALS_SCHEMA)
+
+
+def run_checks_from_sql(register: DataFrame, live: DataFrame, texts: dict[str, str], out_dir: str) -> DataFrame:
+    """Run each check on the rows that its SQL text in ``texts`` ('status', 'sic', 'name') selects.
+
+    Writes the four reports under ``out_dir``, logs totals, and returns
+    (check, company_number, value_csv, value_api, is_match) for every selected row.
+    """
+    status, sic, name = (sql_comparison(register, live, texts[check]) for check in checks.CHECKS)
+    name_reports = {rp.NAME_MISMATCHES_SUMMARY: lambda r, c: name_mismatches_summary(r)}
+    shared_dir(register.sparkSession)
+    runs = [
+        (run_status_check(register, live, out_dir, values=status.checkpoint()), "status_csv", "status_api"),
+        (run_sic_check(register, live, out_dir, values=sic.checkpoint()), "sic_csv_clean", "sic_api_clean"),
+        (_run(checks.NAME, checks.selected_name_check(name), out_dir, False, [], name_reports, first_mismatches=True), "name_csv", "name_api"),
+    ]
+    log.info("reports written to %s", out_dir)
+    found = [
+        run.rows.select(F.lit(run.check).alias("check"), KEY, F.col(csv).alias("value_csv"), F.col(api).alias("value_api"), "is_match")
+        for run, csv, api in runs
+    ]
+    return found[0].unionByName(found[1]).unionByName(found[2])

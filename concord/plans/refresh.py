@@ -10,11 +10,11 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from concord.functions.json import as_variant
-from concord.operators.fetches import compact_outcomes, compact_records, latest_records, rejections
+from concord.operators.fetches import compact_outcomes, compact_records, latest_records, rejected_fetches, rejections
 from concord.operators.prefix import first_rows
 from concord.schemas import LIVE_COLUMNS, LIVE_SCHEMA
 from concord.sinks.store import TableStore
@@ -24,6 +24,8 @@ log = logging.getLogger("concord.refresh")
 KEY = "company_number"
 LIVE_TABLE = "live_companies"
 REJECTED_TABLE = "rejected_fetches"
+REJECTION_HISTORY_TABLE = "rejected_fetch_history"
+REJECTION_COLUMNS = ["run_id", "fetch_id", KEY, "fetched_at", "reason"]
 TRIAL_KEYS = 20
 # Up to this many keys (a capped refresh), the key list is broadcast and the
 # landed attempts are filtered by it before any body is parsed.
@@ -117,3 +119,17 @@ def upsert_live_profiles(
         classified.unpersist()
     log.info("live table %s merged: version %d -> %d", table, base_version, version)
     return store.read(table, version)
+
+
+def extend_rejection_history(store: TableStore, history: DataFrame, fetches: DataFrame, run_id: str) -> DataFrame:
+    """Write ``history`` with this run's rejected attempts as a new version, and number each company's failures.
+
+    Rows that ``history`` already has for ``run_id`` are replaced, so a rerun
+    changes nothing.  failure_no counts a company's distinct failed attempts in
+    fetch order; an attempt that several runs set aside has one number.
+    """
+    others = history.where(~F.col("run_id").eqNullSafe(F.lit(run_id))).dropDuplicates(["run_id", "fetch_id"])
+    found = rejected_fetches(fetches).withColumn("run_id", F.lit(run_id))
+    version = store.write(REJECTION_HISTORY_TABLE, others.select(*REJECTION_COLUMNS).unionByName(found.select(*REJECTION_COLUMNS)))
+    in_order = Window.partitionBy(KEY).orderBy("fetched_at", "fetch_id")
+    return store.read(REJECTION_HISTORY_TABLE, version).withColumn("failure_no", F.dense_rank().over(in_order).cast("bigint"))

@@ -1,11 +1,11 @@
 """Semicolon-separated reconciliation reports.
 
-A report is written once per run, replacing any earlier one, as a folder of
+A report is written once per run, never over an earlier one, as a folder of
 CSV part files; the first in order of name holds the header alone, so the
 files joined in that order are the report.  Fields holding ';', a double quote or a line
 break are quoted with inner quotes doubled; NULL and '' are both written as
 nothing; leading and trailing spaces are kept.  An empty report is written
-header-only unless ``skip_empty`` is set, which keeps an earlier file instead.
+header-only unless ``skip_empty`` is set.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def write_report(df: DataFrame, out_dir: str, report: str, skip_empty: bool = Fa
     if skip_empty and df.isEmpty():
         return None
     path = f"{out_dir.rstrip('/')}/{report}"
-    df.write.mode("overwrite").options(**REPORT_OPTIONS).csv(path)
+    df.write.options(**REPORT_OPTIONS).csv(path)
     jvm = df.sparkSession.sparkContext._jvm
     first = jvm.org.apache.hadoop.fs.Path(f"{path}/part-0-header.csv")
     out = first.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).create(first, True)

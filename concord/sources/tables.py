@@ -44,6 +44,11 @@ def profile_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PROFILE_FETCHES)
 
 
+def fetch_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected fetch attempts that earlier runs set aside."""
+    return read_table(spark, data_dir, "fetch_rejects")
+
+
 def register_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """A snapshot delivery as published: one zip archive per row."""
     return read_table(spark, data_dir, REGISTER_ARCHIVES)

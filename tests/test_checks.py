@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from concord.functions.format import share_pct
 from concord.operators import checks, filings, pairing
-from concord.plans import reconcile
+from concord.plans import compare, reconcile
 from concord.sinks import reports as rp
 
 # Companies below are invented for the test.
@@ -158,7 +158,7 @@ def test_check_runs_report_totals(tables, scratch):
     run = reconcile.run_status_check(register, live, scratch)
     assert run.totals["total"] == 6 and run.totals["match_pct"] == "33.3"
     assert [r["rank"] for r in run.top_mismatches] == list(range(1, len(run.top_mismatches) + 1))
-    totals = reconcile.run_all_checks(register, live, scratch)
+    totals = reconcile.run_all_checks(register, live, f"{scratch}/all")
     assert sorted(r["check"] for r in totals.collect()) == ["name", "sic", "status"]
 
 
@@ -168,3 +168,32 @@ def test_report_parts_join_to_one_file(spark, scratch):
     text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{path}/part-*")))
     header, *lines = text.splitlines()
     assert header == "name;value" and sorted(lines) == ["#1 LTD;\"a;b\"", "B;", "C; c "]
+
+
+def test_checks_from_sql_cover_every_register_company(tables, scratch):
+    register, live = tables
+    texts = {c: compare.comparison_sql(f"{c}_comparison", every_company=True) for c in checks.CHECKS}
+    texts["status"] += " WHERE r.company_number RLIKE '^.{8}$'"
+    rows = reconcile.run_checks_from_sql(register, live, texts, scratch).collect()
+    got = {(r["check"], r["company_number"]): r["is_match"] for r in rows}
+    expected = {(c, key): verdicts[i] for key, verdicts in EXPECTED.items() for i, c in enumerate(checks.CHECKS)}
+    assert got == expected | {(c, "00000007"): False for c in checks.CHECKS} and len(rows) == 21
+    assert ("name", "00000007", "GOLF LTD", "None", False) in [tuple(r) for r in rows]
+    assert len(glob.glob(f"{scratch}/*.csv")) == 4
+
+
+def test_grouped_counts(tables):
+    register, live = tables
+    status, sic = checks.status_rows(register, live), checks.sic_rows(register, live)
+
+    def counted(rows, groups, matching):
+        return sorted(map(tuple, checks.group_counts(rows, groups, rows["is_match"] == matching).collect()), key=str)
+
+    assert counted(status, ["status_csv", "status_api"], True) == [("Active", "active", 1), ("Liquidation", "liquidation", 1)]
+    assert counted(status, ["status_csv", "status_api"], False) == [
+        ("Active - Proposal to Strike off", "active", 1), ("Active", "active ", 1), ("Active", "dissolved", 1), ("Active", None, 1)
+    ]
+    assert counted(sic, ["sic_label"], True) == [("", 1), ("62012 - Software", 1), ("None Supplied", 2)]
+    assert counted(sic, ["sic_label", "sic_api_clean"], False) == [("01110 - Cereals", "1110", 1), ("62012 - Software", "70100", 1)]
+    first = reconcile.first_name_mismatches(checks.name_rows(register, live)).collect()
+    assert [(r["rank"], r["company_number"]) for r in first] == [(1, "00000002"), (2, "00000004"), (3, "00000006"), (4, "SC000003")]

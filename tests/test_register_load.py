@@ -197,3 +197,12 @@ def test_hot_repeated_key_lists_every_line(spark):
     expected = sorted(ln for ln in range(2, 302) if ln % 3 == 0)
     assert sorted(r["line_no"] for r in found) == expected
     assert {(r["company_number"], r["violation"]) for r in found} == {("00000042", "duplicate_key")}
+
+
+def test_column_profile(spark):
+    schema = "source_file string, line_no long, name string, town string"
+    rows = [("a", 1, "X", None), ("a", 1, "X", None), ("a", 2, "X", ""), ("a", 3, "éÉ ", " ")]
+    got = {r[0]: tuple(r)[1:] for r in conform.register_column_profile(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {"name": (3, 3, True, 2, 3), "town": (3, 1, False, 1, 1)}
+    empty = conform.register_column_profile(spark.createDataFrame([], schema)).collect()
+    assert sorted(map(tuple, empty)) == [("name", 0, 0, False, 0, None), ("town", 0, 0, False, 0, None)]

@@ -108,3 +108,16 @@ def test_new_checkpoint_continues_the_state(spark, scratch):
     got = {r["company_number"]: r["company_status"] for r in live.collect()}
     assert got == {"00000001": "open", "00000002": "active", "00000003": "active", "00000009": "active"}
     assert sorted(r["fetch_id"] for r in second.rejected().collect()) == [6, 10]
+
+
+def test_rejection_history_keeps_other_runs(spark, scratch):
+    schema = "run_id string, fetch_id long, company_number string, fetched_at timestamp, reason string"
+    old = ("run-1", 6, "00000002", T0 + dt.timedelta(minutes=50), "profile_http_status")
+    history = spark.createDataFrame([old, old, ("run-1", 1, "00000002", T0, "history_missing"), ("now", 77, "x", T0, "stale")], schema)
+    fetched = spark.createDataFrame([r for group in ARRIVALS for r in group], FETCH_SCHEMA)
+    store = TableStore(spark, scratch)
+    once = refresh.extend_rejection_history(store, history, fetched, "now")
+    expected = [("now", 6, 2), ("run-1", 1, 1), ("run-1", 6, 2)]
+    assert sorted((r["run_id"], r["fetch_id"], r["failure_no"]) for r in once.collect()) == expected
+    again = refresh.extend_rejection_history(store, once, fetched, "now")
+    assert sorted((r["run_id"], r["fetch_id"], r["failure_no"]) for r in again.collect()) == expected
