@@ -3,6 +3,8 @@
     python -m concord reconciliation_totals /data/register --master local[8]
     python -m concord reconcile_all /data/register --out /data/runs/totals.parquet
     python -m concord sql_comparison /data/register --sql my_comparison.sql
+    python -m concord reconcile_from_sql /data/register --reports /data/reports
+    python -m concord register_prefix_load /data/register -n 1000
     python -m concord --list
 """
 
@@ -67,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     try:
         result = names[args.query](spark, args.data_dir, **extra)
         if args.out:
-            result.write.mode("overwrite").parquet(args.out)
+            result.write.parquet(args.out)
         else:
             result.show(args.show, truncate=False)
     finally:

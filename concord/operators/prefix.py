@@ -57,27 +57,12 @@ def _ranked_prefix(df: DataFrame, order: list[Column | str], n: int) -> DataFram
 def prefix_cutoff(df: DataFrame, order: list[str], n: int, top_n_limit: int = TOP_N_LIMIT) -> tuple | None:
     """The ``n``-th smallest distinct value of the ``order`` columns, or None when there are fewer than ``n``.
 
-    Rows may repeat (copies of one line).  A top-k of just the ``order``
-    columns (a per-partition top-k, then one final top-k of at most ``k``
-    rows) is taken with k growing from ``n`` until it holds ``n`` distinct
-    values; only when copies crowd even a ``top_n_limit`` top-k are the
-    distinct values ranked with a shuffle.  The columns must not be NULL.
+    Rows may repeat (copies of one line).  Only these columns are shuffled, and
+    one row comes back.  The columns must not be NULL.
     """
-    narrow = df.select(*order)
-    k = n
-    while True:
-        top = [tuple(r) for r in narrow.orderBy(*order).limit(k).collect()]
-        distinct = sorted(set(top))
-        if len(distinct) >= n:
-            return distinct[n - 1]
-        if len(top) < k:
-            return None
-        if k >= top_n_limit:
-            break
-        k = min(k * 4, top_n_limit)
-    ranked = first_rows(narrow.distinct(), list(order), n, top_n_limit)
-    last = ranked.orderBy(*[F.col(c).desc() for c in order]).limit(1).collect()
-    return tuple(last[0]) if last and ranked.count() >= n else None
+    first = first_rows(df.select(*order).distinct(), list(order), n, top_n_limit)
+    found = first.agg(F.max(F.struct(*order)).alias("last"), F.count(F.lit(1)).alias("n")).first()
+    return tuple(found["last"]) if found["n"] >= n else None
 
 
 def up_to(order: list[str], cutoff: tuple) -> Column:

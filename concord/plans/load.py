@@ -22,7 +22,7 @@ from concord.operators.conform import (
     rows_per_key,
     typed_lines,
 )
-from concord.operators.prefix import TOP_N_LIMIT, first_rows, prefix_cutoff, up_to
+from concord.operators.prefix import prefix_cutoff, up_to
 from concord.schemas import REGISTER_COLUMNS
 from concord.session import shared_dir
 from concord.sinks.store import TableStore
@@ -82,18 +82,14 @@ def register_prefix_load(
     """Trial load of the first ``n`` distinct lines in (source_file, line_no) order; 0 or None loads all.
 
     Lines after the first ``n`` are never validated.  The position of the
-    ``n``-th distinct line is found from the two position columns alone
-    (bounded top-k passes), the raw lines up to it are kept by a map-side
-    filter, and the load's per-key aggregate absorbs copies -- so a trial
-    load never shuffles the whole delivery.  Beyond ``TOP_N_LIMIT`` lines the
-    distinct lines are ranked instead.
+    ``n``-th distinct line is found from the two position columns alone, the
+    raw lines up to it are kept by a map-side filter, and the load's per-key
+    aggregate absorbs copies -- so a trial load never shuffles whole lines of
+    the rest of the delivery.
     """
-    if n and n <= TOP_N_LIMIT:
-        cutoff = prefix_cutoff(rows, LINE, n)
-        kept = rows if cutoff is None else rows.where(up_to(LINE, cutoff))
-        return _load_lines(store, table, typed_lines(kept, na_tokens))
-    lines = conform_lines(rows, na_tokens)
-    return _load_lines(store, table, first_rows(lines, LINE, n))
+    cutoff = prefix_cutoff(rows, LINE, n) if n else None
+    kept = rows if cutoff is None else rows.where(up_to(LINE, cutoff))
+    return _load_lines(store, table, typed_lines(kept, na_tokens))
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

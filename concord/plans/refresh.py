@@ -27,9 +27,6 @@ REJECTED_TABLE = "rejected_fetches"
 REJECTION_HISTORY_TABLE = "rejected_fetch_history"
 REJECTION_COLUMNS = ["run_id", "fetch_id", KEY, "fetched_at", "reason"]
 TRIAL_KEYS = 20
-# Up to this many keys (a capped refresh), the key list is broadcast and the
-# landed attempts are filtered by it before any body is parsed.
-BROADCAST_KEYS_LIMIT = 1_000_000
 
 
 def stored_live(live: DataFrame) -> DataFrame:
@@ -64,15 +61,14 @@ def refresh_live_profiles(
     company's rejects make one skewed join partition, which adaptive
     execution splits.
 
-    ``max_keys`` is a caller-proven bound on the number of keys (a capped
-    refresh).  Within ``BROADCAST_KEYS_LIMIT`` the keys are broadcast and the
-    attempts of other companies are dropped map-side before parsing, so a
-    small refresh never parses the whole landing table.
+    ``max_keys`` marks a capped refresh: the attempts of other companies are
+    dropped before any body is parsed, so a small refresh never parses the
+    whole landing table.
     """
     store.reset(table, LIVE_SCHEMA)
     keys = keys.select(KEY)
-    if max_keys is not None and 0 < max_keys <= BROADCAST_KEYS_LIMIT:
-        fetches = fetches.join(F.broadcast(keys), KEY, "left_semi")
+    if max_keys:
+        fetches = fetches.join(keys, KEY, "left_semi")
     classified = compact_outcomes(fetches).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write(rejected_table, rejections(classified).join(keys, KEY, "left_semi"))
