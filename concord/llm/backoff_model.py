@@ -8,13 +8,12 @@ which is also the context of a text's first word.
   word's count.  What the discounts leave goes to the words never seen after it,
   in proportion to the lower order, so that the probabilities add up to 1.
 
-Counts are kept as Parquet tables and looked up with joins.  Only what every text
-needs travels to all workers: tokens and pairs that make up at least SHARE of the
-training tokens, which are 1 / SHARE at most.  Rarer words are one class in pairs;
-within the class each has its share by count.
+Counts are kept as Parquet tables and looked up with joins.  What most texts need
+travels to all workers: tokens and pairs that make up at least SHARE of the training
+tokens, which are 1 / SHARE at most.  That only saves lookups; scores don't depend on it.
 
 A text's score is summed in two steps.  First every token is scored as if its pair
-were unseen, which needs the common words alone.  Then each pair that was seen adds
+were unseen, which needs single words alone.  Then each pair that was seen adds
 the difference, which is a property of the pair and is stored with it.
 """
 
@@ -28,18 +27,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from concord.llm.texts import utf8, word_hashes
+from concord.llm.texts import mixed, utf8, word_hashes
 from concord.session import new_run_dir
 
 SHARE = 1 / 2_000_000
 DISCOUNTED = 5  # pairs seen more often keep their count
 BLOCK = 1 << 20  # tokens handled at once
 END = np.uint64(0)
-RARE = 0  # the class of words that are not common
+SIGN = np.uint64(1 << 63)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    """Batches in parts of about BLOCK tokens, with each token, the one before it, and the row of its text."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Batches in parts of about BLOCK tokens, with each token and the row of its text."""
     for batch in batches:
         first, held, tokens = 0, 0, []
         for number, text in enumerate(utf8(batch.column("text"))):
@@ -47,24 +46,30 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             tokens.append(np.append(word_hashes(words, len(words)), END))
             held += len(words) + 1
             if held >= BLOCK or number == batch.num_rows - 1:
-                token = np.concatenate(tokens)
                 rows = np.repeat(np.arange(len(tokens)), [len(t) for t in tokens])
-                yield batch.slice(first, len(tokens)), token, np.concatenate([[END], token[:-1]]).astype(np.uint64), rows
+                yield batch.slice(first, len(tokens)), np.concatenate(tokens), rows
                 first, held, tokens = number + 1, 0, []
 
 
-def _numbers(common: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """The place, from 1, of each token among the common ones, which are in order; RARE for others."""
-    at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-    return np.where(common[at] == tokens, at + 1, RARE).astype(np.int64)
-
-
 def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
-def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return (first << 32) | second
+def _codes(common: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code of the word before each token, and of the token.
+
+    Common words, which are in order, have their place from 1; the end token is the
+    first.  Other words have their hash as a negative number.
+    """
+    at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
+    codes = np.where(common[at] == tokens, at + 1, _signed(tokens | SIGN))
+    return np.append(1, codes[:-1]), codes
+
+
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for each pair of codes: both places, or a negative hash where a word is not common."""
+    hashes = mixed(mixed(first.view(np.uint64)) + second.view(np.uint64)) | SIGN
+    return np.where((first > 0) & (second > 0), (first << 32) | second, _signed(hashes))
 
 
 def _discounts(times: dict[int, int]) -> list[float]:
@@ -91,7 +96,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     folder = new_run_dir(spark, "backoff-model")
 
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, tokens, _, _ in _blocks(batches):
+        for _, tokens, _ in _blocks(batches):
             found, n = np.unique(tokens, return_counts=True)
             yield pa.record_batch([pa.array(_signed(found)), pa.array(n)], ["token", "n"])
 
@@ -109,96 +114,121 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, _ = common.value
-        for _, token, before, _ in _blocks(batches):
-            pairs, n = np.unique(_pair(_numbers(known, before), _numbers(known, token)), return_counts=True)
-            yield pa.record_batch([pa.array(pairs), pa.array(n)], ["pair", "n"])
-
-    training.select("text").mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.schema("pair long, n long").parquet(f"{folder}/pairs")
+        for _, tokens, _ in _blocks(batches):
+            first, second = _codes(known, tokens)
+            rare = (first < 0) | (second < 0)
+            pairs, n = np.unique(_pair_keys(first[~rare], second[~rare]), return_counts=True)
+            columns = [(pairs >> 32, first[rare]), (pairs & 0xFFFFFFFF, second[rare]), (n, np.ones(rare.sum(), np.int64))]
+            yield pa.record_batch([pa.array(np.concatenate(c)) for c in columns], ["first", "second", "n"])
+
+    training.select("text").mapInArrow(count_pairs, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.schema("first long, second long, n long").parquet(f"{folder}/pairs")
+    # Pairs with the count of their second word, where that isn't at hand everywhere.
+    rare = tokens.where(~is_common).select(F.col("token").bitwiseOR(F.lit(-(1 << 63))).alias("second"), F.col("n").alias("n_second"))
+    pairs.where("second < 0").join(rare, "second").select("first", "second", "n", "n_second").write.parquet(f"{folder}/rare-seconds")
+    rare_seconds = spark.read.schema("first long, second long, n long, n_second long").parquet(f"{folder}/rare-seconds")
+    counted = pairs.where("second > 0").withColumn("n_second", F.lit(0).cast("long")).union(rare_seconds)
 
-    # Probabilities of the lowest order, by number; those of the rare words together at 0.
     mass = total + distinct + 1
-    single = np.append(0.0, (counts[order] + 1) / mass)
-    single[RARE] = max(1 - single.sum(), 1 / mass)
     times = {r["n"]: r["times"] for r in pairs.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("times")).collect()}
     discounts = np.append(_discounts(times), 1.0)
-    known_single = spark.sparkContext.broadcast(single)
 
     def discounted(n: np.ndarray) -> np.ndarray:
         return n * discounts[np.minimum(n, DISCOUNTED + 1) - 1]
 
+    def lower(second: np.ndarray, n_second: np.ndarray) -> np.ndarray:
+        """The lowest order's probability of each word."""
+        _, known_counts = common.value
+        return (np.where(second > 0, known_counts[np.maximum(second, 1) - 1], n_second) + 1) / mass
+
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pair, n = batch.column("pair").to_numpy(), batch.column("n").to_numpy()
-            columns = [pair >> 32, n, discounted(n), known_single.value[pair & 0xFFFFFFFF]]
-            yield pa.record_batch([pa.array(c) for c in columns], ["first", "n", "kept", "lower"])
+            first, second, n, n_second = (c.to_numpy() for c in batch.columns)
+            yield pa.record_batch([pa.array(c) for c in (first, n, discounted(n), lower(second, n_second))], ["first", "n", "kept", "lower"])
 
-    sums = pairs.mapInArrow(weigh, "first long, n long, kept double, lower double").groupBy("first").agg(F.sum("n"), F.sum("kept"), F.sum("lower")).toPandas()
     # By first word: what a discounted count is divided by, and the weight of the lower order after it.
-    divide, backoff = np.ones(len(single)), np.ones(len(single))
-    first = sums["first"].to_numpy(np.int64)
-    n, kept, lower = (sums.iloc[:, i].to_numpy(float) for i in (1, 2, 3))
-    unseen = 1 - lower
-    over = np.where(n - kept > 1e-9 * n, n, n + 1)  # nothing discounted: one more count for what is unseen
-    over = np.where(unseen > 1e-12, over, kept)  # nothing unseen: all goes to the pairs
-    divide[first] = over
-    backoff[first] = np.where(unseen > 1e-12, (1 - kept / over) / np.maximum(unseen, 1e-12), 1.0)
-    rare_mass = single[RARE] * mass
-    model = spark.sparkContext.broadcast((np.log10(divide), np.log10(backoff), np.log10(single)))
+    n, kept, unseen = F.col("n"), F.col("kept"), 1 - F.col("lower")
+    over = (
+        F.when(unseen <= 1e-12, kept)  # nothing unseen: all goes to the pairs
+        .when(n - kept > 1e-9 * n, n)
+        .otherwise(n + 1)  # nothing discounted: one more count for what is unseen
+    )
+    (
+        counted.mapInArrow(weigh, "first long, n long, kept double, lower double")
+        .groupBy("first")
+        .agg(*(F.sum(c).alias(c) for c in ("n", "kept", "lower")))
+        .withColumn("over", over)
+        .select("first", "n", F.log10("over").alias("divide"), F.when(unseen > 1e-12, F.log10((1 - kept / F.col("over")) / unseen)).otherwise(0.0).alias("backoff"))
+        .write.parquet(f"{folder}/contexts")
+    )
+    contexts = spark.read.schema("first long, n long, divide double, backoff double").parquet(f"{folder}/contexts")
+    found = contexts.where("first > 0").toPandas()
+    divide, backoff = np.zeros((2, len(counts) + 1))  # by place; 0 stands for words that are not common
+    divide[found["first"].to_numpy(np.int64)] = found["divide"].to_numpy(float)
+    backoff[found["first"].to_numpy(np.int64)] = found["backoff"].to_numpy(float)
+    model = spark.sparkContext.broadcast((np.append(0, np.log10(counts[order] + 1)), divide, backoff))
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_divide, log_backoff, log_single = model.value
+        """What each pair adds to a score that took it as unseen; ``weight`` is that of first words that are not common."""
+        _, divide, backoff = model.value
         for batch in batches:
-            pair, n = batch.column("pair").to_numpy(), batch.column("n").to_numpy()
-            before, token = pair >> 32, pair & 0xFFFFFFFF
-            more = np.log10(discounted(n)) - log_divide[before] - log_backoff[before] - log_single[token]
-            yield pa.record_batch([batch.column("pair"), batch.column("n"), pa.array(more)], ["key", "n", "more"])
-
-    gains = pairs.mapInArrow(seen, "key long, n long, more double")
-    often = gains.where(F.col("n") >= SHARE * total).toPandas().sort_values("key")
+            first, second, n, n_second, weight = (c.to_numpy() for c in batch.columns)
+            place = np.maximum(first, 0)
+            more = np.log10(discounted(n)) - weight - divide[place] - backoff[place] - np.log10(lower(second, n_second))
+            yield pa.record_batch([pa.array(_pair_keys(first, second)), pa.array(more)], ["key", "more"])
+
+    # A frequent pair has two common words.
+    is_frequent = F.col("n") >= SHARE * total
+    after_common = counted.where("first > 0").withColumn("weight", F.lit(0.0))
+    after_rare = counted.where("first < 0").join(contexts.where("first < 0").select("first", (F.col("divide") + F.col("backoff")).alias("weight")), "first")
+    often = after_common.where(is_frequent).mapInArrow(seen, "key long, more double").toPandas().sort_values("key")
     frequent = spark.sparkContext.broadcast((often["key"].to_numpy(np.int64), often["more"].to_numpy(float)))
+    less_often = after_common.where(~is_frequent).union(after_rare).mapInArrow(seen, "key long, more double")
 
     def at_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's sums over common words and frequent pairs, every other pair taken as unseen."""
-        _, log_backoff, log_single = model.value
+        """Each text's sums over common words and frequent pairs."""
+        log_counts, _, backoff = model.value
         keys, more = frequent.value
         known, known_counts = common.value
-        for batch, token, before, rows in _blocks(batches):
+        for batch, tokens, rows in _blocks(batches):
             count = lambda weights: np.bincount(rows, weights, batch.num_rows)
-            one, two = _numbers(known, token), _numbers(known, before)
-            base = np.append(0, np.log10(known_counts + 1))[one]
-            score = log_backoff[two] + log_single[one]
+            first, second = _codes(known, tokens)
+            place = np.maximum(second, 0)
+            base = log_counts[place]
+            score = base + backoff[place]  # each token is also what another one follows
             if len(keys):
-                pair = _pair(two, one)
+                pair = _pair_keys(first, second)
                 at = np.minimum(np.searchsorted(keys, pair), len(keys) - 1)
                 score = score + np.where(keys[at] == pair, more[at], 0)
-            has = np.append(0, known_counts > 0)[one]
-            columns = [count(None).astype(np.int64), count(one == RARE).astype(np.int64), count(has).astype(np.int64), count(base), count(score)]
-            yield pa.record_batch([batch.column("doc_id"), batch.column("row"), *map(pa.array, columns)], ["doc_id", "row", "n_tokens", "n_rare", "n_common", "base", "score"])
+            has = np.append(0, known_counts > 0)[place]
+            columns = [count(None).astype(np.int64), count(has).astype(np.int64), count(base), count(score)]
+            yield pa.record_batch([batch.column("doc_id"), batch.column("row"), *map(pa.array, columns)], ["doc_id", "row", "n_tokens", "n_common", "base", "score"])
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's rare words (as odd numbers) and less frequent pairs (as even ones), to be looked up."""
+        """Each text's other words (their hashes, from 1 << 62) and pairs, to be looked up."""
         keys, _ = frequent.value
         known, _ = common.value
-        for batch, token, before, rows in _blocks(batches):
-            one, two = _numbers(known, token), _numbers(known, before)
-            pair = _pair(two, one)
+        for batch, tokens, rows in _blocks(batches):
+            first, second = _codes(known, tokens)
+            pair = _pair_keys(first, second)
             at = np.minimum(np.searchsorted(keys, pair), len(keys) - 1)
             less = keys[at] != pair if len(keys) else np.ones(len(pair), bool)
-            wanted = np.concatenate([_signed(token[one == RARE]) | 1, pair[less] << 1])
-            of = np.concatenate([rows[one == RARE], rows[less]])
+            rare = second < 0
+            wanted = np.concatenate([_signed(second[rare].view(np.uint64) >> np.uint64(1)), pair[less]])
+            of = np.concatenate([rows[rare], rows[less]])
             yield pa.record_batch([batch.column("row").take(pa.array(of)), pa.array(wanted)], ["row", "key"])
 
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    summed = keyed.mapInArrow(at_least, f"doc_id {id_type}, row long, n_tokens long, n_rare long, n_common long, base double, score double")
-    rare = tokens.where(~is_common).select(F.col("token").bitwiseOR(F.lit(1)).alias("key"), F.log10(F.col("n") + 1).alias("more"), F.lit(1).alias("known"))
-    table = rare.union(gains.where(F.col("n") < SHARE * total).select(F.shiftleft("key", 1).alias("key"), "more", F.lit(0).alias("known")))
+    summed = keyed.mapInArrow(at_least, f"doc_id {id_type}, row long, n_tokens long, n_common long, base double, score double")
+    log_count = F.log10(F.col("n") + 1)
+    rare_words = contexts.where("first < 0").select(F.shiftrightunsigned("first", 1).alias("key"), (log_count + F.col("backoff")).alias("more"), log_count.alias("word"))
+    table = rare_words.union(less_often.select("key", "more", F.lit(0.0).alias("word")))
     looked_up = (
         keyed.select("row", "text").mapInArrow(others, "row long, key long")
         .join(table, "key")
         .groupBy("row")
-        .agg(F.sum("known").alias("known"), F.sum(F.col("more") * F.col("known")).alias("words"), F.sum("more").alias("more"))
+        .agg(F.count_if(F.col("word") > 0).alias("known"), F.sum("word").alias("words"), F.sum("more").alias("more"))
     )
     copies = F.count("*").over(Window.partitionBy("row"))
     found_in = lambda name: F.coalesce(F.col(name) / F.col("copies"), F.lit(0.0))
@@ -211,6 +241,6 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             (F.col("n_common") + found_in("known").cast("long")).alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
             (F.col("base") + found_in("words") - F.col("n_tokens") * math.log10(mass)).alias("base_score"),
-            (F.col("score") + found_in("more") - F.col("n_rare") * math.log10(rare_mass)).alias("score"),
+            (F.col("score") + found_in("more") - F.col("n_tokens") * math.log10(mass)).alias("score"),
         )
     )

@@ -271,6 +271,31 @@ def test_backoff_probabilities_add_up(spark, monkeypatch, share):
     assert p[0] + (one / ends).sum() == pytest.approx(1)  # what a text can begin with
 
 
+@pytest.mark.parametrize("share", [backoff_model.SHARE, 1 / 300, 1])
+def test_backoff_scores_rare_pairs(docs, monkeypatch, share):
+    """Every pair has its own count, whichever words and pairs count as common."""
+    monkeypatch.setattr(backoff_model, "SHARE", share)
+    tokens = {i: [None, *(text or "").encode().lower().split(), None] for i, text in TEXTS.items()}
+    counts = Counter(t for i, found in tokens.items() if i % 3 for t in found[1:])
+    pairs = Counter(p for i, found in tokens.items() if i % 3 for p in zip(found, found[1:]))
+    mass, discounts = sum(counts.values()) + len(counts) + 1, backoff_model._discounts(Counter(pairs.values()))
+    kept = {p: n * discounts[n - 1] if n <= len(discounts) else n for p, n in pairs.items()}
+    left, unseen = Counter(counts), dict.fromkeys(counts, 1.0)
+    for (a, b), n in kept.items():
+        left[a] -= n
+        unseen[a] -= (counts[b] + 1) / mass
+    over = {a: n if left[a] > 1e-9 * n else n + 1 for a, n in counts.items()}
+
+    def p(a, b):
+        if (a, b) in kept:
+            return kept[a, b] / over[a]
+        return (counts[b] + 1) / mass * ((left[a] + over[a] - counts[a]) / over[a] / unseen[a] if a in counts else 1)
+
+    got = by_id(backoff_model.score_texts(docs, docs.where("doc_id % 3 <> 0")))
+    for i, found in tokens.items():
+        assert got[i]["score"] == pytest.approx(sum(math.log10(p(a, b)) for a, b in zip(found, found[1:])))
+
+
 def test_toxicity(spark, none):
     # Invented texts: two made-up insults mark the toxic ones.
     def text(i):
