@@ -22,10 +22,10 @@ SYMBOLS = r"[#*$%&|<>]"
 REPEATED = 8  # words in a window that counts as repeated when found twice
 LEAST_WORDS = 20
 MOST_REPEATED = 30  # percent of words in repeated windows
-BUCKETS = 1 << 14
+BUCKETS = 1 << 18
 PRIOR = 20  # counts of each bucket taken to be split like the whole, so that few counts weigh little
 TRUST = 20_000  # trusted documents that the model counts, at most
-LEAST_SCORE = -0.12
+LEAST_SCORE = -0.15  # good texts that the model hasn't counted as trusted score down to about -0.14
 REPORT = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"]
 SCALE = 1_000_000  # weights are whole millionths, so sums don't depend on their order
 

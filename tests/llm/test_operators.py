@@ -188,6 +188,19 @@ def test_quality_rejects_other_wording(spark):
     assert kept == set(range(60))
 
 
+def test_quality_rejects_symbols_in_a_minority_language(spark):
+    # Both languages are invented, and so are the texts with symbols put in for the test.
+    rng = random.Random(11)
+    common = ["".join(rng.choices("abcdefgh", k=7)) for _ in range(20_000)]
+    rows = [(i, " ".join(rng.choices(common, k=300))) for i in range(600)]
+    rows += [(1000 + i, " ".join(rng.choices(VOCABULARY, k=100)).upper()) for i in range(40)]
+    good = {i for i, _ in rows}
+    rows += [(2000 + i, re.sub(r"(\w+)", lambda m: m[0] + rng.choice(["***", "&&&", ",$$$", "###"]), " ".join(rng.choices(VOCABULARY, k=100)).upper())) for i in range(40)]
+    trusted = spark.createDataFrame([(i,) for i in good if i % 2 == 0], "doc_id long")
+    report = quality.quality_report(spark.createDataFrame(rows, "doc_id long, text string"), trusted)
+    assert {r["doc_id"] for r in report.where("kept").collect()} == good
+
+
 @pytest.mark.parametrize("block", [near_duplicates.LIST_BLOCK, 3])
 def test_near_duplicates(spark, docs, none, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "LIST_BLOCK", block)
