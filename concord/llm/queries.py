@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,13 @@ from concord.llm import (
     backoff_model,
     decontaminate,
     licenses,
+    merkle,
     mixing,
     near_duplicates,
     quality,
     repeated_passages,
+    repeated_strings,
+    spelling,
     token_counts,
     token_files,
     toxicity,
@@ -89,3 +93,23 @@ def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scores = backoff_model.score_texts(documents, documents.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document's bytes without the long strings that occur more than once."""
+    kept = repeated_strings.remove_repeated_strings(_table(spark, data_dir, "documents"))
+    return kept.selectExpr("doc_id", "n_bytes", "n_removed", "n_spans", "sha2(kept, 256) AS kept_sha256")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every longer word with the far more frequent one that it may misspell, after a known share of words lost a letter."""
+    return spelling.spelling_variants(spelling.count_words(_table(spark, data_dir, "documents"), lose_one_in=31))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proof for every document that it belongs to the dataset; a third of them arrive in lower case."""
+    documents = _table(spark, data_dir, "documents")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    received = {"text": F.when(tampered, lowered).otherwise(F.col("text"))}
+    return merkle.manifest(documents, ["doc_id", "source", "lang", "n_chars", "text"], "lang", "doc_id", received)
