@@ -100,24 +100,22 @@ def witnessed(
     turns the trees' own roots (tree, place, leaf) into the same rows with the
     witness and root of a higher tree; without it, each tree stands alone.
     """
-    size = FANOUT**block_levels
-    # Trees of one block end where one node is left; blocks of larger trees all have the same height.
-    large = leaves.groupBy("tree").agg((F.max("place") >= size).alias("_large"))
-    rows = leaves.join(large, "tree").withColumn("_block", F.floor(F.col("place") / size))
+    rows = leaves.withColumn("_block", F.floor(F.col("place") / FANOUT**block_levels))
     block = ["tree", "_block"]
 
     def appended(table: pa.Table) -> tuple[Appender, str]:
         tree = Appender()
         for leaf in table.column("leaf").to_pylist():
             tree.append(leaf)
-        return tree, tree.root(block_levels if table.column("_large")[0].as_py() else None)
+        # A first block ends where one node is left: it is full, or the only one. Later blocks are as high as full ones.
+        return tree, tree.root(block_levels if table.column("_block")[0].as_py() else None)
 
     def block_root(table: pa.Table) -> pa.Table:
         _, root = appended(table.sort_by("place"))
         return table.slice(0, 1).select(block).append_column("leaf", pa.array([root]))
 
     tree_type = leaves.schema["tree"].dataType.simpleString()
-    roots = rows.select(*block, "place", "leaf", "_large").groupBy(*block).applyInArrow(block_root, f"tree {tree_type}, _block long, leaf string")
+    roots = rows.select(*block, "place", "leaf").groupBy(*block).applyInArrow(block_root, f"tree {tree_type}, _block long, leaf string")
     roots = checkpointed(roots.withColumnRenamed("_block", "place"))
     if not roots.where("place > 0").isEmpty():
         higher = witnessed(roots, above, block_levels=block_levels)
@@ -131,13 +129,13 @@ def witnessed(
         table = table.sort_by("place")
         tree, _ = appended(table)
         rest = [(step["left"], step["right"]) for step in shared.column("witness")[0].as_py()]
-        out = finish(table.drop_columns(["_block", "_large"]), [witness + rest for witness in tree.witnesses])
+        out = finish(table.drop_columns(["_block"]), [witness + rest for witness in tree.witnesses])
         for name in ("subroot", "root"):
             out = out.append_column(name, pa.repeat(shared.column(name)[0], len(table)))
         return out
 
     schema = T.StructType([*leaves.schema, *T._parse_datatype_string(f"{added}, subroot string, root string")])
-    return rows.select(*leaves.columns, "_block", "_large").groupBy(*block).cogroup(higher.groupBy(*block)).applyInArrow(extended, schema)
+    return rows.groupBy(*block).cogroup(higher.groupBy(*block)).applyInArrow(extended, schema)
 
 
 def _in_one_tree(subroots: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from concord.session import shared_dir
+from concord.session import new_run_dir, shared_dir
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -14,6 +14,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows, written to a new Parquet folder in the session's shared folder and read from there."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_running_total(rows: DataFrame, value: str, order: list[Column], groups: list[str] | None = None) -> DataFrame:
     """``rows`` plus ``before``: the total of ``value`` over the earlier rows of the same group.
 

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concord.llm.running import checkpointed
+from concord.llm.running import stored
 from concord.llm.texts import mixed, utf8
 
 LEAST_LETTERS = 7
@@ -78,76 +78,82 @@ def count_words(docs: DataFrame, least_letters: int = LEAST_LETTERS, lose_one_in
     return texts.mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _paths(word: str, backwards: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The steps of a word's letters, its nodes, and its nodes with every letter one place earlier."""
-    letters = np.frombuffer((word[::-1] if backwards else word).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    places = np.arange(1 + len(letters), dtype=np.uint64) * np.uint64(2) + np.uint64(backwards)
-    steps, earlier = (mixed(mixed(letters + p * _PLACE) + p) for p in (places[1:], places[:-1]))
-    start = np.zeros(1, np.uint64)
-    return steps, *(np.concatenate([start, np.bitwise_xor.accumulate(s)]) for s in (steps, earlier))
+class Paths:
+    """The ways of many words through the trie, as flat arrays over all their letters."""
 
+    def __init__(self, words: pa.Array, backwards: bool) -> None:
+        texts = [w[::-1] for w in words.to_pylist()] if backwards else words.to_pylist()
+        self.lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        self.first = np.cumsum(self.lengths) - self.lengths
+        self.word = np.repeat(np.arange(len(texts)), self.lengths)
+        self.place = np.arange(len(self.word)) - self.first[self.word]
+        letters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        seed = self.place.astype(np.uint64) * np.uint64(2) + np.uint64(backwards)
+        self.steps, earlier = (mixed(mixed(letters + s * _PLACE) + s) for s in (seed, seed - np.uint64(2)))
+        none = np.zeros(1, np.uint64)
+        self.total, self.total_earlier = (np.concatenate([none, np.bitwise_xor.accumulate(x)]) for x in (self.steps, earlier))
+        self.nodes = self.total[:-1] ^ self.total[self.first[self.word]]  # before each letter
+        self.ends = self.total[self.first + self.lengths] ^ self.total[self.first]
+        self.late = np.flatnonzero(self.place >= (self.lengths[self.word] + backwards) // 2)
 
-def _ahead(nodes: np.ndarray, at: int) -> np.ndarray:
-    """What leads from a place to the end of a word in levels of 1, 2, 4 and more letters."""
-    stops = [at]
-    while stops[-1] < len(nodes) - 1:
-        stops.append(min(2 * stops[-1] - at + 1, len(nodes) - 1))
-    return nodes[stops[1:]] ^ nodes[stops[:-1]]
+    def ahead(self, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What leads from behind each late letter to its word's end, in levels of 1, 2, 4 and more letters; and how many levels."""
+        rest = (self.lengths[self.word] - self.place - 1)[self.late]
+        levels = np.ceil(np.log2(rest + 1)).astype(np.int64)
+        of = np.repeat(np.arange(len(rest)), levels)
+        level = np.arange(len(of)) - (np.cumsum(levels) - levels)[of]
+        start, stop = ((1 << level) - 1, np.minimum((2 << level) - 1, rest[of]))
+        behind = self.late[of] + 1
+        return total[behind + start] ^ total[behind + stop], levels
+
+
+def _signed(values: np.ndarray) -> pa.Array:
+    return pa.array(values.view(np.int64))
 
 
 def neighbours(words: DataFrame) -> DataFrame:
     """(word, near): all pairs of distinct ``words`` (word) that are one edit apart, both ways round."""
-    named = checkpointed(words.select("word", F.monotonically_increasing_id().alias("id")))
-    signed = lambda values, kind: pa.array(np.array(values, np.uint64).view(np.int64), kind)
+    named = stored(words.select("word", F.monotonically_increasing_id().alias("id")), "vocabulary")
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for backwards in (False, True):
-                ids, nodes, steps, last = [], [], [], []
-                for number, word in zip(batch.column("id").to_pylist(), batch.column("word").to_pylist()):
-                    step, node, _ = _paths(word, backwards)
-                    ids.append(np.full(len(step), number))
-                    nodes.append(node[:-1])
-                    steps.append(step)
-                    last.append(np.arange(len(step)) == len(step) - 1)
-                if ids:
-                    columns = [signed(np.concatenate(x), pa.int64()) for x in (nodes, steps)]
-                    yield pa.record_batch([pa.array(np.concatenate(ids)), *columns, pa.array(np.concatenate(last))], ["id", "node", "step", "last"])
+                paths = Paths(batch.column("word"), backwards)
+                late = np.flatnonzero(paths.place >= paths.lengths[paths.word] // 2)
+                yield pa.record_batch([_signed(paths.nodes[late]), _signed(paths.steps[late])], ["node", "step"])
+
+    def last_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for backwards in (False, True):
+                yield pa.record_batch([_signed(Paths(batch.column("word"), backwards).ends), batch.column("id")], ["node", "near"])
 
     def edited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for backwards in (False, True):
-                ids, nodes, own, ahead = [], [], [], []
-                for number, word in zip(batch.column("id").to_pylist(), batch.column("word").to_pylist()):
-                    steps, path, earlier = _paths(word, backwards)
-                    middle = (len(word) + backwards) // 2
-                    for at in range(middle, len(word)):
-                        ids += [number, number]
-                        nodes += [path[at], path[at]]
-                        own += [steps[at], 0]  # 0: the letter is left out
-                        ahead += [_ahead(path, at + 1), _ahead(earlier, at + 1)]
-                if ids:
-                    ends = pa.array(np.cumsum([0, *map(len, ahead)]), pa.int32())
-                    levels = pa.ListArray.from_arrays(ends, signed(np.concatenate(ahead), pa.int64()))
-                    yield pa.record_batch([pa.array(ids, pa.int64()), signed(nodes, pa.int64()), signed(own, pa.int64()), levels], ["id", "node", "own", "ahead"])
-
-    paths = checkpointed(named.mapInArrow(edges, "id long, node long, step long, last boolean"))
-    trie = paths.select("node", "step").distinct()
+                paths = Paths(batch.column("word"), backwards)
+                ids, nodes = batch.column("id").take(pa.array(paths.word[paths.late])), _signed(paths.nodes[paths.late])
+                for total, own in ((paths.total, paths.steps[paths.late]), (paths.total_earlier, np.zeros(len(paths.late), np.uint64))):
+                    ahead, levels = paths.ahead(total)
+                    lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(levels)]), pa.int32()), _signed(ahead))
+                    yield pa.record_batch([ids, nodes, _signed(own), lists], ["id", "node", "own", "ahead"])
+
+    trie = stored(named.mapInArrow(edges, "node long, step long").distinct(), "trie")
     child = F.col("node").bitwiseXOR(F.col("step"))
     nodes = trie.select(child.alias("node"))
-    ends = paths.where("last").select(child.alias("node"), F.col("id").alias("near"))
+    ends = named.mapInArrow(last_nodes, "node long, near long")
 
     starts = named.mapInArrow(edited, "id long, node long, own long, ahead array<long>")
     replaced = starts.where("own <> 0").join(trie, "node").where("step <> own").select("id", child.alias("node"), "ahead")
-    frontier = checkpointed(replaced.union(starts.where("own = 0").select("id", "node", "ahead")))
+    frontier = replaced.union(starts.where("own = 0").select("id", "node", "ahead"))  # 0: the letter is left out
     found = []
-    while not frontier.isEmpty():
-        found.append(frontier.where("size(ahead) = 0").join(ends, "node").select("id", "near"))
+    while True:
         further = frontier.where("size(ahead) > 0").select("id", F.col("node").bitwiseXOR(F.col("ahead")[0]).alias("node"), F.expr("slice(ahead, 2, size(ahead))").alias("ahead"))
-        frontier = checkpointed(further.join(nodes, "node", "left_semi"))
-    if not found:
-        return words.sparkSession.createDataFrame([], "word string, near string")
-    one_way = reduce(DataFrame.union, found).where("id <> near")
+        arrived = frontier.where("size(ahead) = 0").join(ends, "node").select("id", "near")
+        found.append(stored(arrived.where("id <> near"), "neighbours"))
+        frontier = stored(further.join(nodes, "node", "left_semi"), "frontier")
+        if frontier.isEmpty():
+            break
+    one_way = reduce(DataFrame.union, found)
     both = one_way.union(one_way.select("near", "id")).distinct()
     texts = named.select(F.col("id").alias("near"), F.col("word").alias("near_word"))
     pairs = both.join(named, "id").join(texts, "near").select("word", F.col("near_word").alias("near"))
@@ -162,20 +168,21 @@ def spelling_variants(counts: DataFrame, least_times: int = LEAST_TIMES, more_fr
     ``more_frequent`` times as frequent as the word.  ``root`` is where a chain of
     forms ends; a word without a form is its own root.
     """
-    words = checkpointed(counts.where(F.col("n") >= least_times).select("word", "n"))
+    words = stored(counts.where(F.col("n") >= least_times).select("word", "n"), "words")
     near_counts = words.select(F.col("word").alias("near"), F.col("n").alias("near_n"))
     best = neighbours(words).join(near_counts, "near").groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     is_form = -F.col("best.less") >= more_frequent * F.col("n")
-    rows = checkpointed(
+    rows = stored(
         words.join(best, "word", "left").select(
             "word", F.when(is_form, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(is_form, -F.col("best.less")).alias("form_n")
-        )
+        ),
+        "forms",
     )
     # Each round doubles the part of a chain that is known; a form is more frequent, so chains end.
     roots = rows.where("form IS NOT NULL").select("word", F.col("form").alias("root"))
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        roots = checkpointed(roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")))
+        roots = stored(roots.join(further, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "roots")
         if roots.where("moved").isEmpty():
             break
         roots = roots.drop("moved")
