@@ -1,11 +1,12 @@
 """Token counts of texts, for length limits and training budgets.
 
 Encoding is the cost, so it is done once for each fragment: a text is cut where
-white space follows other text, and where an ASCII letter ends a word.  A BPE
-tokenizer that treats runs of letters as words never joins tokens across such a
-place, so the lengths of a text's fragments add up to the text's own length.
-Plain words not met before go straight to the tokenizer's BPE model; other new
-fragments are encoded in batches of equal bytes.
+white space follows other text, and where the ASCII letters that begin a word end.
+A BPE tokenizer that treats runs of letters as words never joins tokens across such
+a place, so the lengths of a text's fragments add up to the text's own length.
+The texts of a batch are cut and their distinct fragments found by array
+operations.  Plain words not met before go straight to the tokenizer's BPE model;
+other new fragments are encoded in batches of equal bytes.
 """
 
 from __future__ import annotations
@@ -16,37 +17,69 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-# Unicode's white space, as the tokenizers' patterns understand \s.
-SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-UNBROKEN = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")  # for texts with special tokens, whose letters are no words
-FRAGMENT = re.compile(f"[{SPACE}]*[A-Za-z]++(?![^\\x00-\\x7f])|{UNBROKEN.pattern}")
 WORD = re.compile("([ \n]?)([A-Za-z]+)")
-CUT = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
 
-PIECE_CHARS = 1 << 20  # texts beyond this are read in pieces, cut at safe places
+PART_BYTES = 32 << 20  # text cut at once; longer texts are parts of their own
 BATCH_BYTES = 1 << 18  # text handed to the tokenizer at once
-KEPT_FRAGMENTS = 500_000  # remembered in each Python worker; then it starts afresh
+KEPT_FRAGMENTS = 1_000_000  # remembered in each Python worker; then it starts afresh
 
+_SPACE, _LETTER, _OTHER, _HIGH = 0, 1, 2, 3
+_KINDS = np.array([_SPACE if b in b" \t\n\v\f\r" else _LETTER if chr(b).isalpha() and b < 128 else _OTHER if b < 128 else _HIGH for b in range(256)], np.uint8)
 
-def pieces(text: str) -> Iterator[str]:
-    """The text in pieces of about PIECE_CHARS, cut only between a non-space and a space."""
+
+def parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in slices of at most PART_BYTES each, longer ones alone."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
-    while len(text) - start > PIECE_CHARS and (cut := CUT.search(text, start + PIECE_CHARS)):
-        yield text[start : cut.start()]
-        start = cut.start()
-    yield text[start:]
+    while start < len(texts):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PART_BYTES, "right")))
+        yield texts.slice(start, stop - start)
+        start = stop
+
 
+def fragments(texts: pa.Array, whole_words: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The fragments of all ``texts`` in a row, and how many come before each text's first and after the last.
 
-def balanced(fragments: Iterable[str], size: int = BATCH_BYTES) -> Iterator[list[str]]:
-    """The fragments in batches of about ``size`` characters each."""
+    Texts in ``whole_words`` are cut at white space only.  White space is ASCII
+    here; beside a character of which it isn't sure, a text isn't cut.
+    """
+    texts = texts.cast(pa.large_binary())
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+    ends = ends - ends[0]
+    cuts = np.zeros(len(data) + 1, bool)
+    if len(data):
+        kinds = _KINDS[data]
+        letter = kinds == _LETTER
+        # Two-byte characters from U+00C0 on are no white space.
+        sure = (kinds == _LETTER) | (kinds == _OTHER)
+        sure[1:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
+        cuts[1:-1] = (kinds[1:] == _SPACE) & sure[:-1]
+        fresh = np.zeros(len(data) + 1, bool)
+        fresh[ends] = True
+        first = np.flatnonzero(letter & (fresh[:-1] | np.concatenate([[True], ~letter[:-1]])))
+        end = np.flatnonzero(letter & (fresh[1:] | np.concatenate([~letter[1:], [True]]))) + 1
+        begins = fresh[first] | (kinds[first - 1] == _SPACE)
+        followed = np.append(kinds, _OTHER)[end] == _OTHER
+        end = end[begins & followed]
+        cuts[end[~whole_words[np.searchsorted(ends, end - 1, "right") - 1]]] = True
+    cuts[ends] = True
+    offsets = np.flatnonzero(cuts)
+    found = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
+    return found.dictionary_encode(), np.searchsorted(offsets, ends)
+
+
+def balanced(texts: Iterable[str], size: int = BATCH_BYTES) -> Iterator[list[str]]:
+    """The texts in batches of about ``size`` bytes each."""
     batch, total = [], 0
-    for fragment in fragments:
-        batch.append(fragment)
-        total += len(fragment)
+    for text in texts:
+        batch.append(text)
+        total += len(text.encode())
         if total >= size:
             yield batch
             batch, total = [], 0
@@ -88,15 +121,17 @@ class Remembered(dict):
             encoded = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
             self.update((fragment, self.result(found.ids)) for fragment, found in zip(batch, encoded))
 
-    def of(self, text: str) -> Iterator:
-        """The results of the text's fragments, in order."""
-        cut = UNBROKEN if any(token in text for token in self.special) else FRAGMENT
-        for piece in pieces(text):
-            fragments = cut.findall(piece)
-            if len(self) > KEPT_FRAGMENTS:
-                self.clear()
-            self._learn(f for f in set(fragments) if f not in self)
-            yield from map(self.__getitem__, fragments)
+    def of(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
+        """The results of the texts' distinct fragments, which of them follow each other, and where each text begins and ends."""
+        special = np.zeros(len(texts), bool)
+        if self.special:  # letters beside special tokens may be part of them
+            special = pc.match_substring_regex(texts, "|".join(map(re.escape, self.special))).to_numpy(zero_copy_only=False)
+        found, ends = fragments(texts, special)
+        distinct = found.dictionary.cast(pa.large_string()).to_pylist()
+        if len(self) > KEPT_FRAGMENTS:
+            self.clear()
+        self._learn([f for f in distinct if f not in self])
+        return [self[f] for f in distinct], found.indices.to_numpy(), ends
 
 
 @lru_cache(maxsize=2)
@@ -119,8 +154,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> Dat
         lengths = remembered(tokenizer_json, len)
         for batch in batches:
             texts = batch.column("text").fill_null("")
-            totals = [sum(lengths.of(text.as_py())) for text in texts]
-            columns = [batch.column("doc_id"), pc.binary_length(texts).cast(pa.int64()), pa.array(totals, pa.int64())]
+            totals = [np.empty(0, np.int64)]
+            for part in parts(texts):
+                found, order, ends = lengths.of(part)
+                totals.append(np.diff(np.concatenate([[0], np.cumsum(np.array(found, np.int64)[order])])[ends]))
+            columns = [batch.column("doc_id"), pc.binary_length(texts).cast(pa.int64()), pa.array(np.concatenate(totals))]
             yield pa.record_batch(columns, ["doc_id", "n_bytes", "n_tokens"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_tokens long"

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.llm.running import with_running_total
-from concord.llm.token_counts import remembered
+from concord.llm.token_counts import parts, remembered
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -29,7 +29,6 @@ ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
-FLUSH_IDS = 1 << 22  # ids held in a Python worker before they go back to Spark
 
 
 def id_bytes(ids: list[int]) -> bytes:
@@ -43,27 +42,22 @@ def encode(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     never span white space, read on the driver.  A null text has only the end id.
     """
     tokenizer_json = Path(tokenizer_file).read_text(encoding="utf-8")
-    end = np.array([end_id], "<i4").tobytes()
-
-    def rows(names: list, ids: list[bytes], kind: pa.DataType) -> pa.RecordBatch:
-        sizes = np.array([len(x) // 4 for x in ids], np.int64)
-        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-        values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-        return pa.record_batch([pa.array(names, kind), pa.array(sizes), pa.ListArray.from_arrays(offsets, values)], ["doc_id", "n_tokens", "ids"])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = remembered(tokenizer_json, id_bytes)
         for batch in batches:
-            kind, names, ids, held = batch.column("doc_id").type, [], [], 0
-            for name, text in zip(batch.column("doc_id"), batch.column("text")):
-                names.append(name.as_py())
-                ids.append(b"".join(ids_of.of(text.as_py() or "")) + end)
-                held += len(ids[-1]) // 4
-                if held >= FLUSH_IDS:
-                    yield rows(names, ids, kind)
-                    names, ids, held = [], [], 0
-            if names:
-                yield rows(names, ids, kind)
+            first = 0
+            for part in parts(batch.column("text").fill_null("")):
+                found, order, ends = ids_of.of(part)
+                starts = np.cumsum([0, *map(len, found)]) // 4
+                pieces = pa.LargeListArray.from_arrays(pa.array(starts), pa.array(np.frombuffer(b"".join(found), "<i4")))
+                ids = pieces.take(pa.array(order)).flatten().to_numpy()
+                ends = np.concatenate([[0], np.cumsum(np.diff(starts)[order])])[ends]
+                ids = np.insert(ids, ends[1:], end_id)
+                ends += np.arange(len(ends))
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+                yield pa.record_batch([batch.column("doc_id").slice(first, len(part)), pa.array(np.diff(ends)), lists], ["doc_id", "n_tokens", "ids"])
+                first += len(part)
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids array<int>"
     return docs.select("doc_id", "text").mapInArrow(encoded, schema)

@@ -158,7 +158,7 @@ def test_token_files_read_back(spark, docs, none, scratch):
 def test_token_counts(docs, none, monkeypatch):
     from tokenizers import Tokenizer
 
-    monkeypatch.setattr(token_counts, "PIECE_CHARS", 1000)
+    monkeypatch.setattr(token_counts, "PART_BYTES", 1000)
     got, encoder = by_id(token_counts.count_tokens(docs, tokenizer("byte_bpe_50k.json"), 100)), Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
     for i, text in TEXTS.items():
         n = len(encoder.encode(text or "", add_special_tokens=False).ids)
