@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concord.llm.running import checkpointed
+from concord.llm.running import stored
 from concord.llm.texts import mixed, utf8, window_hashes, word_hashes
 
 WINDOW = 35
@@ -98,8 +98,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, edge: int = EDGE) -> D
         .where("n > 1")
         .select("edge", "from_one", "to_one")
     )
-    on_paths = checkpointed(
-        edges.select(*KEY, "at", "edge").join(repeated, "edge").groupBy(*KEY).agg(F.collect_list(F.struct("at", "from_one", "to_one")).alias("edges"))
+    on_paths = stored(
+        edges.select(*KEY, "at", "edge").join(repeated, "edge").groupBy(*KEY).agg(F.collect_list(F.struct("at", "from_one", "to_one")).alias("edges")),
+        "repeated-edges",
     )
 
     def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,14 +139,13 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, edge: int = EDGE) -> D
                 [*KEY, "start", "end", "sure", "window"],
             )
 
-    windows = (
-        _with(docs, on_paths)
-        .mapInArrow(find_windows, f"{key_types}, start int, end int, sure boolean, window long")
-    )
-    verified = windows.where("NOT sure").groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
+    windows = stored(_with(docs, on_paths).mapInArrow(find_windows, f"{key_types}, start int, end int, sure boolean, window long"), "windows")
+    unsure = windows.where("NOT sure")
+    verified = unsure.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     return (
-        windows.join(verified, "window", "left")
-        .where("sure OR n > 1")
+        unsure.join(verified, "window")
+        .select(*KEY, "start", "end")
+        .union(windows.where("sure").select(*KEY, "start", "end"))
         .groupBy(*KEY)
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
