@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from concord.llm.running import checkpointed
+from concord.llm.running import stored
 from concord.llm.texts import mixed, utf8
 
 WINDOW = 400
@@ -111,7 +111,7 @@ def _shared(rows: DataFrame, *sort_key: Column) -> DataFrame:
     names = [f"_{number}" for number in range(len(sort_key))]
     several = rows.groupBy(*(key.alias(name) for key, name in zip(sort_key, names))).agg(F.count("*").alias("n"), F.min(F.struct(*KEY, "at")).alias("first")).where("n > 1")
     in_order = several.repartitionByRange(*names).sortWithinPartitions(*names)
-    return checkpointed(in_order.select(*names, "first", F.monotonically_increasing_id().alias("bucket")))
+    return stored(in_order.select(*names, "first", F.monotonically_increasing_id().alias("bucket")), "buckets")
 
 
 def _refined(suffixes: DataFrame, gram: int) -> DataFrame:
@@ -121,7 +121,8 @@ def _refined(suffixes: DataFrame, gram: int) -> DataFrame:
     sort_key = [F.col("own"), F.col("later.at") - F.col("at"), F.col("later.bucket")]
     shared = _shared(rows, *sort_key)
     same = [key == shared[f"_{number}"] for number, key in enumerate(sort_key)]
-    return checkpointed(rows.join(shared, same).select(*KEY, "at", F.col("later.end").alias("end"), "bucket", (F.struct(*KEY, "at") == F.col("first")).alias("first")))
+    first = F.struct(*KEY, "at") == F.col("first")
+    return stored(rows.join(shared, same).select(*KEY, "at", F.col("later.end").alias("end"), "bucket", first.alias("first")), "suffixes")
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -147,8 +148,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     anchors = docs.mapInArrow(find_anchors, f"{key_types}, at int, gram long")
     shared = _shared(anchors, F.col("gram"))
-    suffixes = checkpointed(
-        anchors.join(shared, F.col("gram") == F.col("_0")).select(*KEY, "at", (F.col("at") + gram).alias("end"), "bucket")
+    suffixes = stored(
+        anchors.join(shared, F.col("gram") == F.col("_0")).select(*KEY, "at", (F.col("at") + gram).alias("end"), "bucket"), "suffixes"
     )
     deeper = suffixes
     for _ in range(2):  # twice a gram is more than a window
@@ -181,7 +182,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 [*KEY, "start", "window"],
             )
 
-    known = checkpointed(known)
+    known = stored(known, "repeated-strings")
     windows = docs.join(known, KEY).select(*KEY, "text", "known").mapInArrow(find_windows, f"{key_types}, start int, window long")
     again = windows.groupBy("window").count().where("count > 1").select("window")
     compared = windows.join(again, "window").select(*KEY, "start", (F.col("start") + window).alias("end"))
