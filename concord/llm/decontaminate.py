@@ -95,9 +95,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     an id marks passages but isn't named.  Items are searched for in parts of
     bounded size, one pass over the documents for each.
     """
-    doc_type, item_type = (t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id")))
-    columns = f"doc_id {doc_type}, text string, n_words long, spans array<struct<start:int,end:int>>, item_ids array<{item_type}>"
+    item_type = benchmark.schema["item_id"].dataType.simpleString()
     rows = docs.selectExpr("doc_id", "text", "0L AS n_words", "CAST(array() AS array<struct<start:int,end:int>>) AS spans", f"CAST(array() AS array<{item_type}>) AS item_ids")
+    columns = rows.schema
     for number, items in enumerate(_item_blocks(benchmark)):
         known = rows.sparkSession.sparkContext.broadcast([(i["item_id"], i["text"]) for i in items])
 

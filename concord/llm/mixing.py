@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from concord.llm.running import with_running_total
+from concord.llm.running import stored, with_running_total
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
@@ -57,13 +57,10 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     )
 
 
-def document_copies(docs: DataFrame, seed: int = 17) -> DataFrame:
-    """(doc_id, size, source, source_size, target, copies) for each row of ``docs`` (doc_id, text, source).
-
-    A null text has size 0.  Repeated rows are drawn each on their own.  The
-    same rows and seed give the same copies.
-    """
-    sizes = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+def _drawn(docs: DataFrame, seed: int, carried: list[Column]) -> DataFrame:
+    """``docs`` (doc_id, text, source) as their sizes, targets and copies, with the ``carried`` columns."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sizes = docs.select("doc_id", "source", size.alias("size"), *carried)
     targets = source_targets(sizes)
     placed = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     order = [F.col("size"), F.xxhash64("doc_id"), F.col("doc_id")]
@@ -71,22 +68,21 @@ def document_copies(docs: DataFrame, seed: int = 17) -> DataFrame:
     rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
     offset = F.pmod(F.xxhash64("source_no", F.lit(seed)), F.lit(1 << 20)) / F.lit(1 << 20)
     crossed = F.floor((F.col("before") + 1) * rate + offset) - F.floor(F.col("before") * rate + offset)
-    return counted.select("doc_id", "size", "source", "source_size", "target", crossed.cast("long").alias("copies"))
+    return counted.withColumn("copies", crossed.cast("long"))
 
 
-def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes it.
+def document_copies(docs: DataFrame, seed: int = 17) -> DataFrame:
+    """(doc_id, size, source, source_size, target, copies) for each row of ``docs`` (doc_id, text, source).
 
-    Rows that repeat a doc_id are each taken as often as the one taken most.
+    A null text has size 0.  Repeated rows are drawn each on their own.  The
+    same rows and seed give the same copies.
     """
-    taken = (
-        document_copies(docs, seed)
-        .groupBy(F.col("doc_id").alias("_id"))
-        .agg(F.max("copies").alias("_copies"))
-        .where("_copies > 0")
-    )
-    return (
-        docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"]))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*(docs[c] for c in docs.columns))
-    )
+    return _drawn(docs, seed, []).select("doc_id", "size", "source", "source_size", "target", "copies")
+
+
+def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
+    """The rows of ``docs``, each as often as the mix takes it; rows with one doc_id, or none, are drawn each on their own."""
+    numbered = stored(docs.select(F.struct(*docs.columns).alias("_row"), F.monotonically_increasing_id().alias("_number")), "numbered")
+    copies = _drawn(numbered.select("_row.doc_id", "_row.text", "_row.source", "_number"), seed, [F.col("_number")])
+    taken = copies.where("copies > 0").select("_number", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return numbered.join(taken, "_number").select("_row.*")
