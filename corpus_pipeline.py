@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.llm import decontaminate, mixing, near_duplicates, quality, token_files
+from concord.llm.running import stored
 from concord.session import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -31,9 +32,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates; equal rows count as one."""
-    dropped = near_duplicates.near_duplicate_groups(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    """Keep one row of each group of near-duplicates, whether or not rows share a doc_id."""
+    numbered = stored(docs.select(F.struct(*docs.columns).alias("document"), "text", F.monotonically_increasing_id().alias("doc_id")), "numbered")
+    kept = near_duplicates.near_duplicate_groups(numbered).where("kept").select("doc_id")
+    return numbered.join(kept, "doc_id").select("document.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
