@@ -1,40 +1,32 @@
 """Keep the live table (and optionally the status check) current from a stream of landed responses.
 
-Landed fetch attempts arrive as Parquet files in a landing folder.  A
-Structured Streaming query reads them in arrival order and, per micro-batch
-(``foreachBatch``):
-
-1. classifies the batch's attempts and writes the rejected ones, with their
-   reasons, to ``<rejected_table>/batch_id=<n>``;
-2. picks each company's latest accepted attempt in the batch (partial
-   aggregation, so a busy company costs one row per partition);
-3. keeps the winners that beat the stored row -- a later
-   ``(fetched_at, fetch_id)`` -- so an old attempt that lands late never
-   overrides a newer one, and a copy landing twice changes nothing;
-4. writes the next state version: the stored rows of other companies plus
-   the changed rows (an anti-join and a union, so only the batch's changed
-   rows are shuffled or broadcast, never the whole state);
-5. when a register is given, recomputes the status check for the changed
-   companies only and patches the status table the same way.
-
-A batch that changes no stored row (only rejects, or attempts older than
-the stored ones) writes no new version.
-
-Every write goes to a path named by the batch's number (state version
-``number + 1``), and each batch reads the latest state version at or below its
-own number.  Numbers are Spark's batch ids counted on from the state version at
-which the stream's checkpoint began, which is kept inside the checkpoint; so a
-stream with a new checkpoint continues an older one's state.  A batch replayed after a stop therefore rewrites exactly what
-it wrote before: progress is checkpointed by Spark, and re-running a batch
-is idempotent, so attempts are neither lost nor applied twice.
-
-Each micro-batch rewrites the state table: choose triggers that bring large
-batches (``maxFilesPerTrigger``/``availableNow``) when the table is big.
+Landed fetch attempts arrive as Parquet files in a landing folder.  Two streaming
+queries read them:
+
+* **Changes.**  A streaming aggregate holds each company's latest accepted attempt,
+  the greatest ``(fetched_at, fetch_id)``, in Spark's state store, and passes on only
+  the companies for which this batch brought a later one.  So an old attempt that
+  lands late changes nothing, nor does a copy, and a batch writes as many rows as
+  companies changed, whatever the size of the live table.
+* **Rejects.**  Attempts that can't become live rows are set aside with their reasons.
+
+A stream starts from a stored live table, which is never rewritten.  The current
+table is that start with the latest change of each company in place of its row;
+``live_table`` joins the two when it is read.  The status check works alike: each
+batch compares its changed companies only.
+
+Spark checkpoints the progress of both queries.  What a batch writes goes to a folder
+named by the checkpoint and the batch, so a batch replayed after a stop replaces its
+own rows.  A new checkpoint has a new name: it goes on from what earlier ones wrote,
+and replaces nothing of theirs.  Each reader of the table picks the latest change by
+its order, so it doesn't matter that the new checkpoint's state begins empty.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from concord.operators.checks import status_rows
-from concord.operators.fetches import compact_outcomes, compact_records, latest_records, rejections
+from concord.operators.fetches import accepted_records, classify, rejected_fetches
 from concord.plans.refresh import stored_live
 from concord.schemas import FETCH_SCHEMA, LIVE_COLUMNS
 from concord.sinks.store import TableStore
@@ -59,7 +51,7 @@ APPLIED = ["applied_fetched_at", "applied_fetch_id"]
 
 @dataclass
 class LiveStream:
-    """Where a live-table stream keeps its state, outputs and progress."""
+    """Where a live-table stream keeps its starting table, changes, rejects and progress."""
 
     store: TableStore
     checkpoint_dir: str
@@ -68,115 +60,94 @@ class LiveStream:
     rejected_table: str = REJECTED_TABLE
 
     def seed(self, live: DataFrame, register: DataFrame | None = None) -> None:
-        """Start the state from a stored live table (and the status check from it), unless already started."""
+        """Start from a stored live table (and the status check from it), unless already started."""
         if self.store.exists(self.state_table):
             return
-        start = stored_live(live).select(
-            *LIVE_COLUMNS,
-            F.lit(None).cast("timestamp").alias(APPLIED[0]),
-            F.lit(None).cast("bigint").alias(APPLIED[1]),
-        )
-        self.store.write(self.state_table, start, version=0)
+        never = [F.lit(None).cast("timestamp").alias(APPLIED[0]), F.lit(None).cast("bigint").alias(APPLIED[1])]
+        start = stored_live(live).select(*LIVE_COLUMNS, *never)
         if register is not None:
-            self.store.write(self.status_table, status_rows(register, start), version=0)
+            self.store.write(self.status_table, status_rows(register, start).select("*", *never), version=0)
+        self.store.write(self.state_table, start, version=0)
+
+    def changes_dir(self, table: str) -> str:
+        return f"{self.store.table_dir(table)}/changes"
+
+    def changes(self, table: str) -> DataFrame | None:
+        """Every change written for ``table``, or None before the first."""
+        spark, path = self.store.spark, self.changes_dir(table)
+        folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/*/_SUCCESS")
+        written = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder)
+        return spark.read.parquet(path).drop("checkpoint", "batch_id") if written else None
+
+    def current(self, table: str) -> DataFrame:
+        """The starting rows of ``table``, with each company's latest change in place of its row."""
+        start, changes = self.store.read(table), self.changes(table)
+        if changes is not None:
+            order = F.struct(*APPLIED)
+            latest = changes.groupBy(KEY).agg(F.max_by(F.struct(*start.columns), order).alias("_latest")).select("_latest.*")
+            newer = newer_rows(start, latest)
+            start = start.join(newer.select(KEY), KEY, "left_anti").unionByName(newer)
+        return start.drop(*APPLIED)
 
     def live_table(self) -> DataFrame:
-        """The current live table (stored columns only)."""
-        return self.store.read(self.state_table).select(*LIVE_COLUMNS)
+        """The current live table."""
+        return self.current(self.state_table)
 
     def status_check(self) -> DataFrame:
-        return self.store.read(self.status_table)
+        """The status check of the current live table."""
+        return self.current(self.status_table)
 
     def rejected(self) -> DataFrame:
         """Rejected attempts, each once for each reason."""
-        return self.store.spark.read.parquet(self.store.table_dir(self.rejected_table)).drop("batch_id").distinct()
-
-    def first_number(self) -> int:
-        """The number of the checkpoint's first batch: the state's version when the checkpoint was new."""
-        spark = self.store.spark
-        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{self.checkpoint_dir}/first_number")
-        files = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not files.exists(spark._jvm.org.apache.hadoop.fs.Path(marker, "_SUCCESS")):
-            started = files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{self.checkpoint_dir}/offsets"))
-            number = 0 if started else self.store.current_version(self.state_table) or 0
-            spark.createDataFrame([(number,)], "number bigint").write.mode("overwrite").parquet(marker.toString())
-        return spark.read.parquet(marker.toString()).first()["number"]
-
-
-def batch_winners(compact: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(winners, rejects) of one micro-batch in compact form: latest accepted attempt per company, rejected attempts."""
-    winners = latest_records(compact_records(compact), with_attempt=True).select(
-        KEY,
-        "company_status",
-        "profile_data",
-        "filing_history",
-        F.col("fetched_at").alias(APPLIED[0]),
-        F.col("fetch_id").alias(APPLIED[1]),
-    )
-    return winners, rejections(compact)
-
-
-def newer_winners(state: DataFrame, winners: DataFrame) -> DataFrame:
-    """The batch winners that replace the stored row: a later ``(fetched_at, fetch_id)``, or no applied attempt yet.
-
-    Only the winners (at most one row per company in the batch) and the
-    state's key and order columns take part, so the state's documents are
-    never shuffled.  A copy of the applied attempt is not newer, so it
-    changes nothing.
-    """
-    applied = state.select(KEY, *[F.col(c).alias(f"_old_{c}") for c in APPLIED])
-    old_at, old_id = F.col(f"_old_{APPLIED[0]}"), F.col(f"_old_{APPLIED[1]}")
-    at, fid = F.col(APPLIED[0]), F.col(APPLIED[1])
-    newer = old_id.isNull() | (at > old_at) | ((at == old_at) & (fid > old_id))
-    return winners.join(applied, KEY, "left").where(newer).select(*winners.columns)
+        found = self.changes(self.rejected_table)
+        return found.distinct() if found is not None else rejected_fetches(self.store.spark.createDataFrame([], FETCH_SCHEMA))
 
+    def checkpoint_name(self) -> str:
+        """A name for this checkpoint, made when it is new and kept inside it."""
+        spark, path = self.store.spark, f"{self.checkpoint_dir}/name"
+        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+        if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+            spark.createDataFrame([(uuid.uuid4().hex[:12],)], "name string").write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path).first()["name"]
 
-def merge_state(state: DataFrame, changed: DataFrame) -> DataFrame:
-    """The state with the changed companies' rows replaced (or added)."""
-    return state.join(changed.select(KEY), KEY, "left_anti").unionByName(changed)
 
+def newer_rows(start: DataFrame, latest: DataFrame) -> DataFrame:
+    """The rows of ``latest`` that come from a later attempt than the company's row in ``start``."""
+    applied = start.select(KEY, F.struct(*APPLIED).alias("_applied"))
+    return latest.join(applied, KEY, "left").where(F.col("_applied").isNull() | (F.struct(*APPLIED) > F.col("_applied"))).drop("_applied")
 
-def _base_version(store: TableStore, table: str, batch_id: int) -> int:
-    found = [v for v in store.versions(table) if v <= batch_id]
-    if not found:
-        raise RuntimeError(f"{table} has no version at or below batch {batch_id}; seed the stream first")
-    return found[-1]
 
+def changed_records(attempts: DataFrame) -> DataFrame:
+    """Streaming rows (live columns and the applied attempt) of companies whose latest accepted attempt is new in a batch.
 
-def apply_batch(stream: LiveStream, batch: DataFrame, batch_id: int, register: DataFrame | None) -> None:
-    """Apply one micro-batch (see module docstring); safe to run again for the same id.
-
-    The batch is classified once (each body parsed once) and kept, in
-    compact form, while its rejects and winners are written.
+    Spark gives all rows of a batch one time and keeps it with the batch's
+    progress, so it tells this batch's winners from those of earlier ones.
     """
-    compact = compact_outcomes(batch).persist()
-    try:
-        _apply(stream, compact, batch_id, register)
-    finally:
-        compact.unpersist()
-
-
-def _apply(stream: LiveStream, compact: DataFrame, batch_id: int, register: DataFrame | None) -> None:
-    store = stream.store
-    winners, rejects = batch_winners(compact)
-    rejects.write.mode("overwrite").parquet(f"{store.table_dir(stream.rejected_table)}/batch_id={batch_id}")
-    base_version = _base_version(store, stream.state_table, batch_id)
-    state = store.read(stream.state_table, base_version)
-    changed = newer_winners(state, winners).persist()
-    try:
-        if changed.isEmpty():
-            # Nothing newer than the stored rows: the current versions stay current.
-            log.info("live stream batch %d changed nothing", batch_id)
-            return
-        store.write(stream.state_table, merge_state(state, changed), version=batch_id + 1)
-        if register is not None:
-            status_base = store.read(stream.status_table, _base_version(store, stream.status_table, batch_id))
-            fresh = status_rows(register, changed.select(*LIVE_COLUMNS))
-            status = status_base.join(changed.select(KEY), KEY, "left_anti").unionByName(fresh)
-            store.write(stream.status_table, status, version=batch_id + 1)
-    finally:
-        changed.unpersist()
-    log.info("live stream batch %d applied over state version %d", batch_id, base_version)
+    records = accepted_records(attempts).withColumn("_batch", F.current_timestamp())
+    record = F.struct("company_status", "profile_data", "filing_history", F.col("fetched_at").alias(APPLIED[0]), F.col("fetch_id").alias(APPLIED[1]), "_batch")
+    first_landed = (-F.unix_micros("_batch")).alias("_first")  # of two copies, the one that landed first
+    latest = records.groupBy(KEY).agg(F.max_by(record, F.struct("fetched_at", "fetch_id", first_landed)).alias("_latest"))
+    return latest.where(F.col("_latest._batch") == F.current_timestamp()).select(KEY, "_latest.*").drop("_batch")
+
+
+def rejected_rows(attempts: DataFrame) -> DataFrame:
+    """Rejected attempts with their reasons, copies kept."""
+    return classify(attempts).where("reason IS NOT NULL").select("fetch_id", KEY, "fetched_at", "reason")
+
+
+def write_batch(stream: LiveStream, table: str, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
+    """Write a batch's rows of ``table``, replacing those of an earlier try, and read them back."""
+    path = f"{stream.changes_dir(table)}/checkpoint={name}/batch_id={batch_id}"
+    rows.write.mode("overwrite").parquet(path)
+    return stream.store.spark.read.schema(rows.schema).parquet(path)
+
+
+def write_changes(stream: LiveStream, changed: DataFrame, name: str, batch_id: int, register: DataFrame | None) -> None:
+    """Write one batch's changed companies, and their status check where a register is given; safe to run again."""
+    written = write_batch(stream, stream.state_table, changed, name, batch_id)
+    if register is not None:
+        applied = written.select(KEY, *APPLIED)
+        write_batch(stream, stream.status_table, status_rows(register, written).join(applied, KEY), name, batch_id)
 
 
 def start_live_stream(
@@ -186,19 +157,22 @@ def start_live_stream(
     register: DataFrame | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> StreamingQuery:
-    """Start the stream over ``landing_dir``; with ``available_now`` it stops once the landed files are applied."""
+) -> list[StreamingQuery]:
+    """Start both queries over ``landing_dir``; with ``available_now`` they stop once the landed files are applied."""
     reader = spark.readStream.schema(FETCH_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     attempts = reader.parquet(landing_dir)
-    first = stream.first_number()
-    writer = (
-        attempts.writeStream.foreachBatch(lambda df, batch_id: apply_batch(stream, df, first + batch_id, register))
-        .option("checkpointLocation", stream.checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    name = stream.checkpoint_name()
+
+    def start(label: str, rows: DataFrame, mode: str, write: Callable[[DataFrame, int], object]) -> StreamingQuery:
+        writer = rows.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", f"{stream.checkpoint_dir}/{label}")
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+    return [
+        start("changes", changed_records(attempts), "update", lambda rows, batch_id: write_changes(stream, rows, name, batch_id, register)),
+        start("rejects", rejected_rows(attempts), "append", lambda rows, batch_id: write_batch(stream, stream.rejected_table, rows.distinct(), name, batch_id)),
+    ]
 
 
 def run_live_stream(
@@ -209,8 +183,8 @@ def run_live_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Apply every landed file not yet applied, then return the live table."""
-    query = start_live_stream(spark, landing_dir, stream, register, max_files_per_trigger, available_now=True)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    for query in start_live_stream(spark, landing_dir, stream, register, max_files_per_trigger, available_now=True):
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
     return stream.live_table()

@@ -7,10 +7,11 @@ import json
 
 from oracle import spark_rows
 
+from concord.operators.fetches import accepted_records
 from concord.plans import load, refresh
 from concord.schemas import FETCH_SCHEMA
 from concord.sinks.store import TableStore
-from concord.streaming.live_stream import LiveStream, apply_batch, run_live_stream
+from concord.streaming.live_stream import APPLIED, LiveStream, run_live_stream, write_changes
 
 T0 = dt.datetime(2026, 11, 1, 12, 0, 0)
 JSON = {"profile_data", "filing_history"}
@@ -70,12 +71,13 @@ def test_restart_applies_only_new_arrivals(spark, scratch):
     stream.seed(seed(spark))
     land(spark, landing, ARRIVALS[:2])
     run_live_stream(spark, f"{landing}/*", stream, max_files_per_trigger=1)
-    first = stream.store.versions(stream.state_table)
+    first = stream.changes(stream.state_table).count()
     # Stop, then more responses land and the stream resumes from its checkpoint.
     spark.createDataFrame(ARRIVALS[2], FETCH_SCHEMA).coalesce(1).write.parquet(f"{landing}/arrival=0002")
     stream.seed(seed(spark))  # already seeded: no effect
     live = run_live_stream(spark, f"{landing}/*", stream, max_files_per_trigger=1)
-    assert len(stream.store.versions(stream.state_table)) == len(first) + 1
+    assert stream.changes(stream.state_table).count() == first + 1  # one company is new; the copy changes nothing
+    assert stream.store.versions(stream.state_table) == [0]  # the starting table isn't written again
     everything = [r for group in ARRIVALS for r in group]
     assert spark_rows(live, JSON) == spark_rows(upserted(spark, scratch, everything), JSON)
 
@@ -86,11 +88,11 @@ def test_replayed_batch_changes_nothing(spark, scratch):
         [("00000001", "ALPHA LTD", "Dissolved", "")], "company_number string, company_name string, company_status string, sic_code string"
     )
     stream.seed(seed(spark), register)
-    batch = spark.createDataFrame(ARRIVALS[0], FETCH_SCHEMA)
-    apply_batch(stream, batch, 0, register)
+    latest = accepted_records(spark.createDataFrame(ARRIVALS[0][1:], FETCH_SCHEMA)).withColumnsRenamed({"fetched_at": APPLIED[0], "fetch_id": APPLIED[1]})
+    write_changes(stream, latest, "one", 0, register)
     once = spark_rows(stream.live_table(), JSON)
-    apply_batch(stream, batch, 0, register)
-    assert spark_rows(stream.live_table(), JSON) == once
+    write_changes(stream, latest, "one", 0, register)
+    assert spark_rows(stream.live_table(), JSON) == once and stream.changes(stream.state_table).count() == 1
     assert [(r["status_api"], r["is_match"]) for r in stream.status_check().collect()] == [("dissolved", True)]
 
 
@@ -110,6 +112,27 @@ def test_new_checkpoint_continues_the_state(spark, scratch):
     assert sorted(r["fetch_id"] for r in second.rejected().collect()) == [6, 10]
 
 
+def test_new_checkpoint_keeps_earlier_rejects(spark, scratch):
+    # The first stream ends with batches that hold rejects only.
+    store = TableStore(spark, f"{scratch}/tables")
+    for number, ids in enumerate(([1, 50, 51], [60, 61])):
+        stream = LiveStream(store, f"{scratch}/checkpoint-{number}")
+        stream.seed(seed(spark))
+        land(spark, f"{scratch}/landing-{number}", [[attempt(i, "00000001", i, "open", http=200 if i == 1 else 500)] for i in ids])
+        run_live_stream(spark, f"{scratch}/landing-{number}/*", stream, max_files_per_trigger=1)
+    assert sorted(r["fetch_id"] for r in stream.rejected().collect()) == [50, 51, 60, 61]
+
+
+def test_late_attempt_under_a_new_checkpoint_changes_nothing(spark, scratch):
+    store = TableStore(spark, f"{scratch}/tables")
+    for number, minutes in enumerate((90, 20)):
+        stream = LiveStream(store, f"{scratch}/checkpoint-{number}")
+        stream.seed(seed(spark))
+        land(spark, f"{scratch}/landing-{number}", [[attempt(number, "00000001", minutes, f"after {minutes}")]])
+        live = run_live_stream(spark, f"{scratch}/landing-{number}/*", stream)
+    assert {r["company_number"]: r["company_status"] for r in live.collect()} == {"00000001": "after 90", "00000009": "active"}
+
+
 def test_rejection_history_keeps_other_runs(spark, scratch):
     schema = "run_id string, fetch_id long, company_number string, fetched_at timestamp, reason string"
     old = ("run-1", 6, "00000002", T0 + dt.timedelta(minutes=50), "profile_http_status")
