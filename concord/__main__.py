@@ -3,7 +3,7 @@
     python -m concord reconciliation_totals /data/register --master local[8]
     python -m concord reconcile_all /data/register --out /data/runs/totals.parquet
     python -m concord sql_comparison /data/register --sql my_comparison.sql
-    python -m concord reconcile_from_sql /data/register --reports /data/reports
+    python -m concord reconcile_from_sql /data/register --sql status=my_status.sql --reports /data/reports
     python -m concord register_prefix_load /data/register -n 1000
     python -m concord --list
 """
@@ -14,7 +14,10 @@ import argparse
 import inspect
 import logging
 import sys
+from collections.abc import Callable
+from pathlib import Path
 
+from concord.operators.checks import CHECKS
 from concord.plans import queries
 from concord.session import build_session
 
@@ -31,6 +34,21 @@ def available() -> dict:
     return found
 
 
+def _sql_texts(parser: argparse.ArgumentParser, query: str, function: Callable, files: list[str]) -> dict:
+    """The arguments that carry the texts of the ``--sql`` files."""
+    taken = inspect.signature(function).parameters
+    if not files:
+        return {}
+    if "texts" in taken:
+        pairs = [f.partition("=") for f in files]
+        if any(check not in CHECKS or not path for check, _, path in pairs):
+            parser.error(f"{query} takes --sql CHECK=FILE, with a check of {', '.join(CHECKS)}")
+        return {"texts": {check: Path(path).read_text(encoding="utf-8") for check, _, path in pairs}}
+    if "sql_text" not in taken or len(files) > 1:
+        parser.error(f"{query} takes {'one SQL file' if 'sql_text' in taken else 'no SQL text'}")
+    return {"sql_text": Path(files[0]).read_text(encoding="utf-8")}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m concord", description=__doc__.splitlines()[0])
     parser.add_argument("query", nargs="?", help="query name (see --list)")
@@ -39,8 +57,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     parser.add_argument("--out", default=None, help="write the result as Parquet here instead of printing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing (default 20)")
-    parser.add_argument("--sql", default=None, help="file with the SQL text for sql_comparison")
-    parser.add_argument("--reports", dest="out_dir", default=None, help="folder in which a check makes a new folder of reports")
+    parser.add_argument("--sql", action="append", default=[], help="file with SQL text; for reconcile_from_sql CHECK=FILE, once for each check")
+    parser.add_argument("--reports", dest="out_dir", default=None, help="folder for the reports")
     parser.add_argument("-n", type=int, default=None, help="lines or keys of a trial run (0: all)")
     args = parser.parse_args(argv)
 
@@ -58,11 +76,7 @@ def main(argv: list[str] | None = None) -> int:
     for name in extra:
         if name not in inspect.signature(names[args.query]).parameters:
             parser.error(f"{args.query} takes no {name}")
-    if args.sql is not None:
-        if "sql_text" not in inspect.signature(names[args.query]).parameters:
-            parser.error(f"{args.query} takes no SQL text")
-        with open(args.sql, encoding="utf-8") as handle:
-            extra["sql_text"] = handle.read()
+    extra |= _sql_texts(parser, args.query, names[args.query], args.sql)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = build_session(args.master, app_name=f"concord-{args.query}")

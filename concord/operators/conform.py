@@ -51,10 +51,10 @@ def typed_lines(rows: DataFrame, na_tokens: tuple[str, ...] = NA_TOKENS) -> Data
 def conform_lines(rows: DataFrame, na_tokens: tuple[str, ...] = NA_TOKENS) -> DataFrame:
     """As ``typed_lines``, one row per distinct line.
 
-    The shuffle on (source_file, line_no) hashes the pair as a whole, so a
-    delivery in one big member still spreads evenly.
+    Copies are equal in every column, so whole rows are compared, which needs no
+    sort, and a delivery in one big member still spreads evenly.
     """
-    return typed_lines(rows, na_tokens).dropDuplicates(LINE)
+    return typed_lines(rows, na_tokens).distinct()
 
 
 def rows_per_key(lines: DataFrame) -> DataFrame:
@@ -120,29 +120,22 @@ def register_snapshot_changes(rows: DataFrame, stored: DataFrame, na_tokens: tup
     company_number, change ('added', 'removed' or 'changed'), changed_columns
     (the register columns whose cleaned values differ, in table order; NULL
     counts as a value), source_file and line_no of the delivery line (NULL
-    for removed companies).  Unchanged companies are left out.  One full
-    outer join on the key; a key repeated in the delivery is compared once
-    per line.
+    for removed companies).  Unchanged companies are left out.  A key repeated
+    in the delivery is compared once per line.  A left join and an anti-join, unlike
+    one full join, can be split where very many lines share a key.
     """
     new = conform_lines(rows, na_tokens).select(
-        *LINE, KEY, *[F.col(c).alias(f"_new_{c}") for c in COMPARED_COLUMNS], F.lit(True).alias("_in_new")
+        *LINE, KEY, *[F.col(c).alias(f"_new_{c}") for c in COMPARED_COLUMNS]
     )
     old = stored.select(KEY, *[F.col(c).alias(f"_old_{c}") for c in COMPARED_COLUMNS], F.lit(True).alias("_in_old"))
-    joined = new.join(old, KEY, "full")
+    joined = new.join(old, KEY, "left")
     differs = [F.when(~F.col(f"_new_{c}").eqNullSafe(F.col(f"_old_{c}")), F.lit(c)) for c in COMPARED_COLUMNS]
     changed = F.filter(F.array(*differs), lambda x: x.isNotNull())
-    change = (
-        F.when(F.col("_in_old").isNull(), F.lit("added"))
-        .when(F.col("_in_new").isNull(), F.lit("removed"))
-        .when(F.size(changed) > 0, F.lit("changed"))
-    )
-    out = joined.select(
-        KEY,
-        change.alias("change"),
-        F.when(change == "changed", changed).alias("changed_columns"),
-        *LINE,
-    )
-    return out.where(F.col("change").isNotNull())
+    change = F.when(F.col("_in_old").isNull(), F.lit("added")).when(F.size(changed) > 0, F.lit("changed"))
+    found = joined.select(KEY, change.alias("change"), F.when(change == "changed", changed).alias("changed_columns"), *LINE)
+    nothing = [F.lit(None).cast(found.schema[c].dataType).alias(c) for c in ("changed_columns", *LINE)]
+    removed = stored.select(KEY).join(new.select(KEY), KEY, "left_anti").select(KEY, F.lit("removed").alias("change"), *nothing)
+    return found.where(F.col("change").isNotNull()).unionByName(removed)
 
 
 def register_column_profile(rows: DataFrame, na_tokens: tuple[str, ...] = NA_TOKENS) -> DataFrame:
@@ -154,7 +147,7 @@ def register_column_profile(rows: DataFrame, na_tokens: tuple[str, ...] = NA_TOK
     names = [c for c in rows.columns if c not in LINE]
     cells = [F.struct(F.lit(c).alias("column_name"), F.when(~F.col(c).isin(*na_tokens), F.col(c)).alias("value")) for c in names]
     values = (
-        rows.dropDuplicates(LINE)
+        rows.distinct()
         .select(F.inline(F.array(*cells)))
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("n"))

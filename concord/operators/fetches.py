@@ -10,7 +10,7 @@ partition before the shuffle.  No per-company window or collect is used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concord.functions.json import (
@@ -23,6 +23,7 @@ from concord.functions.json import (
     kept_history,
     unframed,
 )
+from concord.operators.ordered import numbered_changes
 from concord.schemas import LIVE_STATUS_LIMIT
 
 KEY = "company_number"
@@ -145,38 +146,35 @@ def rejected_fetches(fetches: DataFrame) -> DataFrame:
     return rejections(classify(fetches))
 
 
-def live_record(classified: DataFrame) -> dict[str, Column]:
-    """The stored live columns built from a classified attempt, by name."""
-    return {
-        "company_status": field_text(F.col("profile"), "$.company_status"),
-        "profile_data": F.col("profile"),
-        "filing_history": kept_history(F.col("items")),
-    }
+def live_record_columns() -> list[Column]:
+    """The stored live columns built from an accepted attempt's ``profile`` and ``items``."""
+    return [
+        field_text(F.col("profile"), "$.company_status").alias("company_status"),
+        F.col("profile").alias("profile_data"),
+        kept_history(F.col("items")).alias("filing_history"),
+    ]
 
 
-def live_record_columns(classified: DataFrame) -> list[Column]:
-    """The stored live columns built from an accepted attempt."""
-    return [expr.alias(name) for name, expr in live_record(classified).items()]
+def latest_attempts(attempts: DataFrame) -> DataFrame:
+    """Per company, the fetch_id of its latest accepted attempt (greatest fetched_at, then fetch_id).
 
-
-def compact_outcomes(fetches: DataFrame) -> DataFrame:
-    """fetch_id, company_number, fetched_at, reason and the live record (NULL for rejected attempts).
-
-    The form a refresh or merge keeps between its two outputs (rejects and
-    winners): raw bodies and whole histories are dropped, and only accepted
-    attempts carry their built record with the filtered history.
+    ``attempts`` are narrow rows with their outcome, so no document is
+    shuffled to find the winners.
     """
-    classified = classify(fetches)
-    accepted = F.col("reason").isNull()
-    record = [F.when(accepted, expr).alias(name) for name, expr in live_record(classified).items()]
-    return classified.select("fetch_id", KEY, "fetched_at", "reason", *record)
+    latest = attempts.where(F.col("outcome") == ACCEPTED).groupBy(KEY).agg(F.max(F.struct("fetched_at", "fetch_id")).alias("w"))
+    return latest.select(KEY, "w.fetch_id")
 
 
-def compact_records(compact: DataFrame) -> DataFrame:
-    """The accepted attempts' records from ``compact_outcomes``."""
-    return compact.where(F.col("reason").isNull()).select(
-        "fetch_id", KEY, "fetched_at", "company_status", "profile_data", "filing_history"
-    )
+def records_of(fetches: DataFrame, winners: DataFrame) -> DataFrame:
+    """The live record of each attempt in ``winners`` (fetch_id), which are known to be accepted.
+
+    Only their bodies are read on, parsed and kept; of an attempt that landed
+    twice, one copy.
+    """
+    ok = fetches.where(F.col("profile_status") == 200)
+    kept = ok.join(winners.select("fetch_id"), "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    parsed = _parsed(kept)
+    return parsed.select("fetch_id", KEY, "fetched_at", *live_record_columns())
 
 
 def accepted_records(fetches: DataFrame) -> DataFrame:
@@ -191,7 +189,7 @@ def accepted_records(fetches: DataFrame) -> DataFrame:
 def records(classified: DataFrame) -> DataFrame:
     """The live record of every accepted attempt of a classified frame (copies kept)."""
     return classified.where(F.col("reason").isNull()).select(
-        "fetch_id", KEY, "fetched_at", *live_record_columns(classified)
+        "fetch_id", KEY, "fetched_at", *live_record_columns()
     )
 
 
@@ -201,36 +199,21 @@ def accepted_live_records(fetches: DataFrame) -> DataFrame:
     Copies are dropped on the raw landing rows (a shuffle on fetch_id, which
     is evenly spread) before parsing, so each body is parsed once.
     """
-    raw = fetches.where(F.col("profile_status") == 200).dropDuplicates(["fetch_id"])
+    raw = fetches.where(F.col("profile_status") == 200).repartition("fetch_id").dropDuplicates(["fetch_id"])
     return accepted_records(raw)
 
 
-def latest_records(accepted: DataFrame, with_attempt: bool = False) -> DataFrame:
-    """Per company, the record of its latest accepted attempt (greatest fetched_at, then fetch_id).
-
-    ``max_by`` is partially aggregated before the shuffle, so a company with
-    many attempts sends one candidate per input partition.  Copies of an
-    attempt are equal, so they never change the winner.  ``with_attempt``
-    adds the winning attempt's fetch_id and fetched_at.
-    """
-    order = F.struct("fetched_at", "fetch_id")
-    payload = F.struct("company_status", "profile_data", "filing_history", "fetch_id", "fetched_at")
-    cols = [KEY, "w.company_status", "w.profile_data", "w.filing_history"]
-    if with_attempt:
-        cols += ["w.fetch_id", "w.fetched_at"]
-    return accepted.groupBy(KEY).agg(F.max_by(payload, order).alias("w")).select(*cols)
-
-
 def live_merge_preview(live: DataFrame, fetches: DataFrame) -> DataFrame:
     """What merging ``fetches`` into the stored live table would do, per company with an accepted attempt.
 
     company_number, change ('added' when the company has no stored row,
     else 'replaced'), status_before, status_after, status_changed (NULL-safe),
     and the fetch_id and fetched_at of the attempt that would be applied.
-    Winners are chosen per company before the join with the stored keys,
-    so the join sees one row per company.
+    Winners are chosen per company, without their documents, before the join
+    with the stored keys, so the join sees one narrow row per company.
     """
-    winners = latest_records(accepted_records(fetches), with_attempt=True)
+    attempt = F.struct("fetched_at", "fetch_id", "company_status")
+    winners = accepted_records(fetches).groupBy(KEY).agg(F.max(attempt).alias("w")).select(KEY, "w.*")
     stored = live.select(KEY, F.col("company_status").alias("status_before"), F.lit(True).alias("_stored"))
     joined = winners.join(stored, KEY, "left")
     return joined.select(
@@ -305,14 +288,7 @@ def live_status_timeline(fetches: DataFrame) -> DataFrame:
 
     change_no counts the changes of status so far.  Missing statuses equal each
     other and differ from any text.  Only accepted attempts are ordered, by their
-    narrow columns, so a company with very many rejected ones costs no more.
+    narrow columns, and a company with very many of them is ordered by many tasks.
     """
-    accepted = accepted_records(fetches).select("fetch_id", KEY, "fetched_at", "company_status").distinct()
-    order = Window.partitionBy(KEY).orderBy("fetched_at", "fetch_id")
-    differs = ~F.col("company_status").eqNullSafe(F.col("previous_status"))
-    return (
-        accepted.withColumn("previous_status", F.lag("company_status").over(order))
-        .withColumn("changed", (F.row_number().over(order) > 1) & differs)
-        .withColumn("change_no", F.sum(F.col("changed").cast("bigint")).over(order))
-        .select(KEY, "fetch_id", "fetched_at", "company_status", "previous_status", "changed", "change_no")
-    )
+    accepted = accepted_records(fetches).select(KEY, "fetch_id", "fetched_at", "company_status").distinct()
+    return numbered_changes(accepted, KEY, ["fetched_at", "fetch_id"], "company_status").withColumnRenamed("previous", "previous_status")

@@ -46,7 +46,7 @@ class RegisterLoadError(ValueError):
 
 
 def _fail(lines: DataFrame) -> None:
-    violations = load_violations(lines.dropDuplicates(LINE))
+    violations = load_violations(lines.distinct())
     kinds = {r["violation"]: r["n"] for r in violations.groupBy("violation").agg(F.count(F.lit(1)).alias("n")).collect()}
     sample = violations.orderBy(*LINE, "violation").limit(ERROR_SAMPLE).collect()
     raise RegisterLoadError(f"register load refused: {kinds}; first lines: {[tuple(r) for r in sample]}", sample)
@@ -99,21 +99,27 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def append_register_batch(
-    store: TableStore, rows: DataFrame, table: str = REGISTER_TABLE, na_tokens: tuple[str, ...] = NA_TOKENS
+    store: TableStore,
+    rows: DataFrame,
+    table: str = REGISTER_TABLE,
+    na_tokens: tuple[str, ...] = NA_TOKENS,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Check a batch against itself and the stored keys; append it only when no line violates.
 
     Returns the violations (empty after a successful append).  On any
-    violation the table is left exactly as it was.
+    violation the table is left exactly as it was.  With ``base``, the stored
+    rows are those, and ``table`` begins with them when the batch is clean.
     """
     lines = conform_lines(rows, na_tokens).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stored = store.read(table)
+        stored = store.read(table) if base is None else base
         violations = load_violations(lines, stored.select(KEY))
         found = checkpointed(violations)
         if not found.isEmpty():
             return found
-        version = store.append(table, lines.select(*REGISTER_COLUMNS))
+        new = lines.select(*REGISTER_COLUMNS)
+        version = store.append(table, new) if base is None else store.write(table, base.select(*REGISTER_COLUMNS).union(new))
     finally:
         lines.unpersist()
     log.info("appended batch to %s version %d", table, version)

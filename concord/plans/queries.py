@@ -9,11 +9,9 @@ session's shared working folder and return what they wrote or computed.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from concord.operators import checks, conform, fetches, filings, pairing
+from concord.operators import checks, conform, fetches, filings, pairing, trend
 from concord.plans import compare, load, reconcile, refresh
 from concord.session import new_run_dir
 from concord.sinks.store import TableStore
@@ -33,8 +31,8 @@ def _run_store(spark: SparkSession, label: str) -> tuple[TableStore, str]:
 
 
 def _reports_dir(spark: SparkSession, label: str, out_dir: str | None) -> str:
-    """A new folder for one run's reports: inside ``out_dir`` where given, else in the shared working folder."""
-    return f"{out_dir.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}" if out_dir else _run_store(spark, label)[1]
+    """The caller's folder for reports, or a new one in the shared working folder."""
+    return out_dir or _run_store(spark, label)[1]
 
 
 # --- pairing and live fields -----------------------------------------------------------
@@ -111,7 +109,7 @@ def reconcile_from_sql(
     spark: SparkSession, data_dir: str, texts: dict[str, str] | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """The three checks on rows that SQL texts select; by default every register company, with or without a live row."""
-    texts = texts or {check: compare.comparison_sql(f"{check}_comparison", every_company=True) for check in checks.CHECKS}
+    texts = {check: compare.comparison_sql(f"{check}_comparison", every_company=True) for check in checks.CHECKS} | (texts or {})
     return reconcile.run_checks_from_sql(*_stored(spark, data_dir), texts, _reports_dir(spark, "reconcile_from_sql", out_dir))
 
 
@@ -254,8 +252,7 @@ def register_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_register_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the snapshot delivery against the stored register and append it when clean."""
     store, _ = _run_store(spark, "append_register_batch")
-    load.seed_table(store, load.REGISTER_TABLE, tables.register_companies(spark, data_dir))
-    return load.append_register_batch(store, tables.register_rows(spark, data_dir))
+    return load.append_register_batch(store, tables.register_rows(spark, data_dir), base=tables.register_companies(spark, data_dir))
 
 
 # --- fetch attempts and live refresh -------------------------------------------------------
@@ -317,6 +314,11 @@ def live_status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.live_status_timeline(tables.profile_fetches(spark, data_dir))
 
 
+def reconciliation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of the three checks at the end of each day on which live responses came in."""
+    return trend.reconciliation_trend(*_stored(spark, data_dir), tables.profile_fetches(spark, data_dir))
+
+
 def live_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies a merge of the landed responses would add or replace, with their status before and after."""
     return fetches.live_merge_preview(tables.live_companies(spark, data_dir), tables.profile_fetches(spark, data_dir))
@@ -325,30 +327,29 @@ def live_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_live_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed responses into the stored live table as a new version."""
     store, _ = _run_store(spark, "upsert_live_profiles")
-    load.seed_table(store, refresh.LIVE_TABLE, refresh.stored_live(tables.live_companies(spark, data_dir)))
-    return refresh.upsert_live_profiles(store, tables.profile_fetches(spark, data_dir))
+    return refresh.upsert_live_profiles(store, tables.profile_fetches(spark, data_dir), base=tables.live_companies(spark, data_dir))
 
 
 # --- end-to-end runs --------------------------------------------------------------------------
 
 
-def _end_to_end(spark: SparkSession, data_dir: str, label: str, n_lines: int | None) -> DataFrame:
-    store, out_dir = _run_store(spark, label)
+def _end_to_end(spark: SparkSession, data_dir: str, label: str, n_lines: int | None, out_dir: str | None) -> DataFrame:
+    store, new_dir = _run_store(spark, label)
     rows = tables.register_rows(spark, data_dir)
-    if n_lines is None:
+    if not n_lines:
         register = load.load_register_snapshot(store, rows)
     else:
         register = load.register_prefix_load(store, rows, n_lines)
     # A trial load holds at most n_lines companies: a proven bound for the refresh's key list.
-    live = refresh.refresh_live_profiles(store, register, tables.profile_fetches(spark, data_dir), max_keys=n_lines)
-    return reconcile.run_all_checks(register, live, out_dir)
+    live = refresh.refresh_live_profiles(store, register, tables.profile_fetches(spark, data_dir), max_keys=n_lines or None)
+    return reconcile.run_all_checks(register, live, out_dir or new_dir)
 
 
-def reconcile_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the whole snapshot, rebuild the live table for its keys, run all checks; return totals."""
-    return _end_to_end(spark, data_dir, "reconcile_all", None)
+    return _end_to_end(spark, data_dir, "reconcile_all", None, out_dir)
 
 
-def trial_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The default trial run: first 400 snapshot lines, their live records, all checks; return totals."""
-    return _end_to_end(spark, data_dir, "trial_reconcile", load.TRIAL_LINES)
+def trial_reconcile(spark: SparkSession, data_dir: str, n: int | None = load.TRIAL_LINES, out_dir: str | None = None) -> DataFrame:
+    """The trial run: first n snapshot lines (400 unless given; 0 means all), their live records, all checks; return totals."""
+    return _end_to_end(spark, data_dir, "trial_reconcile", n, out_dir)

@@ -165,7 +165,8 @@ def _run(check: str, rows: DataFrame, out_dir: str | None, skip_empty: bool, gro
         paths: dict[str, str | None] = {}
         if out_dir is not None:
             for report, build in reports.items():
-                paths[report] = rp.write_report(build(rows, counts), out_dir, report, skip_empty=skip_empty)
+                skip = skip_empty or (report == rp.SIC_MISMATCHES_SUMMARY)  # a summary of nothing says nothing
+                paths[report] = rp.write_report(build(rows, counts), out_dir, report, skip_empty=skip)
         run = CheckRun(check, rows, t, reports=paths)
         if top is not None and t is not None:
             match_groups, mismatch_groups = top

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concord.functions.json import as_variant
-from concord.operators.fetches import compact_outcomes, compact_records, latest_records, rejected_fetches, rejections
+from concord.operators.fetches import ACCEPTED, attempt_outcomes, latest_attempts, records_of, rejected_fetches
+from concord.operators.ordered import numbered_changes
 from concord.operators.prefix import first_rows
 from concord.schemas import LIVE_COLUMNS, LIVE_SCHEMA
+from concord.session import shared_dir
 from concord.sinks.store import TableStore
 
 log = logging.getLogger("concord.refresh")
@@ -44,6 +45,18 @@ def first_keys_to_enrich(register: DataFrame, n: int | None = TRIAL_KEYS) -> Dat
     return first_rows(register.select(KEY), [KEY], n)
 
 
+def _judged(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rejects, winners) of landed attempts: those set aside with their reasons, and each company's latest accepted one.
+
+    The outcomes are checkpointed without any document, and documents are read
+    again for the winners alone.
+    """
+    shared_dir(fetches.sparkSession)
+    outcomes = attempt_outcomes(fetches).checkpoint()
+    rejects = outcomes.where(F.col("outcome") != ACCEPTED).select("fetch_id", KEY, "fetched_at", F.col("outcome").alias("reason"))
+    return rejects, latest_attempts(outcomes)
+
+
 def refresh_live_profiles(
     store: TableStore,
     keys: DataFrame,
@@ -69,13 +82,10 @@ def refresh_live_profiles(
     keys = keys.select(KEY)
     if max_keys:
         fetches = fetches.join(keys, KEY, "left_semi")
-    classified = compact_outcomes(fetches).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store.write(rejected_table, rejections(classified).join(keys, KEY, "left_semi"))
-        winners = latest_records(compact_records(classified)).join(keys, KEY, "left_semi")
-        version = store.write(table, winners.select(*LIVE_COLUMNS))
-    finally:
-        classified.unpersist()
+    rejects, winners = _judged(fetches)
+    store.write(rejected_table, rejects.join(keys, KEY, "left_semi"))
+    records = records_of(fetches, winners.join(keys, KEY, "left_semi"))
+    version = store.write(table, records.select(*LIVE_COLUMNS))
     log.info("live table %s rebuilt as version %d", table, version)
     return store.read(table, version)
 
@@ -87,33 +97,26 @@ def refresh_first_keys(
     return refresh_live_profiles(store, first_keys_to_enrich(register, n), fetches, table, max_keys=n or None)
 
 
-def merge_live(current: DataFrame, winners: DataFrame) -> DataFrame:
-    """Stored rows of keys without a new winner, plus the winners' rows."""
-    kept = stored_live(current).join(winners.select(KEY), KEY, "left_anti")
-    return kept.unionByName(winners.select(*LIVE_COLUMNS))
-
-
 def upsert_live_profiles(
     store: TableStore,
     fetches: DataFrame,
     table: str = LIVE_TABLE,
     rejected_table: str = REJECTED_TABLE,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Merge one batch of landed responses into the stored live table, as a new table version.
 
     Each company with an accepted attempt takes its latest one; every other
     stored row is kept as it was.  The version read is never overwritten, so
-    a rerun after a stop merges the same batch into the same base again.
+    a rerun after a stop merges the same batch into the same base again.  With
+    ``base``, the stored rows are those, and ``table`` gets the merged ones only.
     """
-    base_version = store.current_version(table)
-    current = store.read(table, base_version)
-    classified = compact_outcomes(fetches).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store.write(rejected_table, rejections(classified))
-        version = store.write(table, merge_live(current, latest_records(compact_records(classified))))
-    finally:
-        classified.unpersist()
-    log.info("live table %s merged: version %d -> %d", table, base_version, version)
+    current = store.read(table) if base is None else base
+    rejects, winners = _judged(fetches)
+    store.write(rejected_table, rejects)
+    kept = stored_live(current).join(winners.select(KEY), KEY, "left_anti")
+    version = store.write(table, kept.unionByName(records_of(fetches, winners).select(*LIVE_COLUMNS)))
+    log.info("live table %s merged as version %d", table, version)
     return store.read(table, version)
 
 
@@ -127,5 +130,7 @@ def extend_rejection_history(store: TableStore, history: DataFrame, fetches: Dat
     others = history.where(~F.col("run_id").eqNullSafe(F.lit(run_id))).dropDuplicates(["run_id", "fetch_id"])
     found = rejected_fetches(fetches).withColumn("run_id", F.lit(run_id))
     version = store.write(REJECTION_HISTORY_TABLE, others.select(*REJECTION_COLUMNS).unionByName(found.select(*REJECTION_COLUMNS)))
-    in_order = Window.partitionBy(KEY).orderBy("fetched_at", "fetch_id")
-    return store.read(REJECTION_HISTORY_TABLE, version).withColumn("failure_no", F.dense_rank().over(in_order).cast("bigint"))
+    attempt = F.struct("fetched_at", "fetch_id")
+    failures = store.read(REJECTION_HISTORY_TABLE, version).withColumn("_attempt", attempt)
+    numbered = numbered_changes(failures, KEY, ["fetched_at", "fetch_id"], "_attempt")
+    return numbered.select(*REJECTION_COLUMNS, (F.col("change_no") + 1).alias("failure_no"))

@@ -78,3 +78,30 @@ def test_members_of_one_name_are_different_files(spark, scratch):
     assert sorted(r["source_file"] for r in table.collect()) == [f"{i}.zip/snapshot.csv" for i in range(4)]
     loaded = load.load_register_snapshot(TableStore(spark, f"{scratch}/store"), table)
     assert sorted(r["company_number"] for r in loaded.collect()) == [f"{i:08d}" for i in range(4)]
+
+
+@pytest.mark.parametrize(
+    "members, reason",
+    [
+        ({"part.csv": ""}, "empty"),
+        ({"part.txt": "\n".join([HEADER, *BODY])}, "no CSV file"),
+        ({}, ""),  # refused by the zip reader itself
+        ({"part.csv": "\n".join([HEADER, "A LTD,00000009"])}, "columns"),
+    ],
+)
+def test_unusable_archives_fail_the_load(spark, scratch, members, reason):
+    archives = f"{scratch}/archives"
+    os.makedirs(archives)
+    write_zip(f"{archives}/a.zip", {"part.csv": "\n".join([HEADER, *BODY])})
+    store = TableStore(spark, f"{scratch}/store")
+    load.load_register_archives(store, archives)
+    write_zip(f"{archives}/b.zip", members)
+    with pytest.raises(Exception, match=reason):
+        load.load_register_archives(store, archives)
+    assert store.read(load.REGISTER_TABLE).count() == 3  # as it was
+
+
+def test_a_header_alone_is_an_archive_without_lines(spark, scratch):
+    write_zip(f"{scratch}/a.zip", {"part.csv": HEADER})
+    write_zip(f"{scratch}/b.zip", {"part.csv": HEADER + "\n"})
+    assert read_register_archives(spark, scratch).count() == 0

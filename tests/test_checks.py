@@ -139,7 +139,7 @@ def test_reports_written_quoted_and_ordered(spark, tables, scratch):
     assert "00000004;Active;" in by_report[rp.STATUS_DISCREPANCY_REPORT]
     assert ";2" in by_report[rp.SIC_MATCHES_SUMMARY] or "None Supplied;2" in by_report[rp.SIC_MATCHES_SUMMARY]
     # The files hold a header and the same data lines, the name report in key order.
-    text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{scratch}/{rp.NAME_MISMATCHES_SUMMARY}/part-*")))
+    text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(f"{scratch}/{rp.NAME_MISMATCHES_SUMMARY}/run-000001/part-*")))
     data = [ln for ln in text.splitlines() if ln != "company_number;name_csv;name_api;last_name_change_date"]
     assert data == sorted(data) and set(data) == by_report[rp.NAME_MISMATCHES_SUMMARY]
 
@@ -170,6 +170,22 @@ def test_report_parts_join_to_one_file(spark, scratch):
     assert header == "name;value" and sorted(lines) == ["#1 LTD;\"a;b\"", "B;", "C; c "]
 
 
+def test_second_run_replaces_the_report(spark, scratch):
+    old = spark.createDataFrame([(str(i), "old") for i in range(40)], "name string, value string").repartition(6)
+    odd = [(' "A"; LTD ', "two\nlines"), ("#", None), ("é", " padded ")]
+    rp.write_report(old, scratch, "twice.csv")
+    assert rp.read_report(spark, scratch, "twice.csv").count() == 40  # no part's first row is taken for a header
+    rp.write_report(spark.createDataFrame(odd, old.schema).repartition(3), scratch, "twice.csv")
+    assert sorted(map(tuple, rp.read_report(spark, scratch, "twice.csv").collect())) == sorted(odd)
+
+
+def test_no_summary_of_mismatches_without_any(tables, scratch):
+    register, live = tables
+    run = reconcile.run_sic_check(register.where("company_number = '00000001'"), live, scratch)
+    assert run.totals["mismatches"] == 0 and run.reports[rp.SIC_MISMATCHES_SUMMARY] is None
+    assert [p.rpartition("/")[2] for p in glob.glob(f"{scratch}/*")] == [rp.SIC_MATCHES_SUMMARY]
+
+
 def test_checks_from_sql_cover_every_register_company(tables, scratch):
     register, live = tables
     texts = {c: compare.comparison_sql(f"{c}_comparison", every_company=True) for c in checks.CHECKS}

@@ -35,6 +35,10 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, FETCH_SCHEMA)
 
 
+def winning_records(fetched):
+    return fx.records_of(fetched, fx.latest_attempts(fx.attempt_outcomes(fetched)))
+
+
 def reasons(spark, rows):
     got = {r["fetch_id"]: r["reason"] for r in fx.rejected_fetches(frame(spark, rows)).collect()}
     return [got.get(r[0]) for r in rows]
@@ -125,7 +129,7 @@ def test_latest_accepted_attempt_wins(spark):
     latest = {r["company_number"]: r.asDict() for r in fx.latest_fetch_per_company(df).collect()}
     assert (latest["00000001"]["fetch_id"], latest["00000001"]["accepted_attempts"], latest["00000001"]["attempts"]) == (2, 2, 3)
     assert latest["00000002"]["fetch_id"] == 5
-    winners = {r["company_number"]: r["company_status"] for r in fx.latest_records(fx.accepted_records(df)).collect()}
+    winners = {r["company_number"]: r["company_status"] for r in winning_records(df).collect()}
     assert winners == {"00000001": "dissolved", "00000002": "active"}
 
 
@@ -220,7 +224,7 @@ def test_hot_company_matches_brute_force(spark):
     got = {r["company_number"]: (r["fetch_id"], r["accepted_attempts"], r["attempts"])
            for r in fx.latest_fetch_per_company(df).collect()}
     assert got == want
-    winners = {r["company_number"]: r["company_status"] for r in fx.latest_records(fx.accepted_records(df)).collect()}
+    winners = {r["company_number"]: r["company_status"] for r in winning_records(df).collect()}
     assert winners == {k: f"s{v[0]}" for k, v in want.items()}
 
 

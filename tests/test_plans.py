@@ -50,9 +50,12 @@ def test_accepted_filter_reaches_the_scan(spark, sf001):
     assert "EqualTo(profile_status,200)" in text
 
 
-def test_winner_is_partially_aggregated(spark, sf001):
-    text = plan(fetches.latest_records(fetches.accepted_records(tables.profile_fetches(spark, sf001))))
-    assert "partial_max_by" in text
+def test_winners_are_picked_without_documents(spark, sf001):
+    fetched, live = tables.profile_fetches(spark, sf001), tables.live_companies(spark, sf001)
+    for found in (fetches.latest_attempts(fetches.attempt_outcomes(fetched)), fetches.live_merge_preview(live, fetched)):
+        text = plan(found)
+        shuffled = [line for line in text.splitlines() if "partial_max" in line]
+        assert shuffled and not [line for line in shuffled if "profile" in line or "history" in line], text
 
 
 def test_ranked_prefix_equals_top_n(spark):
