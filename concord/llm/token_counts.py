@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 WORD = re.compile("([ \n]?)([A-Za-z]+)")
 
-PART_BYTES = 32 << 20  # text cut at once; longer texts are parts of their own
+PART_BYTES = 8 << 20  # text cut at once; longer texts are parts of their own
 BATCH_BYTES = 1 << 18  # text handed to the tokenizer at once
 KEPT_FRAGMENTS = 1_000_000  # remembered in each Python worker; then it starts afresh
 
