@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     parser.add_argument("--out", default=None, help="write the result as Parquet here instead of printing it")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing (default 20)")
-    parser.add_argument("--sql", action="append", default=[], help="file with SQL text; for reconcile_from_sql CHECK=FILE, once for each check")
+    parser.add_argument("--sql", action="append", default=[], help="file with SQL text; for queries that run all checks CHECK=FILE, once for each check")
     parser.add_argument("--reports", dest="out_dir", default=None, help="folder for the reports")
     parser.add_argument("-n", type=int, default=None, help="lines or keys of a trial run (0: all)")
     args = parser.parse_args(argv)

@@ -72,6 +72,15 @@ def load_register_snapshot(
     return _load_lines(store, table, typed_lines(rows, na_tokens))
 
 
+def checked_register(rows: DataFrame, na_tokens: tuple[str, ...] = NA_TOKENS) -> DataFrame:
+    """The register that a load of ``rows`` would store, without storing it; fails where the load would."""
+    lines = typed_lines(rows, na_tokens)
+    per_key = checkpointed(rows_per_key(lines))
+    if not per_key.where(F.col("repeated_key") | F.col("invalid_count")).isEmpty():
+        _fail(lines)
+    return per_key.select("row.*").select(*REGISTER_COLUMNS)
+
+
 def register_prefix_load(
     store: TableStore,
     rows: DataFrame,

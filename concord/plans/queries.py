@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from concord.operators import checks, conform, fetches, filings, pairing, trend
-from concord.plans import compare, load, reconcile, refresh
+from concord.operators import checks, conform, fetches, filings, pairing, similar_names, trend
+from concord.plans import compare, deliveries, load, reconcile, refresh
 from concord.session import new_run_dir
 from concord.sinks.store import TableStore
 from concord.sources import tables
@@ -113,6 +113,23 @@ def reconcile_from_sql(
     return reconcile.run_checks_from_sql(*_stored(spark, data_dir), texts, _reports_dir(spark, "reconcile_from_sql", out_dir))
 
 
+def reconcile_address(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Post town of each delivered line against the live office address, with the latest address filing."""
+    out_dir = _reports_dir(spark, "reconcile_address", out_dir)
+    return reconcile.run_address_check(tables.register_rows(spark, data_dir), tables.live_companies(spark, data_dir), out_dir).rows
+
+
+def reconcile_dates_and_charges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Incorporation date and charges of each pair, as the register and the live profile have them."""
+    out_dir = _reports_dir(spark, "reconcile_dates_and_charges", out_dir)
+    return reconcile.run_date_and_charge_checks(*_stored(spark, data_dir), out_dir)
+
+
+def link_live_only_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each live company that the register lacks, the register company with the most similar name."""
+    return similar_names.similar_register_names(*_stored(spark, data_dir))
+
+
 def reconciliation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs, matches, mismatches and percentages of the three checks, from one shared pairing."""
     return checks.all_totals(checks.discrepancy_flags(*_stored(spark, data_dir)))
@@ -255,6 +272,13 @@ def append_register_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.append_register_batch(store, tables.register_rows(spark, data_dir), base=tables.register_companies(spark, data_dir))
 
 
+def register_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each company's record: the stored register, then the snapshot, then the archives."""
+    store, _ = _run_store(spark, "register_version_history")
+    later = [tables.register_rows(spark, data_dir), archive_table_lines(tables.register_archives(spark, data_dir))]
+    return deliveries.register_version_history(store, tables.register_companies(spark, data_dir), later)
+
+
 # --- fetch attempts and live refresh -------------------------------------------------------
 
 
@@ -330,6 +354,19 @@ def upsert_live_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.upsert_live_profiles(store, tables.profile_fetches(spark, data_dir), base=tables.live_companies(spark, data_dir))
 
 
+def enrich_register_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the landed responses, then bring the register's statuses up to date from the live table."""
+    store, _ = _run_store(spark, "enrich_register_statuses")
+    return refresh.enrich_register_statuses(store, *_stored(spark, data_dir), tables.profile_fetches(spark, data_dir))
+
+
+def filing_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name and address filing ever received, with when it was first and last seen."""
+    store, _ = _run_store(spark, "filing_ledger")
+    found = filings.filing_ledger(tables.live_companies(spark, data_dir), tables.profile_fetches(spark, data_dir))
+    return store.read("filing_ledger", store.write("filing_ledger", found))
+
+
 # --- end-to-end runs --------------------------------------------------------------------------
 
 
@@ -353,3 +390,13 @@ def reconcile_all(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def trial_reconcile(spark: SparkSession, data_dir: str, n: int | None = load.TRIAL_LINES, out_dir: str | None = None) -> DataFrame:
     """The trial run: first n snapshot lines (400 unless given; 0 means all), their live records, all checks; return totals."""
     return _end_to_end(spark, data_dir, "trial_reconcile", n, out_dir)
+
+
+def reconcile_next_delivery(
+    spark: SparkSession, data_dir: str, texts: dict[str, str] | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Run the whole cycle on the published archives; return new, resolved and open discrepancies since the stored state."""
+    store, new_dir = _run_store(spark, "reconcile_next_delivery")
+    texts = {check: compare.comparison_sql(f"{check}_comparison") for check in checks.CHECKS} | (texts or {})
+    lines = archive_table_lines(tables.register_archives(spark, data_dir))
+    return deliveries.reconcile_next_delivery(store, *_stored(spark, data_dir), lines, tables.profile_fetches(spark, data_dir), texts, out_dir or new_dir)

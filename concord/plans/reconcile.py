@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from concord.operators import checks
+from concord.operators import checks, details
 from concord.operators.pairing import KEY
 from concord.plans.compare import sql_comparison
 from concord.session import shared_dir
@@ -236,6 +236,29 @@ def run_all_checks(register: DataFrame, live: DataFrame, out_dir: str | None, sk
     return register.sparkSession.createDataFrame([r.totals for r in runs if r.totals is not None], TOTALS_SCHEMA)
 
 
+COMPARED_VALUES = {
+    checks.STATUS: ("status_csv", "status_api"),
+    checks.SIC: ("sic_csv_clean", "sic_api_clean"),
+    checks.NAME: ("name_csv", "name_api"),
+}
+
+
+def _compared_values(rows: dict[str, DataFrame]) -> DataFrame:
+    """The rows of each check as (check, company_number, value_csv, value_api, is_match)."""
+    found = None
+    for check, (csv, api) in COMPARED_VALUES.items():
+        part = rows[check].select(F.lit(check).alias("check"), KEY, F.col(csv).alias("value_csv"), F.col(api).alias("value_api"), "is_match")
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
+def checks_from_sql(register: DataFrame, live: DataFrame, texts: dict[str, str]) -> DataFrame:
+    """What ``run_checks_from_sql`` returns, without reports or totals."""
+    rows = {check: sql_comparison(register, live, texts[check]) for check in checks.CHECKS}
+    judged = {checks.STATUS: checks.status_check, checks.SIC: checks.sic_check, checks.NAME: checks.selected_name_check}
+    return _compared_values({check: judge(rows[check]) for check, judge in judged.items()})
+
+
 def run_checks_from_sql(register: DataFrame, live: DataFrame, texts: dict[str, str], out_dir: str) -> DataFrame:
     """Run each check on the rows that its SQL text in ``texts`` ('status', 'sic', 'name') selects.
 
@@ -246,13 +269,25 @@ def run_checks_from_sql(register: DataFrame, live: DataFrame, texts: dict[str, s
     name_reports = {rp.NAME_MISMATCHES_SUMMARY: lambda r, c: name_mismatches_summary(r)}
     shared_dir(register.sparkSession)
     runs = [
-        (run_status_check(register, live, out_dir, values=status.checkpoint()), "status_csv", "status_api"),
-        (run_sic_check(register, live, out_dir, values=sic.checkpoint()), "sic_csv_clean", "sic_api_clean"),
-        (_run(checks.NAME, checks.selected_name_check(name), out_dir, False, [], name_reports, first_mismatches=True), "name_csv", "name_api"),
+        run_status_check(register, live, out_dir, values=status.checkpoint()),
+        run_sic_check(register, live, out_dir, values=sic.checkpoint()),
+        _run(checks.NAME, checks.selected_name_check(name), out_dir, False, [], name_reports, first_mismatches=True),
     ]
     log.info("reports written to %s", out_dir)
-    found = [
-        run.rows.select(F.lit(run.check).alias("check"), KEY, F.col(csv).alias("value_csv"), F.col(api).alias("value_api"), "is_match")
-        for run, csv, api in runs
-    ]
-    return found[0].unionByName(found[1]).unionByName(found[2])
+    return _compared_values({run.check: run.rows for run in runs})
+
+
+def run_address_check(rows: DataFrame, live: DataFrame, out_dir: str | None) -> CheckRun:
+    """Address check of a delivery's lines: mismatch report and totals."""
+    reports = {rp.ADDRESS_MISMATCHES: lambda r, c: r.where(~F.col("is_match")).drop("is_match")}
+    return _run("address", details.address_check(rows, live), out_dir, False, [], reports)
+
+
+def run_date_and_charge_checks(register: DataFrame, live: DataFrame, out_dir: str | None) -> DataFrame:
+    """Incorporation-date and charges checks: a mismatch report and totals for each; returns the rows of both."""
+    shared_dir(register.sparkSession)
+    rows = details.date_and_charge_checks(register, live).checkpoint()
+    mismatches = lambda r, c: r.where(~F.col("is_match")).select(KEY, "value_csv", "value_api")
+    for check, report in ((details.INCORPORATION_DATE, rp.DATE_MISMATCHES), (details.CHARGES, rp.CHARGES_MISMATCHES)):
+        _run(check, rows.where(F.col("check") == check), out_dir, False, [], {report: mismatches}, shared=True)
+    return rows

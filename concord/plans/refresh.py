@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concord.functions.json import as_variant
+from concord.operators.details import filled
 from concord.operators.fetches import ACCEPTED, attempt_outcomes, latest_attempts, records_of, rejected_fetches
 from concord.operators.ordered import numbered_changes
 from concord.operators.prefix import first_rows
-from concord.schemas import LIVE_COLUMNS, LIVE_SCHEMA
+from concord.plans.load import REGISTER_TABLE, checkpointed
+from concord.schemas import LIVE_COLUMNS, LIVE_SCHEMA, REGISTER_COLUMNS
 from concord.session import shared_dir
 from concord.sinks.store import TableStore
 
@@ -120,6 +122,27 @@ def upsert_live_profiles(
     return store.read(table, version)
 
 
+def enrich_register_statuses(store: TableStore, register: DataFrame, live: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Merge ``fetches`` into ``live``, then store ``register`` with the merged statuses as a new version.
+
+    A live status replaces the register's when it is filled and differs in more
+    than letter case and outer whitespace.  Returns the register with
+    status_updated; a second run on the stored result updates nothing.
+    """
+    merged = upsert_live_profiles(store, fetches, base=live)
+    statuses = merged.select(KEY, filled("company_status").alias("_live"))
+    differs = F.col("_live").isNotNull() & ~F.lower("_live").eqNullSafe(F.lower("company_status"))
+    found = checkpointed(
+        register.join(statuses, KEY, "left")
+        .withColumn("status_updated", differs)
+        .withColumn("company_status", F.when(F.col("status_updated"), F.col("_live")).otherwise(F.col("company_status")))
+        .select(*REGISTER_COLUMNS, "status_updated")
+    )
+    version = store.write(REGISTER_TABLE, found.select(*REGISTER_COLUMNS))
+    log.info("register table %s enriched as version %d", REGISTER_TABLE, version)
+    return found
+
+
 def extend_rejection_history(store: TableStore, history: DataFrame, fetches: DataFrame, run_id: str) -> DataFrame:
     """Write ``history`` with this run's rejected attempts as a new version, and number each company's failures.
 

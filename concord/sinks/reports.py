@@ -38,6 +38,9 @@ STATUS_DISCREPANCY_REPORT = "status_discrepancy_report.csv"
 SIC_MATCHES_SUMMARY = "sic_matches_summary.csv"
 SIC_MISMATCHES_SUMMARY = "sic_mismatches_summary.csv"
 NAME_MISMATCHES_SUMMARY = "name_mismatches_summary.csv"
+ADDRESS_MISMATCHES = "address_mismatches.csv"
+DATE_MISMATCHES = "incorporation_date_mismatches.csv"
+CHARGES_MISMATCHES = "charges_mismatches.csv"
 
 
 def csv_line(df: DataFrame) -> Column:
