@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.llm import decontaminate, mixing, near_duplicates, quality, token_files
-from concord.llm.running import stored
 from concord.session import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -32,10 +31,22 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near-duplicates, whether or not rows share a doc_id."""
-    numbered = stored(docs.select(F.struct(*docs.columns).alias("document"), "text", F.monotonically_increasing_id().alias("doc_id")), "numbered")
-    kept = near_duplicates.near_duplicate_groups(numbered).where("kept").select("doc_id")
-    return numbered.join(kept, "doc_id").select("document.*")
+    """Keep one row of each group of near-duplicates, whether or not rows share a doc_id; texts without words all stay.
+
+    Rows go by a hash of id and text, so nothing has to be stored to number them.  A
+    second hash tells apart texts that happen to share the first.
+    """
+    has_words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+    hashed = docs.where(has_words).select(
+        F.struct(*docs.columns).alias("document"),
+        "text",
+        F.xxhash64("doc_id", "text").alias("doc_id"),
+        F.xxhash64(F.lit(1), "doc_id", "text").alias("check"),
+    )
+    kept = near_duplicates.near_duplicate_groups(hashed).where("kept").select("doc_id")
+    rows = hashed.select("doc_id", "check").join(kept, "doc_id", "left_semi").distinct()
+    chosen = hashed.select("document", "doc_id", "check").dropDuplicates(["doc_id", "check"]).join(rows, ["doc_id", "check"])
+    return chosen.select("document.*").union(docs.where(~has_words))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
