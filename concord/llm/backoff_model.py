@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from concord.llm.running import stored
 from concord.llm.texts import mixed, utf8, word_hashes
-from concord.session import new_run_dir
 
 SHARE = 1 / 2_000_000
 DISCOUNTED = 5  # pairs seen more often keep their count
@@ -93,15 +93,13 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     nothing to learn from, every token is as likely as all others.
     """
     spark = docs.sparkSession
-    folder = new_run_dir(spark, "backoff-model")
 
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, tokens, _ in _blocks(batches):
             found, n = np.unique(tokens, return_counts=True)
             yield pa.record_batch([pa.array(_signed(found)), pa.array(n)], ["token", "n"])
 
-    training.select("text").mapInArrow(count_tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/tokens")
-    tokens = spark.read.schema("token long, n long").parquet(f"{folder}/tokens")
+    tokens = stored(training.select("text").mapInArrow(count_tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")), "tokens")
     total, distinct = tokens.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     is_common = (F.col("n") >= SHARE * total) | (F.col("token") == 0)
     found = tokens.where(is_common).toPandas()
@@ -121,12 +119,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             columns = [(pairs >> 32, first[rare]), (pairs & 0xFFFFFFFF, second[rare]), (n, np.ones(rare.sum(), np.int64))]
             yield pa.record_batch([pa.array(np.concatenate(c)) for c in columns], ["first", "second", "n"])
 
-    training.select("text").mapInArrow(count_pairs, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.schema("first long, second long, n long").parquet(f"{folder}/pairs")
+    pairs = stored(training.select("text").mapInArrow(count_pairs, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n")), "pairs")
     # Pairs with the count of their second word, where that isn't at hand everywhere.
     rare = tokens.where(~is_common).select(F.col("token").bitwiseOR(F.lit(-(1 << 63))).alias("second"), F.col("n").alias("n_second"))
-    pairs.where("second < 0").join(rare, "second").select("first", "second", "n", "n_second").write.parquet(f"{folder}/rare-seconds")
-    rare_seconds = spark.read.schema("first long, second long, n long, n_second long").parquet(f"{folder}/rare-seconds")
+    rare_seconds = stored(pairs.where("second < 0").join(rare, "second").select("first", "second", "n", "n_second"), "rare-seconds")
     counted = pairs.where("second > 0").withColumn("n_second", F.lit(0).cast("long")).union(rare_seconds)
 
     mass = total + distinct + 1
@@ -153,15 +149,14 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         .when(n - kept > 1e-9 * n, n)
         .otherwise(n + 1)  # nothing discounted: one more count for what is unseen
     )
-    (
+    contexts = stored(
         counted.mapInArrow(weigh, "first long, n long, kept double, lower double")
         .groupBy("first")
         .agg(*(F.sum(c).alias(c) for c in ("n", "kept", "lower")))
         .withColumn("over", over)
-        .select("first", "n", F.log10("over").alias("divide"), F.when(unseen > 1e-12, F.log10((1 - kept / F.col("over")) / unseen)).otherwise(0.0).alias("backoff"))
-        .write.parquet(f"{folder}/contexts")
+        .select("first", "n", F.log10("over").alias("divide"), F.when(unseen > 1e-12, F.log10((1 - kept / F.col("over")) / unseen)).otherwise(0.0).alias("backoff")),
+        "contexts",
     )
-    contexts = spark.read.schema("first long, n long, divide double, backoff double").parquet(f"{folder}/contexts")
     found = contexts.where("first > 0").toPandas()
     divide, backoff = np.zeros((2, len(counts) + 1))  # by place; 0 stands for words that are not common
     divide[found["first"].to_numpy(np.int64)] = found["divide"].to_numpy(float)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from concord.session import new_run_dir, shared_dir
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """The rows, written to the session's checkpoint folder and read from there."""
@@ -14,11 +16,25 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """The rows, written to the new Parquet folder ``path`` and read from there.
+
+    Spark removes the write's shuffle files as soon as it ends.  Otherwise they stay
+    until the driver happens to collect garbage, next to those of all later steps.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES, "false")
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """The rows, written to a new Parquet folder in the session's shared folder and read from there."""
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return written(df, new_run_dir(df.sparkSession, label))
 
 
 def with_running_total(rows: DataFrame, value: str, order: list[Column], groups: list[str] | None = None) -> DataFrame:
