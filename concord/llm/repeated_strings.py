@@ -20,6 +20,7 @@ some suffixes are sorted, as deep as WINDOW bytes, by refining buckets:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ _STEP = 0x9E3779B97F4A7C15
 _BACK = np.uint64(pow(_STEP, -1, 1 << 64))
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP)) | np.uint64(1)
 _NONE = np.iinfo(np.uint32).max
+_PER_RANGE = 30_000  # anchors, with up to 200 windows each, that are compared in one group
+_PARTS = 2  # windows are compared in so many parts, by their hashes, as each part's shuffle needs disk
 
 
 def gram_length(window: int) -> int:
@@ -101,6 +104,39 @@ def _joined(arrays: list[np.ndarray], kind: type) -> np.ndarray:
     return np.concatenate([np.empty(0, kind), *arrays]).astype(kind, copy=False)
 
 
+def _packed(numbers: np.ndarray, starts: np.ndarray, hashes: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """Windows by range of their hashes, one row for each range, so that a shuffle moves little more than the hashes.
+
+    Two equal windows tell that all of their kind are repeated.  Any further ones have
+    the hash 0 and go anywhere, so a very common passage doesn't fill its ranges.
+    """
+    hashes = hashes | np.uint64(1)
+    order = np.argsort(hashes, kind="stable")
+    in_order = hashes[order]
+    further = order[2:][in_order[2:] == in_order[:-2]]
+    of = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+    of[further] = further % ranges
+    hashes[further] = 0
+    order = np.argsort(of, kind="stable")
+    found, first = np.unique(of[order], return_index=True)
+    bounds = np.append(first, len(of))
+
+    def column(values: np.ndarray) -> pa.Array:
+        offsets = (bounds * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer(offsets), pa.py_buffer(values[order])])
+
+    return pa.record_batch([pa.array(found), *map(column, (numbers, starts, hashes))], ["range", "numbers", "starts", "hashes"])
+
+
+def _found_again(packed: pa.Table) -> pa.Table:
+    """The windows of one range that are repeated."""
+    numbers, starts, hashes = (np.frombuffer(b"".join(packed.column(name).to_pylist()), kind) for name, kind in (("numbers", np.int64), ("starts", np.int32), ("hashes", np.uint64)))
+    order = np.argsort(hashes)
+    same = hashes[order][1:] == hashes[order][:-1]
+    repeated = order[np.append(same, False) | np.append(False, same) | (hashes[order] == 0)]
+    return pa.table({"number": numbers[repeated], "start": starts[repeated]})
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """``docs`` with a key that tells rows with one doc_id but different texts apart, and is never null."""
     return docs.select(F.struct("doc_id").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row"))
@@ -160,8 +196,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.collect_list(F.struct("at", "end", "first")).alias("known"))
     )
+    known = stored(known.withColumn("number", F.monotonically_increasing_id()), "repeated-strings")
+    anchored = known.agg(F.coalesce(F.sum(F.size("known")), F.lit(0))).first()[0]
+    ranges = anchored // _PER_RANGE + 1
 
-    def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_windows(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, starts, hashes = [], [], []
             for number, (text, known) in enumerate(zip(utf8(batch.column("text")), batch.column("known"))):
@@ -176,18 +215,19 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 rows.append(np.full(len(start), number))
                 starts.append(start)
                 hashes.append(hashed.parts(start, start + window))
-            of = pa.array(_joined(rows, np.int64))
-            yield pa.record_batch(
-                [*(batch.column(k).take(of) for k in KEY), pa.array(_joined(starts, np.int32)), _signed(_joined(hashes, np.uint64))],
-                [*KEY, "start", "window"],
-            )
-
-    known = stored(known, "repeated-strings")
-    windows = docs.join(known, KEY).select(*KEY, "text", "known").mapInArrow(find_windows, f"{key_types}, start int, window long")
-    again = windows.groupBy("window").count().where("count > 1").select("window")
-    compared = windows.join(again, "window").select(*KEY, "start", (F.col("start") + window).alias("end"))
-    sure = known.select(*KEY, F.inline(F.filter("known", lambda k: k["end"] > 0))).toDF(*KEY, "start", "end", "first").drop("first")
-    return compared.union(sure).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+            numbers = batch.column("number").to_numpy()[_joined(rows, np.int64)]
+            windows = numbers, _joined(starts, np.int32), _joined(hashes, np.uint64)
+            now = (windows[2] >> np.uint64(1)) % np.uint64(_PARTS) == part
+            yield _packed(*(values[now] for values in windows), ranges)
+
+    def found_again(part: int) -> DataFrame:
+        packed = docs.join(known, KEY).select("number", "text", "known").mapInArrow(partial(find_windows, part=part), "range long, numbers binary, starts binary, hashes binary")
+        return stored(packed.groupBy("range").applyInArrow(_found_again, "number long, start int"), "repeated-windows")
+
+    again = reduce(DataFrame.union, map(found_again, range(_PARTS))).groupBy("number").agg(F.collect_list("start").alias("starts"))
+    sure = F.transform(F.filter("known", lambda k: k["end"] > 0), lambda k: F.struct(k["at"].alias("start"), k["end"].alias("end")))
+    compared = F.transform(F.coalesce("starts", F.array().cast("array<int>")), lambda s: F.struct(s.alias("start"), (s + window).alias("end")))
+    return stored(known.join(again, "number", "left").select(*KEY, F.concat(sure, compared).alias("spans")), "spans")
 
 
 def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:

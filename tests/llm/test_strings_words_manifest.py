@@ -28,8 +28,9 @@ def _without_repeats(texts: list[bytes], window: int) -> list[tuple[int, int, in
     return out
 
 
-@pytest.mark.parametrize("window", [16, 40])
-def test_repeated_strings_equal_a_count_of_every_window(spark, window):
+@pytest.mark.parametrize("window, per_range", [(16, repeated_strings._PER_RANGE), (40, repeated_strings._PER_RANGE), (40, 20)])
+def test_repeated_strings_equal_a_count_of_every_window(spark, monkeypatch, window, per_range):
+    monkeypatch.setattr(repeated_strings, "_PER_RANGE", per_range)
     rng = random.Random(window)
     letters = lambda n: "".join(rng.choices("abcdé ", k=n))
     shared = [letters(n) for n in (window - 1, window, window + 3, 3 * window, 9 * window)]
