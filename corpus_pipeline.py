@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.llm import decontaminate, mixing, near_duplicates, quality, token_files
+from concord.llm.running import written
 from concord.session import new_run_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -81,6 +82,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+        docs = written(stage(spark, docs, sf_dir), f"{folder}/{number}")
     return docs
