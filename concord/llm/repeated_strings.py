@@ -137,6 +137,23 @@ def _found_again(packed: pa.Table) -> pa.Table:
     return pa.table({"number": numbers[repeated], "start": starts[repeated]})
 
 
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's ``spans`` without those that touch or overlap: one for each run of bytes."""
+    for batch in batches:
+        starts, ends = [], []
+        for spans in batch.column("spans"):
+            start, end = (spans.values.field(i).to_numpy() for i in range(2))
+            order = np.argsort(start)
+            start, reach = start[order], np.maximum.accumulate(end[order])
+            new = np.ones(len(start), bool)
+            new[1:] = start[1:] > reach[:-1]
+            starts.append(start[new])
+            ends.append(reach[np.roll(new, -1)])
+        offsets = np.cumsum([0, *map(len, starts)])
+        runs = pa.StructArray.from_arrays([pa.array(_joined(x, np.int32)) for x in (starts, ends)], ["start", "end"])
+        yield pa.record_batch([*(batch.column(k) for k in KEY), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), runs)], [*KEY, "spans"])
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """``docs`` with a key that tells rows with one doc_id but different texts apart, and is never null."""
     return docs.select(F.struct("doc_id").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("row"))
@@ -227,7 +244,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     again = reduce(DataFrame.union, map(found_again, range(_PARTS))).groupBy("number").agg(F.collect_list("start").alias("starts"))
     sure = F.transform(F.filter("known", lambda k: k["end"] > 0), lambda k: F.struct(k["at"].alias("start"), k["end"].alias("end")))
     compared = F.transform(F.coalesce("starts", F.array().cast("array<int>")), lambda s: F.struct(s.alias("start"), (s + window).alias("end")))
-    return stored(known.join(again, "number", "left").select(*KEY, F.concat(sure, compared).alias("spans")), "spans")
+    found = known.join(again, "number", "left").select(*KEY, F.concat(sure, compared).alias("spans"))
+    return stored(found.mapInArrow(_merged, f"{key_types}, spans array<struct<start: int, end: int>>"), "spans")
 
 
 def remove_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
