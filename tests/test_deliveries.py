@@ -8,11 +8,12 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from concord.functions.text import UNICODE_WHITESPACE
 from concord.operators import checks
 from concord.operators.filings import filing_ledger
-from concord.operators.similar_names import similar_register_names
+from concord.operators.similar_names import compared_names, parts, similar_register_names, with_parts
 from concord.operators.versions import add_delivery
 from concord.plans import load, queries, refresh
 from concord.plans.deliveries import register_version_history
@@ -108,6 +109,18 @@ def test_similar_names_match_a_full_comparison(spark):
     assert any(e[5] > 1 for e in expected)
 
 
+def test_few_dissimilar_names_are_compared(spark):
+    # Invented names of five syllables: most pairs share some part, few are similar.
+    rng = random.Random(3)
+    name = lambda: "".join(rng.choice(["nox", "ulm", "fen", "tor", "gar", "bel", "sel", "pim"]) for _ in range(5)) + " limited"
+    known = spark.createDataFrame([(name(), f"{n:04d}", 1) for n in range(1000)], "text string, company string, companies long").dropDuplicates(["text"])
+    counts = known.select(F.explode(parts("text")).alias("part")).groupBy("part").agg(F.count("*").alias("n"))
+    wanted = spark.createDataFrame([(name(),) for _ in range(50)], "text string").distinct()
+    compared = {least: compared_names(with_parts(wanted, counts), with_parts(known, counts), least).select("live_text", "company") for least in (80, 50)}
+    assert all(pairs.count() == pairs.distinct().count() for pairs in compared.values())
+    assert 0 < compared[80].count() < compared[50].count() / 3 < 50 * 1000 / 9
+
+
 def test_ledger_keeps_replaced_filings(spark):
     # Invented filings: T1 is stored and comes twice, changed; one without an id is the same in any key order.
     stored = '{"items":[{"transaction_id":"T1","category":"address","v":0},{"category":"address","a":1,"b":2},{"transaction_id":"T0","category":"other"}]}'
