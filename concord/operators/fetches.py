@@ -56,15 +56,15 @@ def evaluate_once(df: DataFrame, keep: list[str], exprs: list[Column]) -> DataFr
     return df.select(*keep, F.inline(F.array(F.struct(*exprs))))
 
 
-def _parsed(fetches: DataFrame) -> DataFrame:
-    """Attempt columns plus the two bodies parsed to VARIANT and the history's items array, each once.
+def _parsed(fetches: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Attempt columns (and those in ``also``) plus the two bodies parsed to VARIANT and the history's items array, each once.
 
     Bodies of attempts whose profile request did not return 200 are never
     parsed: those attempts are rejected on their status alone (rate-limited
     retries of a busy company make up many such rows).
     """
     ok = F.col("profile_status") == 200
-    keep = ["fetch_id", KEY, "fetched_at", "profile_status", "history_body"]
+    keep = ["fetch_id", KEY, "fetched_at", "profile_status", "history_body", *also]
     arrays = evaluate_once(
         fetches,
         keep,
@@ -75,7 +75,7 @@ def _parsed(fetches: DataFrame) -> DataFrame:
     )
     return evaluate_once(
         parsed,
-        ["fetch_id", KEY, "fetched_at", "profile_status", "history_body", "profile", "history"],
+        [*keep, "profile", "history"],
         [items_array(F.col("history")).alias("items")],
     )
 
@@ -100,20 +100,20 @@ def rejection_reason(
     )
 
 
-def classify(fetches: DataFrame) -> DataFrame:
-    """fetch_id, company_number, fetched_at, reason (NULL if accepted), profile, history, items.
+def classify(fetches: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """fetch_id, company_number, fetched_at, reason (NULL if accepted), profile, history, items, and the columns in ``also``.
 
     A narrow, map-only step: nothing is shuffled and copies are kept.  Each
     body is parsed once, its items array extracted once and the reason
     computed once, whatever filters follow.
     """
-    parsed = _parsed(fetches)
+    parsed = _parsed(fetches, also)
     reason = rejection_reason(
         F.col("profile_status"), F.col("profile"), F.col("history_body"), F.col("history"), F.col("items")
     )
-    keep = ["fetch_id", KEY, "fetched_at", "profile", "history", "items"]
+    keep = ["fetch_id", KEY, "fetched_at", "profile", "history", "items", *also]
     return evaluate_once(parsed, keep, [reason.alias("reason")]).select(
-        "fetch_id", KEY, "fetched_at", "reason", "profile", "history", "items"
+        "fetch_id", KEY, "fetched_at", "reason", "profile", "history", "items", *also
     )
 
 

@@ -11,7 +11,7 @@ from concord.operators.fetches import accepted_records
 from concord.plans import load, refresh
 from concord.schemas import FETCH_SCHEMA
 from concord.sinks.store import TableStore
-from concord.streaming.live_stream import APPLIED, LiveStream, run_live_stream, write_changes
+from concord.streaming.live_stream import APPLIED, LiveStream, changed_companies, run_live_stream, write_changes
 
 T0 = dt.datetime(2026, 11, 1, 12, 0, 0)
 JSON = {"profile_data", "filing_history"}
@@ -65,6 +65,18 @@ def test_stream_equals_batch_merge(spark, scratch):
     assert sorted(r["reason"] for r in stream.rejected().collect()) == ["profile_http_status"]
 
 
+def test_state_holds_no_documents(spark, scratch):
+    landing = f"{scratch}/landed 50%+more"  # documents are read again by the names of their files
+    land(spark, landing, ARRIVALS)
+    kept = changed_companies(spark.readStream.schema(FETCH_SCHEMA).parquet(f"{landing}/*"))
+    assert kept.columns == ["company_number", *APPLIED, "file"]
+    stream = LiveStream(TableStore(spark, f"{scratch}/tables"), f"{scratch}/checkpoint")
+    stream.seed(seed(spark))
+    live = run_live_stream(spark, f"{landing}/*", stream)
+    everything = [r for group in ARRIVALS for r in group]
+    assert spark_rows(live, JSON) == spark_rows(upserted(spark, scratch, everything), JSON)
+
+
 def test_restart_applies_only_new_arrivals(spark, scratch):
     landing = f"{scratch}/landing"
     stream = LiveStream(TableStore(spark, f"{scratch}/tables"), f"{scratch}/checkpoint")
