@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 from oracle import spark_rows
 
@@ -77,6 +78,22 @@ def test_state_holds_no_documents(spark, scratch):
     assert spark_rows(live, JSON) == spark_rows(upserted(spark, scratch, everything), JSON)
 
 
+def test_state_has_its_own_number_of_parts(spark, scratch):
+    land(spark, f"{scratch}/landing", ARRIVALS)
+    stream = LiveStream(TableStore(spark, f"{scratch}/tables"), f"{scratch}/checkpoint", state_partitions=3)
+    stream.seed(seed(spark))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        live = run_live_stream(spark, f"{scratch}/landing/*", stream)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "7"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert live.count() == 4
+    parts = Path(stream.checkpoint_dir.removeprefix("file:"), "changes", "state", "0").iterdir()
+    assert sorted(p.name for p in parts if p.name.isdigit()) == ["0", "1", "2"]
+
+
 def test_restart_applies_only_new_arrivals(spark, scratch):
     landing = f"{scratch}/landing"
     stream = LiveStream(TableStore(spark, f"{scratch}/tables"), f"{scratch}/checkpoint")
