@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -181,6 +182,11 @@ def test_quality_counts(spark, docs, none):
     assert {r["score"] for r in quality.quality_report(docs, trusted.limit(0)).collect()} == {0.0}
 
 
+def test_quality_plan_has_its_weights_once(docs, none):
+    plan = quality.quality_report(docs, none)._jdf.queryExecution().analyzed().toString()
+    assert 2 * quality.BUCKETS < len(plan) < 3 * quality.BUCKETS  # each weight is "0,"
+
+
 def test_quality_rejects_other_wording(spark):
     rows = [(i, prose(i, 100)) for i in range(60)] + [(100 + i, re.sub(r"(\w+)", r"\1$$$", prose(200 + i, 100))) for i in range(20)]
     trusted = spark.createDataFrame([(i,) for i in range(0, 60, 2)], "doc_id long")
@@ -226,6 +232,26 @@ def test_near_duplicates_without_ids(spark):
     assert sorted((r["doc_id"] or 0, r["component_id"], r["kept"]) for r in got) == [(0, None, True), (7, 7, True), (7, 7, True), (9, 7, False)]
 
 
+def test_near_duplicates_leave_no_shuffle_files(spark):
+    """The sketches of all texts are shuffled several times; what one step shuffled is gone before the result is read."""
+
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        paths = [files.apply(i).getPath() for i in range(files.size())]
+        return {p: os.path.getsize(p) for p in paths if "shuffle_" in p and os.path.exists(p)}
+
+    docs = spark.createDataFrame([(i, prose(i, 100)) for i in range(1500)], "doc_id long, text string")
+    before = shuffled()
+    groups = near_duplicates.near_duplicate_groups(docs)
+    for _ in range(50):  # files are removed in the background
+        left = sum(size for path, size in shuffled().items() if path not in before)
+        if left < 100_000:
+            break
+        time.sleep(0.2)
+    assert left < 100_000 < 1500 * 8 * near_duplicates.KEPT
+    assert groups.count() == 1500
+
+
 def test_components_of_a_long_path(spark):
     order = random.Random(3).sample(range(200), 200)
     edges = spark.createDataFrame([*zip(order[:150], order[1:150]), (order[0], order[0]), (order[160], order[161])], "a long, b long")
