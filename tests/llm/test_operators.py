@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from concord.llm import (
@@ -167,6 +168,24 @@ def test_token_counts(docs, none, monkeypatch):
     assert token_counts.count_tokens(none, tokenizer("byte_bpe_50k.json")).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_accented_words_are_encoded_once(name):
+    from tokenizers import Tokenizer
+
+    # Made-up wording: accents alone, combined ones, signs among letters, and letters of other alphabets.
+    odd = ["\u00c9t\u00e9", "\u00e9t\u00e9", "e\u0301t\u00e9", "\u00e9\u0301", "a\u00d7b\u00f7", "\u00b5m", "\u00aa", "\u00df", "\u0130i", "\u03a3\u03a3", "\u0436", "O'\u00c9'S", "\u00fc1\u00fc", "\u0301", "\u00a0", "\u3000", "x"]
+    rng = random.Random(3)
+    texts = ["".join(rng.choice(odd) + rng.choice(["", " ", "  ", "\n", ".", ", ", "'s ", "!\t"]) for _ in range(12)) for _ in range(2000)]
+    whole, learned = Tokenizer.from_file(tokenizer(name)), token_counts.Remembered(open(tokenizer(name), encoding="utf-8").read(), list)
+    found, order, ends = learned.of(pa.array(texts))
+    for text, start, end in zip(texts, ends, ends[1:]):
+        assert [i for at in order[start:end] for i in found[at]] == whole.encode(text, add_special_tokens=False).ids
+
+    learned.clear()
+    learned.of(pa.array(["un \u00e9t\u00e9. un \u00e9t\u00e9, un \u00e9t\u00e9!"]))
+    assert sum("\u00e9" in fragment for fragment in learned) == 1
+
+
 def test_quality_counts(spark, docs, none):
     trusted = spark.createDataFrame([(i,) for i in range(30)], "doc_id long")
     got = by_id(quality.quality_report(docs, trusted))
